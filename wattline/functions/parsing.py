@@ -59,8 +59,8 @@ def parse_ymd_date(text: Column) -> Column:
 
 
 def _time_parts(text: Column) -> tuple[Column, Column]:
-    hour = F.split(text, ":").getItem(0).try_cast("int")
-    minute = F.split(text, ":").getItem(1).try_cast("int")
+    hour = F.substring_index(text, ":", 1).try_cast("int")
+    minute = F.substring_index(text, ":", -1).try_cast("int")
     return hour, minute
 
 
@@ -73,8 +73,7 @@ def parse_start_minute(text: Column) -> Column:
 
 def start_timestamp(usage_date: Column, start_minute: Column) -> Column:
     """Wall-clock start of an interval as TIMESTAMP_NTZ (no zone is known)."""
-    midnight = F.to_timestamp_ntz(F.date_format(usage_date, "yyyy-MM-dd"))
-    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), start_minute.cast("int"))
+    return usage_date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), start_minute.cast("int"))
 
 
 def daypart(start_minute: Column) -> Column:

@@ -57,8 +57,15 @@ def parse_lines(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
     end_time, usage_kwh, flag, read_flag, reject_reason``. Rejected lines have
     NULL typed columns. ``skip_empty=True`` drops empty fields before taking
     positions, as the original tokenizer did.
+
+    The line is split exactly once, inside a one-element ``explode``. A
+    generator is a plan boundary: when a later filter on ``reject_reason`` is
+    pushed down, Catalyst cannot inline the field rules into it, so the
+    whole-line regular expressions and the split run once per line rather than
+    once per field reference (junk lines run to thousands of characters).
     """
-    parts = _fields(F.col("line"), skip_empty)
+    split = lines.select("*", F.explode(F.array(_fields(F.col("line"), skip_empty))).alias("_parts"))
+    parts = F.col("_parts")
     f_esiid = trim_ascii(field(parts, 1))
     f_date = trim_ascii(field(parts, 2))
     f_start = trim_ascii(field(parts, 3))
@@ -66,8 +73,8 @@ def parse_lines(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
     f_kwh = trim_ascii(field(parts, 5))
     f_flag = field(parts, 6)
 
-    parsed = lines.select(
-        "*",
+    parsed = split.select(
+        *lines.columns,
         F.size(parts).alias("_n_fields"),
         f_esiid.alias("_esiid"),
         parse_mdy_date(f_date).alias("_date"),
@@ -83,14 +90,19 @@ def parse_lines(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
         .when(F.col("_minute").isNull(), F.lit("bad_time"))
         .when(F.col("_kwh").isNull(), F.lit("bad_kwh"))
     )
-    parsed = parsed.withColumn("reject_reason", reason)
+    staged = [c for c in parsed.columns]
+    # A second one-row generator fixes the typed fields and the reason, so a
+    # filter on the reason is evaluated against stored values, not re-derived.
+    parsed = parsed.select(
+        F.inline(F.array(F.struct(*[F.col(c) for c in staged], reason.alias("reject_reason"))))
+    )
     ok = F.col("reject_reason").isNull()
 
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
     return parsed.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         keep(F.col("_esiid")).alias("esiid"),
         keep(F.col("_date")).alias("usage_date"),
         keep(start_timestamp(F.col("_date"), F.col("_minute"))).alias("start_ts"),
@@ -192,3 +204,103 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``interval_lines`` table, used by
+# the tests as an independent statement of the parsing rules. ``PARSED_LINES_CTE``
+# is a CTE body other reference queries build on.
+PARSED_LINES_CTE = r"""
+parsed_lines AS (
+  SELECT line_id, file_name, line_no, received_at, line,
+         CASE WHEN ok THEN esiid_f END AS esiid,
+         CASE WHEN ok THEN d END AS usage_date,
+         CASE WHEN ok THEN CAST(d AS TIMESTAMP) + to_minutes(mins) END AS start_ts,
+         CASE WHEN ok THEN CAST(floor(mins / 15) AS INTEGER) END AS daypart,
+         CASE WHEN ok THEN end_f END AS end_time,
+         CASE WHEN ok THEN kwh END AS usage_kwh,
+         CASE WHEN ok THEN flag_f END AS flag,
+         CASE WHEN ok THEN CASE flag_f WHEN 'A' THEN 'actual' WHEN 'E' THEN 'estimated' ELSE 'other' END END AS read_flag,
+         reject_reason
+  FROM (
+    SELECT *, reject_reason IS NULL AS ok
+    FROM (
+      SELECT *,
+             CASE WHEN n < 6 THEN 'too_few_fields'
+                  WHEN esiid_f = '' THEN 'bad_esiid'
+                  WHEN d IS NULL THEN 'bad_date'
+                  WHEN mins IS NULL THEN 'bad_time'
+                  WHEN kwh IS NULL THEN 'bad_kwh' END AS reject_reason
+      FROM (
+        SELECT *,
+               CASE WHEN regexp_full_match(date_f, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    THEN CAST(try_strptime(date_f, '%m/%d/%Y') AS DATE) END AS d,
+               CASE WHEN regexp_full_match(start_f, '[0-9]{1,2}:[0-9]{2}')
+                     AND TRY_CAST(split_part(start_f, ':', 1) AS INTEGER) <= 23
+                     AND TRY_CAST(split_part(start_f, ':', 2) AS INTEGER) <= 59
+                    THEN CAST(split_part(start_f, ':', 1) AS INTEGER) * 60
+                         + CAST(split_part(start_f, ':', 2) AS INTEGER) END AS mins,
+               CASE WHEN regexp_full_match(kwh_f, '-?[0-9]+(\.[0-9]{0,6})?')
+                    THEN TRY_CAST(kwh_f AS DECIMAL(18,6)) END AS kwh
+        FROM (
+          SELECT l.*, len(p) AS n,
+                 trim(p[1], ' ' || chr(9)) AS esiid_f,
+                 trim(p[2], ' ' || chr(9)) AS date_f,
+                 trim(p[3], ' ' || chr(9)) AS start_f,
+                 trim(p[4], ' ' || chr(9)) AS end_f,
+                 trim(p[5], ' ' || chr(9)) AS kwh_f,
+                 p[6] AS flag_f
+          FROM (SELECT *, string_split(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), ',') AS p
+                FROM interval_lines) l))))
+)"""
+
+PARSE_INTERVAL_LINES_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT line_id, esiid, usage_date, start_ts, daypart, end_time, usage_kwh, flag, read_flag, reject_reason
+FROM parsed_lines"""
+)
+
+QUARANTINE_LINES_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT line_id, file_name, line_no, received_at, line, reject_reason
+FROM parsed_lines WHERE reject_reason IS NOT NULL"""
+)
+
+REJECT_REASON_COUNTS_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT file_name, reject_reason, lines, total_lines
+FROM (SELECT file_name, reject_reason, count(*) AS lines,
+             sum(count(*)) OVER (PARTITION BY file_name) AS total_lines
+      FROM parsed_lines GROUP BY file_name, reject_reason)
+WHERE reject_reason IS NOT NULL"""
+)
+
+READ_FLAG_COUNTS_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT file_name,
+       count(*) FILTER (WHERE read_flag = 'actual') AS actual,
+       count(*) FILTER (WHERE read_flag = 'estimated') AS estimated,
+       count(*) FILTER (WHERE read_flag = 'other') AS other,
+       count(*) AS accepted
+FROM parsed_lines WHERE reject_reason IS NULL GROUP BY file_name"""
+)
+
+CLASSIFY_READ_FLAG_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT line_id, file_name, line_no, esiid, start_ts, flag
+FROM parsed_lines WHERE reject_reason IS NULL AND read_flag = 'other'"""
+)
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*) AS copies, count(DISTINCT file_name) AS files,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM interval_lines WHERE line <> '' GROUP BY line HAVING count(*) >= 2"""

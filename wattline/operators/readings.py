@@ -29,7 +29,7 @@ from wattline.functions.parsing import (
     start_timestamp,
     trim_ascii,
 )
-from wattline.operators.intervals import accepted_lines
+from wattline.operators.intervals import PARSED_LINES_CTE, accepted_lines
 
 KEY = ["esiid", "start_ts"]
 
@@ -233,3 +233,117 @@ def late_corrections(parsed: DataFrame) -> DataFrame:
             F.date_diff(F.to_date(F.col("final.received_at")), F.col("final.usage_date")).cast("int").alias("lag_days"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests. ``STORE_ROWS_CTE`` types the
+# legacy store; ``READINGS_CTES`` adds the parsed lines and the merged
+# readings (``readings``) that most reports start from.
+STORE_ROWS_CTE = r"""
+store_rows AS (
+  SELECT * FROM (
+    SELECT esiid_f AS esiid,
+           CAST(d AS TIMESTAMP) + to_minutes(mins) AS start_ts,
+           d AS usage_date,
+           CAST(floor(mins / 15) AS INTEGER) AS daypart,
+           trim(usage_end_time, ' ' || chr(9)) AS end_time,
+           CASE WHEN regexp_full_match(kwh_f, '-?[0-9]+(\.[0-9]{0,6})?')
+                THEN TRY_CAST(kwh_f AS DECIMAL(18,6)) END AS usage_kwh,
+           estimated_actual AS flag,
+           CASE WHEN estimated_actual = 'A' THEN 'actual' WHEN estimated_actual = 'E' THEN 'estimated'
+                ELSE 'other' END AS read_flag,
+           usage_date_time
+    FROM (
+      SELECT *,
+             CASE WHEN regexp_full_match(date_f, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                  THEN CAST(try_strptime(date_f, '%m/%d/%Y') AS DATE) END AS d,
+             CASE WHEN regexp_full_match(start_f, '[0-9]{1,2}:[0-9]{2}')
+                   AND TRY_CAST(split_part(start_f, ':', 1) AS INTEGER) <= 23
+                   AND TRY_CAST(split_part(start_f, ':', 2) AS INTEGER) <= 59
+                  THEN TRY_CAST(split_part(start_f, ':', 1) AS INTEGER) * 60
+                       + TRY_CAST(split_part(start_f, ':', 2) AS INTEGER) END AS mins
+      FROM (SELECT *, trim(esiid, ' ' || chr(9)) AS esiid_f,
+                   trim(usage_date, ' ' || chr(9)) AS date_f,
+                   trim(usage_start_time, ' ' || chr(9)) AS start_f,
+                   trim(usage_kwh, ' ' || chr(9)) AS kwh_f
+            FROM meter_readings)))
+  WHERE esiid <> '' AND usage_date IS NOT NULL AND start_ts IS NOT NULL
+),
+store_readings AS (
+  SELECT esiid, start_ts, usage_date, daypart, end_time, usage_kwh, flag, read_flag, 'store' AS source
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY esiid, start_ts
+          ORDER BY (usage_date_time = strftime(start_ts, '%-m/%-d/%Y %-H:%M')) IS NOT TRUE, usage_date_time) AS rn
+        FROM store_rows)
+  WHERE rn = 1
+)"""
+
+READINGS_CTES = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + ","
+    + STORE_ROWS_CTE
+    + """,
+readings AS (
+  SELECT esiid, start_ts, usage_date, daypart, end_time, usage_kwh, flag, read_flag, source
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY esiid, start_ts
+          ORDER BY pri DESC, received_at DESC, file_name DESC, line_no DESC) AS rn
+        FROM (SELECT esiid, start_ts, usage_date, daypart, end_time, usage_kwh, flag, read_flag,
+                     'line' AS source, 1 AS pri, received_at, file_name, line_no
+              FROM parsed_lines WHERE reject_reason IS NULL
+              UNION ALL
+              SELECT *, 0, NULL, NULL, NULL FROM store_readings))
+  WHERE rn = 1
+)"""
+)
+
+READ_READINGS_STORE_SQL = "WITH " + STORE_ROWS_CTE + " SELECT * FROM store_readings"
+
+RESPELLED_STORE_KEYS_SQL = (
+    "WITH "
+    + STORE_ROWS_CTE
+    + """
+SELECT esiid, start_ts, count(*) AS spellings,
+       count(DISTINCT usage_kwh) + max(CASE WHEN usage_kwh IS NULL THEN 1 ELSE 0 END) AS "values",
+       arg_min(usage_date_time, ((usage_date_time = strftime(start_ts, '%-m/%-d/%Y %-H:%M')) IS NOT TRUE, usage_date_time)) AS kept_key
+FROM store_rows GROUP BY esiid, start_ts HAVING count(*) >= 2"""
+)
+
+UPSERT_READINGS_SQL = READINGS_CTES + " SELECT * FROM readings"
+
+LOAD_ROW_COUNTS_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """,
+ranked AS (
+  SELECT file_name, row_number() OVER (PARTITION BY esiid, start_ts
+                                       ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM parsed_lines WHERE reject_reason IS NULL)
+SELECT p.file_name, count(*) AS lines_read,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       coalesce(max(k.kept), 0) AS kept,
+       count(*) FILTER (WHERE reject_reason IS NULL) - coalesce(max(k.kept), 0) AS superseded,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM parsed_lines p
+LEFT JOIN (SELECT file_name, count(*) AS kept FROM ranked WHERE rn = 1 GROUP BY file_name) k
+  ON k.file_name = p.file_name
+GROUP BY p.file_name"""
+)
+
+LATE_CORRECTIONS_SQL = (
+    "WITH "
+    + PARSED_LINES_CTE
+    + """
+SELECT esiid, start_ts, count(*) AS versions,
+       arg_min(usage_kwh, (received_at, file_name, line_no)) AS first_kwh,
+       arg_min(flag, (received_at, file_name, line_no)) AS first_flag,
+       arg_max(usage_kwh, (received_at, file_name, line_no)) AS final_kwh,
+       arg_max(flag, (received_at, file_name, line_no)) AS final_flag,
+       min(received_at) AS first_received,
+       arg_max(received_at, (received_at, file_name, line_no)) AS final_received,
+       CAST(date_diff('day', min(usage_date), CAST(arg_max(received_at, (received_at, file_name, line_no)) AS DATE)) AS INTEGER) AS lag_days
+FROM parsed_lines WHERE reject_reason IS NULL
+GROUP BY esiid, start_ts
+HAVING count(*) >= 2 AND count(DISTINCT (usage_kwh, flag)) >= 2"""
+)
