@@ -129,3 +129,55 @@ def weather_gaps(spine: DataFrame, weather_days: DataFrame) -> DataFrame:
         "period_date",
         F.when(F.col("_row").isNull(), F.lit("no_row")).otherwise(F.lit("unknown")).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests: anchor 2024-03-01, 60 daily steps.
+def _over_inputs(select: str, inc: int = 1, count: int = 60) -> str:
+    from wattline.operators.readings import READINGS_CTES
+    from wattline.operators.roster import ROSTER_PAIRS_CTE, WEATHER_ROWS_CTE
+    from wattline.operators.usage import DAILY_USAGE_CTE
+
+    spine = """spine AS (
+  SELECT p.esiid, p.account_id, CAST(k AS INTEGER) AS date_key, CAST(DATE '2024-03-01' - CAST(k * __INC__ AS INTEGER) AS DATE) AS period_date
+  FROM pairs p, range(1, __COUNT__ + 1) t(k))"""
+    spine = spine.replace("__INC__", str(inc)).replace("__COUNT__", str(count))
+    return (
+        READINGS_CTES + ",\n" + DAILY_USAGE_CTE + ",\n" + ROSTER_PAIRS_CTE + ",\n" + WEATHER_ROWS_CTE + ",\n" + spine + "\n" + select
+    )
+
+
+LOOKBACK_SPINE_SQL = _over_inputs("SELECT * FROM spine")
+
+JOIN_DAILY_USAGE_SQL = _over_inputs(
+    """SELECT s.esiid, s.account_id, s.date_key, s.period_date, coalesce(d.usage, 0) AS usage, d.usage IS NOT NULL AS has_readings
+FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date"""
+)
+
+LOOKBACK_SUMMARY_SQL = _over_inputs(
+    """SELECT s.esiid, s.account_id, s.date_key, s.period_date,
+       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage, CAST(NULL AS DECIMAL(5,1)) AS avg_temp
+FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date"""
+)
+
+WEEKDAY_AVERAGE_SQL = _over_inputs(
+    """SELECT s.esiid, s.account_id, DATE '2024-03-01' AS anchor_date, 'Friday' AS weekday,
+       CAST(sum(CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3))) AS DOUBLE) / 4 AS avg_usage
+FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date
+GROUP BY s.esiid, s.account_id""",
+    inc=7,
+    count=4,
+)
+
+USAGE_REPORT_SQL = _over_inputs(
+    """SELECT s.esiid, s.account_id, s.date_key, s.period_date,
+       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage, w.avg_temp
+FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date
+LEFT JOIN weather_days w ON w.esiid = s.esiid AND w.period_date = s.period_date"""
+)
+
+WEATHER_GAPS_SQL = _over_inputs(
+    """SELECT s.esiid, s.account_id, s.date_key, s.period_date,
+       CASE WHEN w.esiid IS NULL THEN 'no_row' ELSE 'unknown' END AS reason
+FROM spine s LEFT JOIN weather_days w ON w.esiid = s.esiid AND w.period_date = s.period_date
+WHERE w.avg_temp IS NULL"""
+)

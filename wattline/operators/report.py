@@ -74,3 +74,27 @@ def export_row_order(report: DataFrame) -> DataFrame:
     )
     files = number_rows(report.select("account_id", "esiid").distinct(), ["account_id", "esiid"], "file_order")
     return rows.join(files.select("esiid", "account_id", F.col("file_order").cast("int")), ["esiid", "account_id"])
+
+
+# Reference SQL (DuckDB dialect) for the tests, over the usage report rows.
+def _over_report(select: str) -> str:
+    from wattline.operators.lookback import USAGE_REPORT_SQL
+
+    return "WITH report AS (" + USAGE_REPORT_SQL + ")\n" + select
+
+
+PROJECT_EXPORT_SQL = _over_report(
+    r"""SELECT esiid, account_id, date_key,
+       concat_ws(', ', CAST(date_key AS VARCHAR), strftime(period_date, '%Y/%m/%d'),
+                 regexp_replace(regexp_replace(CAST(usage AS VARCHAR), '0+$', ''), '\.$', ''),
+                 coalesce(regexp_replace(regexp_replace(CAST(avg_temp AS VARCHAR), '0+$', ''), '\.$', ''), '-999'),
+                 CAST(account_id AS VARCHAR)) AS line
+FROM report"""
+)
+
+EXPORT_ROW_ORDER_SQL = _over_report(
+    """SELECT esiid, account_id, date_key, period_date,
+       CAST(row_number() OVER (PARTITION BY esiid, account_id ORDER BY period_date) AS INTEGER) AS row_in_file,
+       CAST(dense_rank() OVER (ORDER BY account_id, esiid) AS INTEGER) AS file_order
+FROM report"""
+)

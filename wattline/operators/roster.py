@@ -132,3 +132,101 @@ def usage_vs_temperature(daily: DataFrame, pairs: DataFrame, weather_days: DataF
     return on_roster.join(temps, ["esiid", "usage_date"], "left").select(
         "esiid", "usage_date", "usage", "avg_temp", "intervals"
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+ROSTER_PAIRS_CTE = r"""pairs AS (
+  SELECT DISTINCT trim(esiid, ' ' || chr(9)) AS esiid, account_id FROM customer_roster
+  WHERE account_id IS NOT NULL AND trim(esiid, ' ' || chr(9)) <> '')"""
+
+WEATHER_ROWS_CTE = r"""weather_rows AS (
+  SELECT * FROM (
+    SELECT trim(esiid, ' ' || chr(9)) AS esiid, account_id,
+           CASE WHEN regexp_full_match(date_string, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                THEN CAST(try_strptime(date_string, '%Y/%m/%d') AS DATE) END AS period_date,
+           CASE WHEN regexp_full_match(trim(avg_temp, ' ' || chr(9)), '-?[0-9]+(\.[0-9]+)?')
+                 AND TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) <> -999
+                THEN TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) END AS avg_temp
+    FROM daily_weather)
+  WHERE period_date IS NOT NULL),
+weather_days AS (
+  SELECT esiid, period_date, max(avg_temp) AS avg_temp, count(*) AS readings,
+         count(DISTINCT avg_temp) AS distinct_temps, min(avg_temp) AS low_temp
+  FROM weather_rows GROUP BY esiid, period_date)"""
+
+READ_ROSTER_SQL = (
+    "WITH "
+    + ROSTER_PAIRS_CTE
+    + """
+SELECT esiid, account_id, count(*) OVER (PARTITION BY account_id) AS meters_on_account,
+       count(*) OVER (PARTITION BY esiid) AS accounts_on_meter FROM pairs"""
+)
+
+ORDER_ROSTER_SQL = (
+    "WITH "
+    + ROSTER_PAIRS_CTE
+    + " SELECT row_number() OVER (ORDER BY account_id, esiid) AS position, account_id, esiid FROM pairs"
+)
+
+SELECT_METERS_SQL = (
+    "WITH "
+    + ROSTER_PAIRS_CTE
+    + """
+SELECT esiid, account_id FROM pairs WHERE esiid IN (
+  SELECT trim(esiid, ' ' || chr(9)) FROM meter_allowlist WHERE list_name = 'pilot_north')"""
+)
+
+READ_WEATHER_SQL = (
+    "WITH " + WEATHER_ROWS_CTE + " SELECT esiid, period_date, avg_temp, readings, distinct_temps FROM weather_days"
+)
+
+CONFLICTING_WEATHER_SQL = (
+    "WITH "
+    + WEATHER_ROWS_CTE
+    + """
+SELECT esiid, period_date, low_temp, avg_temp AS high_temp, readings AS "rows"
+FROM weather_days WHERE distinct_temps >= 2"""
+)
+
+WEATHER_FOR_ROSTER_SQL = (
+    "WITH "
+    + ROSTER_PAIRS_CTE
+    + ","
+    + WEATHER_ROWS_CTE
+    + """
+SELECT esiid, period_date, max(avg_temp) AS avg_temp FROM weather_rows
+WHERE period_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'
+  AND account_id IN (SELECT account_id FROM pairs)
+GROUP BY esiid, period_date"""
+)
+
+
+def _over_readings_and_roster(select: str) -> str:
+    from wattline.operators.usage import DAILY_USAGE_CTE
+    from wattline.operators.readings import READINGS_CTES
+
+    return READINGS_CTES + ",\n" + DAILY_USAGE_CTE + ",\n" + ROSTER_PAIRS_CTE + ",\n" + WEATHER_ROWS_CTE + "\n" + select
+
+
+METER_RANGE = "DATE '2024-01-01' AND DATE '2024-02-29'"
+
+METERS_WITHOUT_READINGS_SQL = _over_readings_and_roster(
+    f"""SELECT esiid, account_id FROM pairs
+WHERE esiid NOT IN (SELECT esiid FROM readings WHERE usage_date BETWEEN {METER_RANGE})"""
+)
+
+READINGS_WITHOUT_ROSTER_SQL = _over_readings_and_roster(
+    """SELECT esiid, count(*) AS readings, min(usage_date) AS first_date, max(usage_date) AS last_date
+FROM readings WHERE esiid NOT IN (SELECT esiid FROM pairs) GROUP BY esiid"""
+)
+
+USAGE_VS_TEMPERATURE_SQL = _over_readings_and_roster(
+    """SELECT d.esiid, d.usage_date, d.usage, w.avg_temp, d.intervals
+FROM daily d LEFT JOIN weather_days w ON w.esiid = d.esiid AND w.period_date = d.usage_date
+WHERE d.esiid IN (SELECT esiid FROM pairs)"""
+)
+
+ACCOUNT_DAILY_USAGE_SQL = _over_readings_and_roster(
+    """SELECT p.account_id, d.usage_date, sum(d.usage) AS usage, count(DISTINCT d.esiid) AS meters
+FROM daily d JOIN pairs p ON p.esiid = d.esiid GROUP BY 1, 2"""
+)

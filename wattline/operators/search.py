@@ -133,3 +133,65 @@ def legacy_reading_keys(readings: DataFrame) -> DataFrame:
         warehouse_date(F.col("usage_date")).alias("warehouse_date"),
         weekday_name(F.col("usage_date")).alias("weekday"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+def _over_readings(select: str) -> str:
+    from wattline.operators.readings import READINGS_CTES
+
+    return READINGS_CTES + "\n" + select
+
+
+SEARCH_METER_DAY_SQL = _over_readings(
+    """SELECT esiid, start_ts, usage_date, daypart, end_time, usage_kwh, flag, read_flag FROM readings
+WHERE esiid = '70499900000000007' AND usage_date = DATE '2024-02-29'"""
+)
+SEARCH_DAY_SQL = _over_readings(
+    "SELECT esiid, start_ts, daypart, usage_kwh, read_flag FROM readings WHERE usage_date = DATE '2024-02-29'"
+)
+SEARCH_DATE_RANGE_SQL = _over_readings(
+    """SELECT esiid, start_ts, usage_date, daypart, usage_kwh, read_flag FROM readings
+WHERE usage_date BETWEEN DATE '2024-02-26' AND DATE '2024-03-03'"""
+)
+SEARCH_DAYPART_SQL = _over_readings(
+    """SELECT esiid, start_ts, daypart, usage_kwh, read_flag FROM readings
+WHERE esiid = '70499900000000007' AND usage_date = DATE '2024-02-29' AND daypart = 70"""
+)
+SEARCH_DAYPART_RANGE_SQL = _over_readings(
+    """SELECT esiid, start_ts, daypart, usage_kwh, read_flag FROM readings
+WHERE esiid = '70499900000000007' AND usage_date = DATE '2024-02-29' AND daypart BETWEEN 64 AND 79"""
+)
+SEARCH_KWH_RANGE_SQL = _over_readings(
+    """SELECT esiid, start_ts, daypart, usage_kwh, read_flag FROM readings
+WHERE esiid = '70499900000000007' AND usage_date = DATE '2024-02-29' AND usage_kwh BETWEEN 10 AND 20"""
+)
+MIN_DAYPART_SQL = _over_readings(
+    """SELECT esiid, usage_date, arg_min(daypart, (usage_kwh, daypart)) AS min_daypart, min(usage_kwh) AS min_kwh,
+       count(*) AS intervals
+FROM readings WHERE usage_kwh IS NOT NULL GROUP BY esiid, usage_date"""
+)
+MAX_DAYPART_SQL = _over_readings(
+    """SELECT esiid, usage_date, arg_max(daypart, (usage_kwh, -daypart)) AS max_daypart, max(usage_kwh) AS max_kwh,
+       count(*) AS intervals
+FROM readings WHERE usage_kwh IS NOT NULL GROUP BY esiid, usage_date"""
+)
+DAILY_PEAK_AND_BASE_SQL = _over_readings(
+    """SELECT esiid, usage_date, usage, max_daypart, max_kwh, min_daypart, min_kwh,
+       CASE WHEN max_kwh > 0 THEN CAST(usage AS DOUBLE) / (n * CAST(max_kwh AS DOUBLE)) END AS load_factor
+FROM (SELECT esiid, usage_date, sum(coalesce(usage_kwh, 0)) AS usage,
+             arg_max(daypart, (usage_kwh, -daypart)) FILTER (WHERE usage_kwh IS NOT NULL) AS max_daypart,
+             max(usage_kwh) AS max_kwh,
+             arg_min(daypart, (usage_kwh, daypart)) FILTER (WHERE usage_kwh IS NOT NULL) AS min_daypart,
+             min(usage_kwh) AS min_kwh, count(usage_kwh) AS n
+      FROM readings GROUP BY esiid, usage_date)
+WHERE n > 0"""
+)
+PROJECT_USAGE_SQL = _over_readings(
+    """SELECT esiid, usage_date, CAST(hour(start_ts) * 60 + minute(start_ts) AS INTEGER) AS start_minute,
+       coalesce(usage_kwh, 0) AS usage_kwh FROM readings"""
+)
+LEGACY_READING_KEYS_SQL = _over_readings(
+    """SELECT esiid, start_ts, strftime(start_ts, '%-m/%-d/%Y %-H:%M') AS usage_date_time,
+       strftime(usage_date, '%-m/%-d/%Y') AS source_date, strftime(usage_date, '%Y/%m/%d') AS warehouse_date,
+       strftime(usage_date, '%A') AS weekday FROM readings"""
+)

@@ -193,3 +193,138 @@ def summary_reconciliation(summary: DataFrame, daily: DataFrame) -> DataFrame:
     return joined.where(F.col("stored_usage") != F.col("recomputed")).withColumn(
         "difference", (F.col("recomputed") - F.col("stored_usage")).cast("decimal(19,3)")
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+SUMMARY_STORE_CTE = r"""summary_store AS (
+  SELECT * FROM (
+    SELECT trim(esiid, ' ' || chr(9)) AS esiid,
+           CASE WHEN regexp_full_match(trim(period_date, ' ' || chr(9)), '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                THEN CAST(try_strptime(trim(period_date, ' ' || chr(9)), '%Y/%m/%d') AS DATE) END AS period_date,
+           CASE WHEN regexp_full_match(trim(date_key, ' ' || chr(9)), '-?[0-9]{1,18}')
+                THEN TRY_CAST(trim(date_key, ' ' || chr(9)) AS INTEGER) END AS date_key,
+           CASE WHEN regexp_full_match(trim(usage, ' ' || chr(9)), '-?[0-9]+(\.[0-9]+)?')
+                THEN TRY_CAST(trim(usage, ' ' || chr(9)) AS DECIMAL(18,3)) END AS usage,
+           CASE WHEN regexp_full_match(trim(avg_temp, ' ' || chr(9)), '-?[0-9]+(\.[0-9]+)?')
+                 AND TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) <> -999
+                THEN TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) END AS avg_temp,
+           CASE WHEN regexp_full_match(trim(account_id, ' ' || chr(9)), '-?[0-9]{1,18}')
+                THEN TRY_CAST(trim(account_id, ' ' || chr(9)) AS BIGINT) END AS account_id
+    FROM daily_summary)
+  WHERE period_date IS NOT NULL)"""
+
+PARSED_SUMMARY_LINES_CTE = r"""parsed_summary AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN ok THEN f1 END AS esiid, CASE WHEN ok THEN d END AS period_date,
+         CASE WHEN ok THEN k END AS date_key, CASE WHEN ok THEN u END AS usage,
+         CASE WHEN ok AND t <> -999 THEN t END AS avg_temp, CASE WHEN ok THEN a END AS account_id,
+         reject_reason
+  FROM (SELECT *, reject_reason IS NULL AS ok FROM (
+    SELECT *, CASE WHEN n < 6 THEN 'too_few_fields' WHEN upper(f1) = 'ESIID' THEN 'header'
+                   WHEN f1 = '' THEN 'bad_esiid' WHEN d IS NULL THEN 'bad_date' WHEN k IS NULL THEN 'bad_key'
+                   WHEN u IS NULL THEN 'bad_usage' WHEN t IS NULL THEN 'bad_temp' WHEN a IS NULL THEN 'bad_account' END AS reject_reason
+    FROM (
+      SELECT *,
+             CASE WHEN regexp_full_match(f2, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(f2, '%Y/%m/%d') AS DATE) END AS d,
+             CASE WHEN regexp_full_match(f3, '-?[0-9]{1,18}') THEN TRY_CAST(f3 AS INTEGER) END AS k,
+             CASE WHEN regexp_full_match(f4, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f4 AS DECIMAL(18,3)) END AS u,
+             CASE WHEN regexp_full_match(f5, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f5 AS DECIMAL(5,1)) END AS t,
+             CASE WHEN regexp_full_match(f6, '-?[0-9]{1,18}') THEN TRY_CAST(f6 AS BIGINT) END AS a
+      FROM (SELECT line_id, file_name, line_no, len(p) AS n,
+                   trim(p[1], ' ' || chr(9)) AS f1, trim(p[2], ' ' || chr(9)) AS f2, trim(p[3], ' ' || chr(9)) AS f3,
+                   trim(p[4], ' ' || chr(9)) AS f4, trim(p[5], ' ' || chr(9)) AS f5, trim(p[6], ' ' || chr(9)) AS f6
+            FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS p FROM summary_lines))))))"""
+
+SUMMARY_BATCH_CTE = """summary_batch AS (
+  SELECT esiid, period_date, date_key, usage, avg_temp, account_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY esiid, period_date ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM parsed_summary WHERE reject_reason IS NULL) WHERE rn = 1)"""
+
+READ_SUMMARY_STORE_SQL = "WITH " + SUMMARY_STORE_CTE + " SELECT * FROM summary_store"
+
+PARSE_SUMMARY_LINES_SQL = (
+    "WITH "
+    + PARSED_SUMMARY_LINES_CTE
+    + " SELECT line_id, esiid, period_date, date_key, usage, avg_temp, account_id, reject_reason FROM parsed_summary"
+)
+
+UPSERT_DAILY_SUMMARY_SQL = (
+    "WITH "
+    + SUMMARY_STORE_CTE
+    + ","
+    + PARSED_SUMMARY_LINES_CTE
+    + ","
+    + SUMMARY_BATCH_CTE
+    + """
+SELECT * FROM summary_batch
+UNION ALL
+SELECT * FROM summary_store s
+WHERE NOT EXISTS (SELECT 1 FROM summary_batch b WHERE b.esiid = s.esiid AND b.period_date = s.period_date)"""
+)
+
+SUMMARY_RANGE_SQL = (
+    "WITH "
+    + SUMMARY_STORE_CTE
+    + """
+SELECT * FROM summary_store WHERE esiid = '70499900000000007'
+  AND period_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'"""
+)
+
+CARRY_FORWARD_SQL = (
+    "WITH "
+    + SUMMARY_STORE_CTE
+    + """
+SELECT esiid, period_date,
+       last_value(date_key IGNORE NULLS) OVER w AS date_key,
+       last_value(usage IGNORE NULLS) OVER w AS usage,
+       avg_temp,
+       last_value(account_id IGNORE NULLS) OVER w AS account_id,
+       (date_key IS NULL AND last_value(date_key IGNORE NULLS) OVER w IS NOT NULL)
+       OR (usage IS NULL AND last_value(usage IGNORE NULLS) OVER w IS NOT NULL)
+       OR (account_id IS NULL AND last_value(account_id IGNORE NULLS) OVER w IS NOT NULL) AS carried
+FROM summary_store
+WINDOW w AS (PARTITION BY esiid ORDER BY period_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+)
+
+
+def _summary_over_readings(select: str) -> str:
+    from wattline.operators.readings import READINGS_CTES
+    from wattline.operators.usage import DAILY_USAGE_CTE
+
+    return READINGS_CTES + ",\n" + DAILY_USAGE_CTE + ",\n" + SUMMARY_STORE_CTE + "\n" + select
+
+
+SUMMARY_RECONCILIATION_SQL = _summary_over_readings(
+    """SELECT * , CAST(recomputed - stored_usage AS DECIMAL(19,3)) AS difference FROM (
+  SELECT s.esiid, s.period_date, s.usage AS stored_usage,
+         CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS recomputed
+  FROM summary_store s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date
+  WHERE s.usage IS NOT NULL)
+WHERE stored_usage <> recomputed"""
+)
+
+
+def _merge_weather_sql() -> str:
+    from wattline.operators.roster import ROSTER_PAIRS_CTE, WEATHER_ROWS_CTE
+
+    return (
+        "WITH "
+        + SUMMARY_STORE_CTE
+        + ",\n"
+        + ROSTER_PAIRS_CTE
+        + ",\n"
+        + WEATHER_ROWS_CTE
+        + """,
+fetched AS (
+  SELECT esiid, period_date, max(avg_temp) AS avg_temp FROM weather_rows
+  WHERE period_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'
+    AND account_id IN (SELECT account_id FROM pairs)
+  GROUP BY esiid, period_date HAVING max(avg_temp) IS NOT NULL)
+SELECT coalesce(s.esiid, f.esiid) AS esiid, coalesce(s.period_date, f.period_date) AS period_date,
+       s.date_key, s.usage, coalesce(f.avg_temp, s.avg_temp) AS avg_temp, s.account_id,
+       CASE WHEN s.esiid IS NULL THEN 'inserted' WHEN f.avg_temp IS NOT NULL THEN 'updated' ELSE 'store' END AS source
+FROM summary_store s FULL JOIN fetched f ON f.esiid = s.esiid AND f.period_date = s.period_date"""
+    )
+
+
+MERGE_WEATHER_INTO_SUMMARY_SQL = _merge_weather_sql()

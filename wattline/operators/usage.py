@@ -190,3 +190,92 @@ def meter_day_profile(readings: DataFrame) -> DataFrame:
     return per_day.select("esiid", "usage_date", profile.alias("profile")).withColumn(
         "present", F.size(F.filter("profile", lambda x: x.isNotNull())).cast("int")
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests, built on the merged readings.
+def _over_readings(select: str) -> str:
+    from wattline.operators.readings import READINGS_CTES
+
+    return READINGS_CTES + ",\n" + DAILY_USAGE_CTE + "\n" + select
+
+
+DAILY_USAGE_CTE = """daily AS (
+  SELECT esiid, usage_date, CAST(sum(coalesce(usage_kwh, 0)) AS DECIMAL(28,6)) AS usage,
+         count(*) AS intervals,
+         count(*) FILTER (WHERE read_flag = 'actual') AS actual,
+         count(*) FILTER (WHERE read_flag = 'estimated') AS estimated,
+         count(*) FILTER (WHERE read_flag = 'other') AS other
+  FROM readings GROUP BY esiid, usage_date)"""
+
+DAILY_USAGE_SQL = _over_readings("SELECT * FROM daily")
+
+MONTHLY_USAGE_SQL = _over_readings(
+    """SELECT esiid, CAST(date_trunc('month', usage_date) AS DATE) AS month_start,
+       sum(coalesce(usage_kwh, 0)) AS usage, count(DISTINCT usage_date) AS days, count(*) AS intervals,
+       coalesce(sum(usage_kwh) FILTER (WHERE read_flag = 'estimated'), 0) AS estimated_kwh
+FROM readings GROUP BY 1, 2"""
+)
+
+HOURLY_USAGE_SQL = _over_readings(
+    """SELECT esiid, usage_date, daypart // 4 AS hour, sum(coalesce(usage_kwh, 0)) AS usage, count(*) AS intervals
+FROM readings GROUP BY 1, 2, 3"""
+)
+
+SYSTEM_LOAD_BY_DAYPART_SQL = _over_readings(
+    """SELECT usage_date, daypart, sum(coalesce(usage_kwh, 0)) AS total_kwh, count(DISTINCT esiid) AS meters
+FROM readings GROUP BY 1, 2"""
+)
+
+ROLLING_7DAY_USAGE_SQL = _over_readings(
+    """SELECT a.esiid, a.usage_date, sum(b.usage) AS usage_7d, count(*) AS days_with_data
+FROM daily a JOIN daily b ON a.esiid = b.esiid AND b.usage_date BETWEEN a.usage_date - 6 AND a.usage_date
+GROUP BY 1, 2"""
+)
+
+DAY_OVER_DAY_CHANGE_SQL = _over_readings(
+    """SELECT a.esiid, a.usage_date, a.usage, b.usage AS previous_usage, a.usage - b.usage AS change
+FROM daily a LEFT JOIN daily b ON a.esiid = b.esiid AND b.usage_date = a.usage_date - 1"""
+)
+
+WEEKDAY_PROFILE_SQL = _over_readings(
+    """SELECT esiid, strftime(usage_date, '%A') AS weekday, count(*) AS days,
+       CAST(sum(usage) AS DOUBLE) / count(*) AS avg_usage
+FROM daily GROUP BY 1, 2"""
+)
+
+PEAK_DAY_PER_METER_SQL = _over_readings(
+    """SELECT esiid, arg_max(usage_date, (usage, -date_diff('day', DATE '1970-01-01', usage_date))) AS peak_date,
+       max(usage) AS peak_usage, count(*) AS days
+FROM daily GROUP BY esiid"""
+)
+
+TOP_METERS_BY_USAGE_SQL = _over_readings(
+    """SELECT CAST(row_number() OVER (ORDER BY total_kwh DESC, esiid) AS INTEGER) AS rank, esiid, total_kwh
+FROM (SELECT esiid, sum(usage) AS total_kwh FROM daily
+      WHERE usage_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-29' GROUP BY esiid)
+QUALIFY rank <= 10"""
+)
+
+ESTIMATED_SHARE_SQL = _over_readings(
+    """SELECT *, CASE WHEN total_kwh <> 0 THEN CAST(estimated_kwh AS DOUBLE) / CAST(total_kwh AS DOUBLE) END AS estimated_fraction
+FROM (SELECT esiid, count(*) AS intervals,
+             count(*) FILTER (WHERE read_flag = 'estimated') AS estimated,
+             count(*) FILTER (WHERE read_flag = 'other') AS other,
+             sum(coalesce(usage_kwh, 0)) AS total_kwh,
+             coalesce(sum(usage_kwh) FILTER (WHERE read_flag = 'estimated'), 0) AS estimated_kwh
+      FROM readings GROUP BY esiid)"""
+)
+
+INTERVAL_COMPLETENESS_SQL = _over_readings(
+    """SELECT esiid, usage_date, count(DISTINCT daypart) AS present,
+       list_sort(list_filter(range(0, 96), lambda p: NOT list_contains(list(daypart), p))) AS missing,
+       min(daypart) AS first_daypart, max(daypart) AS last_daypart
+FROM readings GROUP BY esiid, usage_date"""
+)
+
+METER_DAY_PROFILE_SQL = _over_readings(
+    """SELECT esiid, usage_date,
+       list_transform(range(0, 96), lambda p: list_filter(list(usage_kwh ORDER BY start_ts), lambda x, i: list(daypart ORDER BY start_ts)[i] = p)[1]) AS profile,
+       count(DISTINCT daypart) FILTER (WHERE usage_kwh IS NOT NULL) AS present
+FROM readings GROUP BY esiid, usage_date"""
+)
