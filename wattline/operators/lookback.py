@@ -181,3 +181,27 @@ WEATHER_GAPS_SQL = _over_inputs(
 FROM spine s LEFT JOIN weather_days w ON w.esiid = s.esiid AND w.period_date = s.period_date
 WHERE w.avg_temp IS NULL"""
 )
+
+
+def _lookback_store_sql() -> str:
+    from wattline.operators.summary import SUMMARY_STORE_CTE
+
+    return _over_inputs(
+        """, run AS (
+  SELECT esiid, period_date, arg_max(date_key, account_id) AS date_key, arg_max(usage, account_id) AS usage,
+         CAST(NULL AS DECIMAL(5,1)) AS avg_temp, max(account_id) AS account_id
+  FROM (SELECT s.esiid, s.account_id, s.date_key, s.period_date,
+               CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage
+        FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date)
+  GROUP BY esiid, period_date),
+"""
+        + SUMMARY_STORE_CTE
+        + """
+SELECT *, 'run' AS source FROM run
+UNION ALL
+SELECT *, 'store' AS source FROM summary_store st
+WHERE NOT EXISTS (SELECT 1 FROM run r WHERE r.esiid = st.esiid AND r.period_date = st.period_date)"""
+    )
+
+
+LOOKBACK_TO_SUMMARY_STORE_SQL = _lookback_store_sql()

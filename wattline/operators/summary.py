@@ -328,3 +328,17 @@ FROM summary_store s FULL JOIN fetched f ON f.esiid = s.esiid AND f.period_date
 
 
 MERGE_WEATHER_INTO_SUMMARY_SQL = _merge_weather_sql()
+
+IMPORT_SUMMARY_LINES_SQL = (
+    "WITH "
+    + SUMMARY_STORE_CTE
+    + ","
+    + PARSED_SUMMARY_LINES_CTE
+    + ","
+    + SUMMARY_BATCH_CTE
+    + """
+SELECT *, 'line' AS source FROM summary_batch
+UNION ALL
+SELECT *, 'store' AS source FROM summary_store s
+WHERE NOT EXISTS (SELECT 1 FROM summary_batch b WHERE b.esiid = s.esiid AND b.period_date = s.period_date)"""
+)

@@ -8,9 +8,14 @@ defaults, and returns a lazy DataFrame with the report's columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import intervals, lookback, readings, report, roster, search, summary, usage
+from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
+from wattline.session import new_work_location
+from wattline.sources.export import write_usage_csv
+from wattline.sources.stores import read_or_empty
 
 # Default report parameters.
 ANCHOR = "2024-03-01"
@@ -267,19 +272,20 @@ def weekday_average(spark: SparkSession, root: str, anchor: str = ANCHOR, count:
     return lookback.weekday_average(m.readings, m.pairs, anchor, count)
 
 
-def usage_report(
+def usage_report_rows(
     spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
 ) -> DataFrame:
+    """The usage report rows as a plan, without writing anything."""
     m = MeterInputs(spark, root)
     return report.usage_report(m.readings, m.pairs, m.weather_days, anchor, count, increment)
 
 
 def project_export(spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS) -> DataFrame:
-    return report.project_export(usage_report(spark, root, anchor, count))
+    return report.project_export(usage_report_rows(spark, root, anchor, count))
 
 
 def export_row_order(spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS) -> DataFrame:
-    return report.export_row_order(usage_report(spark, root, anchor, count))
+    return report.export_row_order(usage_report_rows(spark, root, anchor, count))
 
 
 # -- daily summary store ---------------------------------------------------------
@@ -293,11 +299,6 @@ def parse_summary_lines(spark: SparkSession, root: str) -> DataFrame:
     return MeterInputs(spark, root).parsed_summary_lines.drop("file_name", "line_no")
 
 
-def upsert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = MeterInputs(spark, root)
-    return summary.upsert_daily_summary(m.summary_store, summary.summary_batch(m.parsed_summary_lines))
-
-
 def summary_range(
     spark: SparkSession, root: str, esiid: str = SEARCH_METER, first: str = RANGE_FIRST, last: str = RANGE_LAST
 ) -> DataFrame:
@@ -321,3 +322,141 @@ def merged_weather_summary(
     first, last = lookback.lookback_bounds(anchor, count, increment)
     fetched = roster.weather_for_roster(m.tables.daily_weather, m.pairs, str(first), str(last))
     return summary.merge_weather(m.summary_store, fetched)
+
+
+# -- jobs that write tables ---------------------------------------------------------
+#
+# Each of these runs a writing job in a fresh folder under the session's
+# checkpoint folder (the shared location for intermediate tables) and returns
+# the table it wrote, read back.
+
+REPORT_COLUMNS = ["esiid", "account_id", "date_key", "period_date", "usage", "avg_temp"]
+
+
+def _readings_table(spark: SparkSession, m: MeterInputs, work: str) -> str:
+    table = f"{work}/readings"
+    jobs.create_readings_table(spark, m.tables.meter_readings, table)
+    return table
+
+
+def ingest_interval_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load every interval line into a readings table created from the legacy store."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "ingest")
+    table = _readings_table(spark, m, work)
+    jobs.ingest_lines(spark, m.tables.interval_lines, table, f"{work}/quarantine")
+    return jobs.read_readings_table(spark, table)
+
+
+def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings table after merging all accepted lines into the legacy readings."""
+    return ingest_interval_files(spark, root)
+
+
+def incremental_file_ingest(spark: SparkSession, root: str, runs_before_catch_up: int = 2) -> DataFrame:
+    """Ledger-driven loads: a few bounded runs, a catch-up run, then a run with nothing to do."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "incremental")
+    table = _readings_table(spark, m, work)
+    files = m.tables.interval_lines.select("file_name").distinct().count()
+    step = max(1, files // (runs_before_catch_up + 1))
+    for _ in range(runs_before_catch_up):
+        jobs.ingest_new_files(spark, m.tables.interval_lines, table, f"{work}/quarantine", f"{work}/ledger", step)
+    jobs.ingest_new_files(spark, m.tables.interval_lines, table, f"{work}/quarantine", f"{work}/ledger")
+    jobs.ingest_new_files(spark, m.tables.interval_lines, table, f"{work}/quarantine", f"{work}/ledger")
+    return jobs.read_readings_table(spark, table)
+
+
+def _summary_table(spark: SparkSession, m: MeterInputs, work: str) -> str:
+    table = f"{work}/summary"
+    jobs.create_summary_table(spark, m.tables.daily_summary, table)
+    return table
+
+
+def import_summary_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The summary store after a bulk import of summary CSV lines."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "summary-import")
+    table = _summary_table(spark, m, work)
+    jobs.import_summary_lines(spark, m.tables.summary_lines, table, f"{work}/summary-quarantine")
+    return jobs.read_summary_table(spark, table)
+
+
+def upsert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row replacement of summary rows by the imported batch (columns without source)."""
+    return import_summary_lines(spark, root).select(*summary.SUMMARY_COLUMNS)
+
+
+def merge_weather_into_summary(
+    spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
+) -> DataFrame:
+    """The summary store after merging the window's roster weather into it."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "weather-merge")
+    table = _summary_table(spark, m, work)
+    first, last = lookback.lookback_bounds(anchor, count, increment)
+    fetched = roster.weather_for_roster(m.tables.daily_weather, m.pairs, str(first), str(last))
+    jobs.merge_weather_into_table(spark, fetched, table)
+    return jobs.read_summary_table(spark, table)
+
+
+def lookback_to_summary_store(
+    spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
+) -> DataFrame:
+    """The summary store after upserting a look-back run for all roster meters."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "lookback-store")
+    table = _summary_table(spark, m, work)
+    jobs.lookback_into_table(spark, m.readings, m.pairs, table, anchor, count, increment)
+    return jobs.read_summary_table(spark, table)
+
+
+def weekday_average_store(spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = 4) -> DataFrame:
+    """Weekday averages written to their table (keyed by meter, account and anchor), read back."""
+    m = MeterInputs(spark, root)
+    table = f"{new_work_location(spark, 'weekday-average')}/weekday_average"
+    jobs.store_weekday_average(spark, lookback.weekday_average(m.readings, m.pairs, anchor, count), table)
+    stored = read_or_empty(spark, table, jobs.WEEKDAY_AVERAGE_SCHEMA)
+    return stored.where(F.col("anchor_date") == F.lit(anchor).cast("date"))
+
+
+def usage_report(
+    spark: SparkSession, root: str, anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
+) -> DataFrame:
+    """The usage report job: CSV export per meter and an upsert into the summary store."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "usage-report")
+    table = _summary_table(spark, m, work)
+    report_df = jobs.run_usage_report(
+        spark, m.readings, m.pairs, m.weather_days, anchor, f"{work}/export", count, increment, summary_path=table
+    )
+    return report_df.select(*REPORT_COLUMNS)
+
+
+def export_usage_files(spark: SparkSession, root: str, first: str = RANGE_FIRST, last: str = RANGE_LAST) -> DataFrame:
+    """Export stored summary rows of roster meters in a range, one file group per meter."""
+    m = MeterInputs(spark, root)
+    fields = report.export_stored_rows(m.summary_store, m.pairs, first, last).checkpoint(eager=True)
+    write_usage_csv(fields, f"{new_work_location(spark, 'export')}/export", by_account=False)
+    return fields.select(
+        "esiid",
+        F.col("period_date_text").alias("period_date"),
+        F.col("date_key_text").alias("date_key"),
+        F.col("usage_text").alias("usage"),
+        F.col("avg_temp_text").alias("avg_temp"),
+        F.col("account_text").alias("account_id"),
+    )
+
+
+MONTH_STARTS_2024 = ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01"]
+
+
+def usage_report_backfill(
+    spark: SparkSession, root: str, anchors: list[str] | None = None, count: int = 30, increment: int = 1
+) -> DataFrame:
+    """Usage reports for many anchors in one run, one export folder per anchor."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "backfill")
+    return jobs.run_usage_report_backfill(
+        spark, m.readings, m.pairs, m.weather_days, anchors or MONTH_STARTS_2024, f"{work}/export", count, increment
+    )
