@@ -10,6 +10,7 @@ resuming after a failure, converges to the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,17 +99,25 @@ def write_quarantine(spark: SparkSession, parsed: DataFrame, path: str) -> None:
     )
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> LoadReport:
+def ingest_lines(
+    spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, report: bool = True
+) -> LoadReport | None:
     """Load interval lines into the readings table; rejected lines go to quarantine.
 
     Per ``(esiid, start_ts)`` the latest accepted line wins (by ``received_at``,
     then file name, then line number) and replaces any stored row; stored rows
     of other keys are kept. Counts are gathered with ``observe`` on the same
-    pass that writes the readings.
+    pass that writes the readings (``report=False`` skips them).
     """
     parsed = intervals.parse_lines(lines)
     write_quarantine(spark, parsed, quarantine_path)
-    obs = Observation("interval_load")
+    if not report:
+        upsert_partitioned(
+            spark, readings.line_table_rows(parsed), table_path, READINGS_TABLE_SCHEMA, "usage_date",
+            ["esiid", "start_ts"], _latest_reading,
+        )
+        return None
+    obs = Observation(f"interval_load_{uuid.uuid4().hex}")
     observed = parsed.observe(
         obs,
         F.count(F.lit(1)).alias("lines_read"),

@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import intervals, lookback, readings, report, roster, search, summary, usage
+from wattline.operators import (
+    approx,
+    intervals,
+    lookback,
+    profiles,
+    quality,
+    readings,
+    report,
+    roster,
+    search,
+    summary,
+    usage,
+    weather_models,
+)
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
 from wattline.session import new_work_location
@@ -186,6 +199,64 @@ def meter_day_profile(spark: SparkSession, root: str) -> DataFrame:
     return usage.meter_day_profile(MeterInputs(spark, root).readings)
 
 
+# -- data quality and analysis ------------------------------------------------------
+
+
+def zero_usage_runs(spark: SparkSession, root: str, min_intervals: int = 8) -> DataFrame:
+    return quality.zero_usage_runs(MeterInputs(spark, root).readings, min_intervals)
+
+
+def stuck_meter_runs(spark: SparkSession, root: str, min_intervals: int = 12) -> DataFrame:
+    return quality.stuck_meter_runs(MeterInputs(spark, root).readings, min_intervals)
+
+
+def implausible_readings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.implausible_readings(MeterInputs(spark, root).readings)
+
+
+def unusual_usage_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unusual_usage_days(MeterInputs(spark, root).daily)
+
+
+def fill_missing_intervals(spark: SparkSession, root: str, max_gap: int = 3) -> DataFrame:
+    return quality.fill_missing_intervals(MeterInputs(spark, root).readings, max_gap)
+
+
+def temperature_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    m = MeterInputs(spark, root)
+    return weather_models.temperature_sensitivity(roster.usage_vs_temperature(m.daily, m.pairs, m.weather_days))
+
+
+def balance_point_model(spark: SparkSession, root: str) -> DataFrame:
+    m = MeterInputs(spark, root)
+    return weather_models.balance_point_model(roster.usage_vs_temperature(m.daily, m.pairs, m.weather_days))
+
+
+def load_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return profiles.load_profile_clusters(usage.meter_day_profile(MeterInputs(spark, root).readings), k)
+
+
+def usage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    m = MeterInputs(spark, root)
+    return profiles.usage_forecast(m.daily, m.pairs, m.weather_days)
+
+
+def usage_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.usage_change_points(MeterInputs(spark, root).daily)
+
+
+def approx_distinct_meters_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_meters_per_day(MeterInputs(spark, root).parsed_lines)
+
+
+def approx_daily_usage_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_usage_quantiles(MeterInputs(spark, root).daily)
+
+
+def approx_heavy_meters(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_meters(MeterInputs(spark, root).parsed_lines)
+
+
 # -- roster and weather -----------------------------------------------------------
 
 
