@@ -90,11 +90,14 @@ def parse_lines(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
         .when(F.col("_minute").isNull(), F.lit("bad_time"))
         .when(F.col("_kwh").isNull(), F.lit("bad_kwh"))
     )
-    staged = [c for c in parsed.columns]
+    derived = [c for c in parsed.columns if c not in lines.columns]
     # A second one-row generator fixes the typed fields and the reason, so a
     # filter on the reason is evaluated against stored values, not re-derived.
+    # The line's own columns pass beside the generator, so unused ones are
+    # still pruned from the scan.
     parsed = parsed.select(
-        F.inline(F.array(F.struct(*[F.col(c) for c in staged], reason.alias("reject_reason"))))
+        *lines.columns,
+        F.inline(F.array(F.struct(*[F.col(c) for c in derived], reason.alias("reject_reason")))),
     )
     ok = F.col("reject_reason").isNull()
 
