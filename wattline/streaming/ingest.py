@@ -10,8 +10,8 @@ applied with ``foreachBatch`` as the same keyed upserts the batch ingest uses:
   nothing is dropped for lateness and no watermark is needed (the table is
   the state);
 * quarantine: rejected lines upserted by ``line_id``;
-* daily totals (optional): only the meter-days the batch touched are
-  recomputed from the readings table and replaced.
+* daily totals (optional): created once from the whole readings table, then
+  only the meter-days each batch touched are recomputed and replaced.
 
 Every write is an idempotent upsert, so a micro-batch that is replayed after
 a failure, or a restart from the checkpoint, neither loses nor duplicates
@@ -30,7 +30,7 @@ from wattline.operators import intervals
 from wattline.operators.usage import daily_usage
 from wattline.plans import jobs
 from wattline.schemas import schema
-from wattline.sources.stores import newest_per_key, upsert_partitioned
+from wattline.sources.stores import newest_per_key, table_exists, upsert_partitioned
 from wattline.sources.tables import INTERVAL_LINES_SCHEMA
 
 DAILY_TOTALS_SCHEMA = schema(
@@ -69,6 +69,22 @@ def update_daily_totals(spark: SparkSession, touched: DataFrame, table_path: str
     )
 
 
+def create_daily_totals(spark: SparkSession, table_path: str, totals_path: str) -> bool:
+    """Create the totals table from the whole readings table if it does not exist yet."""
+    if table_exists(spark, totals_path) or not table_exists(spark, table_path):
+        return False
+    upsert_partitioned(
+        spark,
+        daily_usage(jobs.read_readings_table(spark, table_path)),
+        totals_path,
+        DAILY_TOTALS_SCHEMA,
+        "usage_date",
+        ["esiid"],
+        newest_per_key(["esiid", "usage_date"], F.col("_incoming"), [f.name for f in DAILY_TOTALS_SCHEMA.fields]),
+    )
+    return True
+
+
 def apply_line_batch(
     spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, totals_path: str | None = None
 ) -> None:
@@ -98,6 +114,8 @@ def start_stream_ingest(
     ``processing_time`` trigger keeps the query running.
     """
     spark = lines.sparkSession
+    if totals_path is not None:
+        create_daily_totals(spark, table_path, totals_path)
 
     def each_batch(batch: DataFrame, _epoch: int) -> None:
         apply_line_batch(spark, batch, table_path, quarantine_path, totals_path)
