@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 
 from wattline.functions.parsing import KWH_TYPE
 
-QUARTER_HOUR_SECONDS = 900
+QUARTER_HOUR_MINUTES = 15
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts.cast("timestamp"))
+def _wall_minutes(ts: Column) -> Column:
+    """Minutes since 1970-01-01 00:00 on the wall clock, with no time zone applied.
+
+    Readings carry local wall-clock starts; converting them through a session
+    time zone would close the hour a clock change skips.
+    """
+    return F.unix_date(ts.cast("date")) * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_intervals: int) -> DataFrame:
@@ -35,7 +40,7 @@ def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_
     intervals`` for runs of at least ``min_intervals`` readings.
     """
     day = Window.partitionBy("esiid", "usage_date").orderBy("start_ts")
-    step = _seconds(F.col("start_ts")) - _seconds(F.lag("start_ts").over(day))
+    step = _wall_minutes(F.col("start_ts")) - _wall_minutes(F.lag("start_ts").over(day))
     rows = readings.select(
         "esiid",
         "usage_date",
@@ -48,7 +53,7 @@ def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_
         (F.row_number().over(day) == 1).alias("_first_of_day"),
         (F.row_number().over(day.orderBy(F.col("start_ts").desc())) == 1).alias("_last_of_day"),
     )
-    continues = F.coalesce(F.col("_prev_m"), F.lit(False)) & (F.col("_step") == QUARTER_HOUR_SECONDS)
+    continues = F.coalesce(F.col("_prev_m"), F.lit(False)) & (F.col("_step") == QUARTER_HOUR_MINUTES)
     if same_value:
         continues = continues & (F.col("usage_kwh") == F.col("_prev_kwh"))
     rows = rows.where(F.col("_m")).select("*", (~F.coalesce(continues, F.lit(False))).cast("int").alias("_new"))
@@ -69,7 +74,7 @@ def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_
     joins_prev = (
         F.lag("at_day_end").over(by_meter)
         & F.col("at_day_start")
-        & ((_seconds(F.col("frag_start")) - _seconds(F.lag("frag_end").over(by_meter))) == QUARTER_HOUR_SECONDS)
+        & ((_wall_minutes(F.col("frag_start")) - _wall_minutes(F.lag("frag_end").over(by_meter))) == QUARTER_HOUR_MINUTES)
     )
     if same_value:
         joins_prev = joins_prev & (F.lag("usage_kwh").over(by_meter) == F.col("usage_kwh"))
