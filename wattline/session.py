@@ -21,10 +21,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wattline") -> SparkSession:
-    """A session with the recommended settings; for command-line runs and tests."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "wattline",
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session with the recommended settings (plus ``extra_conf``); for command-line runs and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -48,7 +53,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="wattline-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
