@@ -125,3 +125,20 @@ def test_weather_merge_updates_only_temperature_and_reruns_cleanly(spark, scratc
     assert got[5].usage is not None and float(got[5].avg_temp) == 61.5 and got[5].source == "updated"
     assert got[6].usage is None and got[6].source == "inserted"
     assert summary.SUMMARY_COLUMNS[0] == "esiid"
+
+
+def test_reports_from_the_stored_table_equal_the_raw_merge(spark, data_dir, scratch):
+    from wattline.operators import report
+    from wattline.plans.inputs import MeterInputs
+
+    root = f"{data_dir}/sf0.001"
+    raw = MeterInputs(spark, root)
+    table = f"{scratch}/readings"
+    jobs.create_readings_table(spark, raw.tables.meter_readings, table)
+    jobs.ingest_lines(spark, raw.tables.interval_lines, table, f"{scratch}/q")
+    stored = MeterInputs(spark, root, readings_table=table)
+    from_table = report.usage_report(stored.readings, stored.pairs, stored.weather_days, "2024-03-01")
+    from_raw = report.usage_report(raw.readings, raw.pairs, raw.weather_days, "2024-03-01")
+    assert _rows(from_table) == _rows(from_raw)
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(usage_date" in plan and "2024-01-01" in plan

@@ -45,7 +45,7 @@ PARSED_COLUMNS = [
 def _fields(line: Column, skip_empty: bool) -> Column:
     parts = F.split(strip_line_noise(line), ",", -1)
     if skip_empty:
-        # Legacy tokenizer behaviour: empty fields vanish and later ones shift left.
+        # Tokenizer that drops empty fields: later fields shift left.
         parts = F.filter(parts, lambda t: t != F.lit(""))
     return parts
 
@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
     Returns every input column plus ``esiid, usage_date, start_ts, daypart,
     end_time, usage_kwh, flag, read_flag, reject_reason``. Rejected lines have
     NULL typed columns. ``skip_empty=True`` drops empty fields before taking
-    positions, as the original tokenizer did.
+    positions, for files written for a tokenizer that drops empty fields.
 
     The line is split exactly once, inside a one-element ``explode``. A
     generator is a plan boundary: when a later filter on ``reject_reason`` is

@@ -15,11 +15,17 @@ from wattline.sources.tables import Tables
 
 
 class MeterInputs:
-    """Typed views over the raw tables of a directory (``<root>/<table>.parquet``)."""
+    """Typed views over the raw tables of a directory (``<root>/<table>.parquet``).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``readings_table`` the current readings come from that stored,
+    date-partitioned table (kept up to date by the ingest jobs), so reports
+    scan only the dates they filter on instead of merging every line again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, readings_table: str | None = None):
         self.spark = spark
         self.root = root
+        self.readings_table = readings_table
         self.tables = Tables(spark, root)
 
     @cached_property
@@ -34,7 +40,11 @@ class MeterInputs:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """Current readings: the legacy store with every accepted line merged in."""
+        """Current readings: the stored table, or the legacy store with every accepted line merged in."""
+        if self.readings_table is not None:
+            from wattline.plans.jobs import read_readings_table
+
+            return read_readings_table(self.spark, self.readings_table)
         return readings.upsert_readings(self.store_readings, self.parsed_lines)
 
     @cached_property
