@@ -100,20 +100,34 @@ def write_quarantine(spark: SparkSession, parsed: DataFrame, path: str) -> None:
 
 
 def ingest_lines(
-    spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, report: bool = True
+    spark: SparkSession,
+    lines: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    report: bool = True,
+    legacy_store: DataFrame | None = None,
 ) -> LoadReport | None:
     """Load interval lines into the readings table; rejected lines go to quarantine.
 
     Per ``(esiid, start_ts)`` the latest accepted line wins (by ``received_at``,
     then file name, then line number) and replaces any stored row; stored rows
     of other keys are kept. Counts are gathered with ``observe`` on the same
-    pass that writes the readings (``report=False`` skips them).
+    pass that writes the readings (``report=False`` skips them). When the
+    table does not exist yet and ``legacy_store`` is given, the legacy rows are
+    merged in the same write, so the first load creates the table in one pass.
     """
     parsed = intervals.parse_lines(lines)
     write_quarantine(spark, parsed, quarantine_path)
+    seed = None
+    if legacy_store is not None and not table_exists(spark, table_path):
+        seed = readings.store_table_rows(readings.read_readings_store(legacy_store))
+
+    def with_seed(rows: DataFrame) -> DataFrame:
+        return rows if seed is None else seed.select(*readings.TABLE_COLUMNS).unionByName(rows)
+
     if not report:
         upsert_partitioned(
-            spark, readings.line_table_rows(parsed), table_path, READINGS_TABLE_SCHEMA, "usage_date",
+            spark, with_seed(readings.line_table_rows(parsed)), table_path, READINGS_TABLE_SCHEMA, "usage_date",
             ["esiid", "start_ts"], _latest_reading,
         )
         return None
@@ -127,7 +141,7 @@ def ingest_lines(
     )
     upsert_partitioned(
         spark,
-        readings.line_table_rows(observed),
+        with_seed(readings.line_table_rows(observed)),
         table_path,
         READINGS_TABLE_SCHEMA,
         "usage_date",

@@ -414,8 +414,10 @@ def ingest_interval_files(spark: SparkSession, root: str) -> DataFrame:
     """Load every interval line into a readings table created from the legacy store."""
     m = MeterInputs(spark, root)
     work = new_work_location(spark, "ingest")
-    table = _readings_table(spark, m, work)
-    jobs.ingest_lines(spark, m.tables.interval_lines, table, f"{work}/quarantine")
+    table = f"{work}/readings"
+    jobs.ingest_lines(
+        spark, m.tables.interval_lines, table, f"{work}/quarantine", legacy_store=m.tables.meter_readings
+    )
     return jobs.read_readings_table(spark, table)
 
 
