@@ -32,6 +32,9 @@ from wattline.functions.parsing import (
 from wattline.operators.intervals import PARSED_LINES_CTE, accepted_lines
 
 KEY = ["esiid", "start_ts"]
+# The usage date is a function of the start, so grouping by it as well changes
+# nothing, but lets Catalyst push date (and meter) filters below the merge.
+GROUP_KEY = ["esiid", "usage_date", "start_ts"]
 
 READING_COLUMNS = [
     "esiid",
@@ -95,12 +98,12 @@ def _store_preference() -> Column:
 def read_readings_store(store: DataFrame) -> DataFrame:
     """Typed legacy readings, one row per ``(esiid, start_ts)``, respelled keys collapsed."""
     typed = typed_store_rows(store)
-    value_cols = [c for c in READING_COLUMNS if c not in KEY and c != "source"]
+    value_cols = [c for c in READING_COLUMNS if c not in GROUP_KEY and c != "source"]
     winner = F.min_by(F.struct(*value_cols), _store_preference())
     return (
-        typed.groupBy(*KEY)
+        typed.groupBy(*GROUP_KEY)
         .agg(winner.alias("w"))
-        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in value_cols], F.lit("store").alias("source"))
+        .select(*KEY, "usage_date", *[F.col(f"w.{c}").alias(c) for c in value_cols], F.lit("store").alias("source"))
     )
 
 
@@ -142,10 +145,10 @@ def line_table_rows(parsed: DataFrame) -> DataFrame:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep the row with the latest arrival position per ``(esiid, start_ts)``."""
-    value_cols = [c for c in TABLE_COLUMNS if c not in KEY]
+    value_cols = [c for c in TABLE_COLUMNS if c not in GROUP_KEY]
     winner = F.max_by(F.struct(*value_cols), arrival_order())
-    return rows.groupBy(*KEY).agg(winner.alias("w")).select(
-        *KEY, *[F.col(f"w.{c}").alias(c) for c in value_cols]
+    return rows.groupBy(*GROUP_KEY).agg(winner.alias("w")).select(
+        *KEY, "usage_date", *[F.col(f"w.{c}").alias(c) for c in value_cols]
     )
 
 
