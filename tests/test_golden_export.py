@@ -59,3 +59,18 @@ def test_same_lines_from_an_empty_legacy_store(spark):
     )
     row = merged.where("daypart = 40").collect()[0]
     assert str(row.usage_kwh) == "29.000000" and row.read_flag == "actual"
+
+
+def test_export_reports_rows_and_cli_writes_a_report(spark, data_dir, scratch):
+    from wattline import cli
+    from wattline.operators.report import export_fields, usage_report
+    from wattline.plans.inputs import MeterInputs
+    from wattline.sources.export import write_usage_csv
+
+    root = f"{data_dir}/sf0.001"
+    m = MeterInputs(spark, root)
+    report_df = usage_report(m.readings, m.pairs, m.weather_days, "2024-03-01", 7)
+    assert write_usage_csv(export_fields(report_df), f"{scratch}/export") == report_df.count()
+
+    cli.main(["--master", "local[2]", "query", "daily_usage", "--tables", root, "--out", f"{scratch}/daily"])
+    assert spark.read.parquet(f"{scratch}/daily").count() == m.daily.count()

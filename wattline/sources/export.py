@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattline.functions.formatting import EXPORT_HEADER, EXPORT_SEPARATOR
@@ -13,7 +15,7 @@ FIELD_COLUMNS = ["date_key_text", "period_date_text", "usage_text", "avg_temp_te
 
 def write_usage_csv(
     fields: DataFrame, path: str, group_cols: list[str] | None = None, by_account: bool = True
-) -> None:
+) -> int:
     """Write one file group per meter (and account), rows oldest first, replacing earlier output.
 
     ``fields`` has ``esiid``, ``account_id``, ``period_date`` and the five text
@@ -22,6 +24,7 @@ def write_usage_csv(
     writer keeps that order; a meter has at most one row per day, so no task
     holds more than a meter's days. ``group_cols`` (such as an anchor date)
     add an outer directory level that is replaced on its own by a rerun.
+    Returns the number of rows written, counted during the write.
     """
     group_cols = group_cols or []
     out = fields.select(
@@ -31,6 +34,8 @@ def write_usage_csv(
         "period_date",
         *[F.col(c).alias(h) for c, h in zip(FIELD_COLUMNS, EXPORT_HEADER)],
     )
+    rows = Observation(f"usage_export_{uuid.uuid4().hex}")
+    out = out.observe(rows, F.count(F.lit(1)).alias("rows"))
     parts = [*group_cols, *(["account"] if by_account else []), "meter"]
     if not by_account:
         out = out.drop("account")
@@ -51,6 +56,7 @@ def write_usage_csv(
     else:
         writer = writer.option("partitionOverwriteMode", "static")
     writer.csv(path)
+    return int(rows.get.get("rows") or 0)
 
 
 def read_usage_csv(spark, path: str) -> DataFrame:
