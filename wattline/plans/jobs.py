@@ -212,8 +212,18 @@ def create_summary_table(spark: SparkSession, legacy_summary: DataFrame, path: s
     return True
 
 
-def replace_summary_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace whole summary rows by ``(esiid, period_date)``; other stored rows stay."""
+def replace_summary_rows(
+    spark: SparkSession, rows: DataFrame, path: str, legacy_summary: DataFrame | None = None
+) -> None:
+    """Replace whole summary rows by ``(esiid, period_date)``; other stored rows stay.
+
+    When the table does not exist yet and ``legacy_summary`` is given, the
+    legacy rows are written in the same pass, ranked below the new rows.
+    """
+    if legacy_summary is not None and not table_exists(spark, path):
+        legacy = summary.read_summary_store(legacy_summary).withColumn("source", F.lit("store"))
+        rows = legacy.unionByName(rows.select(*legacy.columns))
+    order = F.struct(F.col("_incoming"), F.col("source") != F.lit("store"))
     upsert_partitioned(
         spark,
         rows,
@@ -221,11 +231,17 @@ def replace_summary_rows(spark: SparkSession, rows: DataFrame, path: str) -> Non
         SUMMARY_TABLE_SCHEMA,
         "period_date",
         ["esiid"],
-        newest_per_key(summary.KEY, F.col("_incoming"), [f.name for f in SUMMARY_TABLE_SCHEMA.fields]),
+        newest_per_key(summary.KEY, order, [f.name for f in SUMMARY_TABLE_SCHEMA.fields]),
     )
 
 
-def import_summary_lines(spark: SparkSession, lines: DataFrame, path: str, quarantine_path: str) -> None:
+def import_summary_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    path: str,
+    quarantine_path: str,
+    legacy_summary: DataFrame | None = None,
+) -> None:
     """Bulk-import summary CSV lines: quarantine bad lines, skip headers, replace rows by key."""
     parsed = summary.parse_summary_lines(lines)
     bad = parsed.where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit("header")))
@@ -242,7 +258,7 @@ def import_summary_lines(spark: SparkSession, lines: DataFrame, path: str, quara
         newest_per_key(["line_id"], F.col("_incoming"), [f.name for f in SUMMARY_QUARANTINE_SCHEMA.fields]),
     )
     batch = summary.summary_batch(parsed).withColumn("source", F.lit("line"))
-    replace_summary_rows(spark, batch, path)
+    replace_summary_rows(spark, batch, path, legacy_summary)
 
 
 def merge_weather_into_table(spark: SparkSession, weather_days: DataFrame, path: str) -> None:
@@ -296,6 +312,7 @@ def lookback_into_table(
     anchor: str | dt.date,
     count: int = 60,
     increment: int = 1,
+    legacy_summary: DataFrame | None = None,
 ) -> None:
     """Run the look-back for all roster meters and replace the summary rows it produces.
 
@@ -306,7 +323,7 @@ def lookback_into_table(
         F.max_by(F.struct("date_key", "usage", "avg_temp", "account_id"), F.col("account_id")).alias("r")
     )
     batch = per_meter.select(*summary.KEY, "r.*").withColumn("source", F.lit("run"))
-    replace_summary_rows(spark, batch, path)
+    replace_summary_rows(spark, batch, path, legacy_summary)
 
 
 # -- weekday averages ------------------------------------------------------------
@@ -339,6 +356,7 @@ def run_usage_report(
     count: int = 60,
     increment: int = 1,
     summary_path: str | None = None,
+    legacy_summary: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the usage report, write the CSV export and optionally upsert the summary store.
 
@@ -352,7 +370,8 @@ def run_usage_report(
         per_meter = report.groupBy(*summary.KEY).agg(
             F.max_by(F.struct("date_key", "usage", "avg_temp", "account_id"), F.col("account_id")).alias("r")
         )
-        replace_summary_rows(spark, per_meter.select(*summary.KEY, "r.*").withColumn("source", F.lit("run")), summary_path)
+        rows = per_meter.select(*summary.KEY, "r.*").withColumn("source", F.lit("run"))
+        replace_summary_rows(spark, rows, summary_path, legacy_summary)
     return report
 
 

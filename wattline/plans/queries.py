@@ -450,8 +450,10 @@ def import_summary_lines(spark: SparkSession, root: str) -> DataFrame:
     """The summary store after a bulk import of summary CSV lines."""
     m = MeterInputs(spark, root)
     work = new_work_location(spark, "summary-import")
-    table = _summary_table(spark, m, work)
-    jobs.import_summary_lines(spark, m.tables.summary_lines, table, f"{work}/summary-quarantine")
+    table = f"{work}/summary"
+    jobs.import_summary_lines(
+        spark, m.tables.summary_lines, table, f"{work}/summary-quarantine", legacy_summary=m.tables.daily_summary
+    )
     return jobs.read_summary_table(spark, table)
 
 
@@ -479,8 +481,10 @@ def lookback_to_summary_store(
     """The summary store after upserting a look-back run for all roster meters."""
     m = MeterInputs(spark, root)
     work = new_work_location(spark, "lookback-store")
-    table = _summary_table(spark, m, work)
-    jobs.lookback_into_table(spark, m.readings, m.pairs, table, anchor, count, increment)
+    table = f"{work}/summary"
+    jobs.lookback_into_table(
+        spark, m.readings, m.pairs, table, anchor, count, increment, legacy_summary=m.tables.daily_summary
+    )
     return jobs.read_summary_table(spark, table)
 
 
@@ -499,9 +503,17 @@ def usage_report(
     """The usage report job: CSV export per meter and an upsert into the summary store."""
     m = MeterInputs(spark, root)
     work = new_work_location(spark, "usage-report")
-    table = _summary_table(spark, m, work)
     report_df = jobs.run_usage_report(
-        spark, m.readings, m.pairs, m.weather_days, anchor, f"{work}/export", count, increment, summary_path=table
+        spark,
+        m.readings,
+        m.pairs,
+        m.weather_days,
+        anchor,
+        f"{work}/export",
+        count,
+        increment,
+        summary_path=f"{work}/summary",
+        legacy_summary=m.tables.daily_summary,
     )
     return report_df.select(*REPORT_COLUMNS)
 
