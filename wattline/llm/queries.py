@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import toxicity
+from wattline.llm import ngram_join, toxicity
 from wattline.llm.sizing import id_fold
 
 
@@ -19,3 +19,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 3) == 1
     model = toxicity.fit_toxicity(docs.where(~held_out), _table(spark, folder, "labels"))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 75 percent or more."""
+    return ngram_join.link_similar(_table(spark, folder, "documents"))
