@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import ngram_join, toxicity
+from wattline.llm import decontamination, ngram_join, secret_scan, source_mixing, toxicity
 from wattline.llm.sizing import id_fold
 
 
@@ -24,3 +24,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 75 percent or more."""
     return ngram_join.link_similar(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of the item they hold."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, a digest of the pattern matches and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs))
+    counts = [secret_scan.count_kind(F.col("findings"), kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
+    fixed = F.filter("findings", lambda f: f["kind"] != "learned")
+    digest = F.sha2(secret_scan.span_text(fixed).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.span_text(F.col("findings")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading list of the corpus with its sources mixed to target weights."""
+    return source_mixing.mix_sources(_table(spark, folder, "documents"))
