@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, ngram_join, secret_scan, source_mixing, toxicity
+from wattline.llm import (
+    chunk_dedup,
+    decontamination,
+    language_id,
+    ngram_join,
+    quality_rules,
+    secret_scan,
+    source_mixing,
+    toxicity,
+)
 from wattline.llm.sizing import id_fold
 
 
@@ -44,3 +53,22 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The reading list of the corpus with its sources mixed to target weights."""
     return source_mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return chunk_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and quality verdict of every document."""
+    docs = _table(spark, folder, "documents")
+    return quality_rules.judge_quality(docs, quality_rules.fit_quality(docs, _table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of the documents, by id, is held out of the learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = id_fold(F.col("doc_id"), 5) == 0
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
