@@ -32,8 +32,8 @@ _SLICE = 1 << 18  # bytes at a time; keeps the network's states in the processor
 class LanguageModel:
     """Weights of both directions, forward first, and the languages by position.
 
-    ``inputs`` (2, 256, 3 * units) adds the bias; ``states`` (2, units, 3 * units) has the update, reset and new-state
-    parts side by side; ``outputs`` (2 * units + 1, languages) ends with its bias.
+    ``inputs`` (2, 3, 256, units) and ``states`` (2, 3, units, units) have parts for the update gate, the reset gate and
+    the new state; ``outputs`` (2 * units + 1, languages) ends with its bias.
     """
 
     inputs: np.ndarray
@@ -42,57 +42,63 @@ class LanguageModel:
     languages: list[str]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.multiply(x, 0.5, out=x)
-    np.tanh(x, out=x)
-    x += 1
-    x *= 0.5
+def _squash(x: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """x / (1 + |x|) in place: between -1 and 1 like tanh, but much cheaper."""
+    np.abs(x, out=spare)
+    spare += 1
+    x /= spare
     return x
 
 
 def _read(inputs: np.ndarray, states: np.ndarray, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
     """Hidden states (step, segment, unit) of one direction over codes (step, segment)."""
-    units = states.shape[0]
+    units = states.shape[-1]
     hidden = np.zeros((codes.shape[1], units), states.dtype)
     out = np.empty((*codes.shape, units), states.dtype)
-    for t, code in enumerate(codes):
-        given = inputs[code]
-        gates = _sigmoid(given[:, : 2 * units] + hidden @ states[:, : 2 * units])
-        update, reset = gates[:, :units], gates[:, units:]
-        inner = hidden @ states[:, 2 * units :]
-        new = np.tanh(given[:, 2 * units :] + reset * inner)
+    spare = np.empty_like(hidden)
+    for t, code in enumerate(codes.astype(np.intp)):
+        update, reset, inner = (hidden @ part for part in states)
+        for gate, table in ((update, inputs[0]), (reset, inputs[1])):
+            gate += np.take(table, code, 0, out=spare, mode="clip")
+            _squash(gate, spare)
+            gate *= 0.5
+            gate += 0.5
+        new = reset * inner
+        new += np.take(inputs[2], code, 0, out=spare, mode="clip")
+        _squash(new, spare)
         if trace is not None:
             trace.append((hidden, update, reset, inner, new))
-        hidden = new + update * (hidden - new)
-        out[t] = hidden
+        after = np.subtract(hidden, new, out=out[t])
+        after *= update
+        after += new
+        hidden = after
     return out
 
 
-def _unroll(trace: list, states: np.ndarray, codes: np.ndarray, back: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _unroll(trace: list, states: np.ndarray, codes: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of one direction's inputs and states; ``back`` is the loss's gradient by hidden state."""
-    units = states.shape[0]
-    for_inputs, for_states = np.zeros((size, 3 * units)), np.zeros_like(states)
+    for_inputs, for_states = np.zeros((3, 256, states.shape[-1])), np.zeros_like(states)
     later = np.zeros_like(back[0])
     for t in range(len(codes) - 1, -1, -1):
         hidden, update, reset, inner, new = trace[t]
         g = back[t] + later
-        g_new = g * (1 - update) * (1 - new**2)
-        g_update = g * (hidden - new) * update * (1 - update)
-        g_reset = g_new * inner * reset * (1 - reset)
-        gates = np.concatenate([g_update, g_reset], 1)
-        np.add.at(for_inputs, codes[t], np.concatenate([gates, g_new], 1))
-        for_states[:, : 2 * units] += hidden.T @ gates
-        for_states[:, 2 * units :] += hidden.T @ (g_new * reset)
-        later = g * update + gates @ states[:, : 2 * units].T + (g_new * reset) @ states[:, 2 * units :].T
+        g_new = g * (1 - update) * (1 - np.abs(new)) ** 2
+        g_update = g * (hidden - new) * 0.5 * (1 - np.abs(2 * update - 1)) ** 2
+        g_reset = g_new * inner * 0.5 * (1 - np.abs(2 * reset - 1)) ** 2
+        later = g * update
+        for k, (given, carried) in enumerate(((g_update, g_update), (g_reset, g_reset), (g_new, g_new * reset))):
+            np.add.at(for_inputs[k], codes[t], given)
+            for_states[k] += hidden.T @ carried
+            later += carried @ states[k].T
     return for_inputs, for_states
 
 
-def train(codes: np.ndarray, truth: np.ndarray, languages: list[str], steps: int = 500, seed: int = 0) -> LanguageModel:
+def train(codes: np.ndarray, truth: np.ndarray, languages: list[str], steps: int = 300, seed: int = 0) -> LanguageModel:
     """Fit the network to segments (segment, byte) with one language each, drawing languages equally often."""
     rng = np.random.default_rng(seed)
     weights = [
-        rng.normal(0, 0.3, (2, 256, 3 * UNITS)),
-        rng.normal(0, 0.3, (2, UNITS, 3 * UNITS)),
+        rng.normal(0, 0.3, (2, 3, 256, UNITS)),
+        rng.normal(0, 0.3, (2, 3, UNITS, UNITS)),
         rng.normal(0, 0.1, (2 * UNITS + 1, len(languages))),
     ]
     mean, power = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
@@ -108,8 +114,8 @@ def train(codes: np.ndarray, truth: np.ndarray, languages: list[str], steps: int
         error[:, np.arange(len(rows)), label] -= 1
         error /= batch.size
         back = error @ weights[2][:-1].T
-        first = _unroll(traces[0], weights[1][0], batch, back[:, :, :UNITS], 256)
-        second = _unroll(traces[1], weights[1][1], batch[::-1], back[::-1, :, UNITS:], 256)
+        first = _unroll(traces[0], weights[1][0], batch, back[:, :, :UNITS])
+        second = _unroll(traces[1], weights[1][1], batch[::-1], back[::-1, :, UNITS:])
         slopes = [np.stack([first[0], second[0]]), np.stack([first[1], second[1]]), np.tensordot(x, error, ((0, 1), (0, 1)))]
         pace = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
         for w, m, v, g in zip(weights, mean, power, slopes, strict=True):
@@ -138,11 +144,16 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def byte_probabilities(model: LanguageModel, codes: np.ndarray) -> np.ndarray:
-    """Probability of every language at every position: (byte, segment, language)."""
+    """Probability of every language at every position: (language, byte, segment)."""
     steps = np.ascontiguousarray(codes.T)
     ahead = _read(model.inputs[0], model.states[0], steps)
     behind = _read(model.inputs[1], model.states[1], steps[::-1])[::-1]
-    return _softmax(ahead @ model.outputs[:UNITS] + behind @ model.outputs[UNITS:-1] + model.outputs[-1])
+    odds = model.outputs[:UNITS].T @ ahead.reshape(-1, UNITS).T
+    odds += model.outputs[UNITS:-1].T @ behind.reshape(-1, UNITS).T
+    odds += model.outputs[-1][:, None]
+    np.exp(odds, out=odds)  # the states lie between -1 and 1, so this stays finite
+    odds /= odds.sum(0)
+    return odds.reshape(-1, *steps.shape)
 
 
 def document_probabilities(model: LanguageModel, column: pa.Array) -> np.ndarray:
@@ -153,8 +164,7 @@ def document_probabilities(model: LanguageModel, column: pa.Array) -> np.ndarray
         for at in range(0, len(codes), _SLICE // SEGMENT):  # a long text has many segments
             part = slice(at, at + _SLICE // SEGMENT)
             inside = np.arange(SEGMENT)[:, None] < size[part]
-            sums = np.einsum("tsl,ts->sl", byte_probabilities(model, codes[part]), inside.astype(np.float32))
-            np.add.at(out, low + doc[part], sums)
+            np.add.at(out, low + doc[part], (byte_probabilities(model, codes[part]) * inside).sum(1).T)
         out[low:high] /= np.maximum(np.diff(offsets), 1)[:, None]
     return out
 

@@ -10,10 +10,12 @@ from wattline.llm import (
     decontamination,
     language_id,
     ngram_join,
+    page_text,
     quality_rules,
     secret_scan,
     source_mixing,
     toxicity,
+    url_filters,
 )
 from wattline.llm.sizing import id_fold
 
@@ -72,3 +74,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 5) == 0
     model = language_id.fit_languages(docs.where(~held_out))
     return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+# (host, beginning of the path, verdict)
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page by ``URL_RULES`` and the decisions of its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(_table(spark, folder, "pages"), rules)
