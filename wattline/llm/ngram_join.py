@@ -140,7 +140,8 @@ def link_similar(docs: DataFrame, shard_shingles: int = SHARD_SHINGLES) -> DataF
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest id that a document reaches over links. Documents without words
-    (null texts too) have no shingles and stand alone. Ids must be unique and not null; other columns are ignored.
+    (null texts too) have no shingles and stand alone. Repeated rows stay
+    repeated; a null id is linked to nothing. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     signed = signatures(docs).checkpoint()
@@ -163,6 +164,7 @@ def link_similar(docs: DataFrame, shard_shingles: int = SHARD_SHINGLES) -> DataF
         cells.groupBy("family", F.least("shard", "other").alias("left"), F.greatest("shard", "other").alias("right"))
         .applyInPandas(_join_shards, "a long, b long")
         .where("a <> b")
+        .distinct()
         .checkpoint()
     )
     if sizes.where("shards > 1").limit(1).count():

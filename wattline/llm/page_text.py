@@ -146,12 +146,12 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[str], neighbour: list[str]) -> str:
     """The page's own lines, one per row of text.
 
-    If the neighbour shares more than half of the text outside marked regions, it is a copy and not a
-    template, and only marked regions go.
+    If the neighbour shares over 90 percent of the text outside marked regions, the page is a copy and the
+    shared lines are no template; only marked regions go then.
     """
     shared = common_lines(lines, neighbour)
     free = [i for i, line in enumerate(lines) if line[0] == OPEN]
-    if 2 * sum(len(lines[i]) for i in free if i in shared) > sum(len(lines[i]) for i in free):
+    if 10 * sum(len(lines[i]) for i in free if i in shared) > 9 * sum(len(lines[i]) for i in free):
         shared = set()
     return "\n".join(line[1:] for i, line in enumerate(lines) if line[0] == ARTICLE or (line[0] == OPEN and i not in shared))
 
@@ -180,14 +180,14 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html); the text is empty if there is none.
 
-    A null page is empty; pages with null or odd URLs are neighbours of each other. Page ids must be unique.
+    A null page is empty; pages with null or odd URLs are neighbours of each other, and so are rows with the same id.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    placed = number_rows(located, ["host", "path", "page_id"])
+    placed = number_rows(located.dropDuplicates(["page_id"]), ["host", "path", "page_id"]).withColumnRenamed("page_id", "id")
     home = F.floor((F.col("position") - 1) / block_pages)
     last = F.floor(F.col("position") / block_pages)  # differs from home for the last page of a block
     first = F.floor((F.col("position") - 2) / block_pages)
-    numbered = pages.select("page_id", "url", "html").join(broadcast_if_small(placed), "page_id").withColumn("home", home)
+    numbered = pages.select("page_id", "url", "html").join(broadcast_if_small(placed), F.col("page_id").eqNullSafe(F.col("id"))).drop("id").withColumn("home", home)
     kinds = {f.name: f.dataType.simpleString() for f in numbered.schema}
     schema = ", ".join(f"{'lines' if c == 'html' else c} {kinds[c]}" for c in numbered.columns)
     spread = numbered.mapInArrow(_parse, schema).withColumn("block", F.explode(F.array_distinct(F.array("home", last, first))))

@@ -69,8 +69,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     empty host and path and is allowed. ``rule`` is null where no rule fits the page's own address.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    decided = fitting_rules(located.select("host", "path").distinct(), rules).checkpoint()
-    groups = connected_components(alias_edges(pages))
+    edges = alias_edges(pages).checkpoint()
+    targets = edges.select("b").union(edges.select("a")).toDF("address")  # also addresses without a page here
+    host = F.substring_index("address", "/", 1)
+    aliases = targets.select(host.alias("host"), F.col("address").substr(F.length(host) + 1, F.length("address")).alias("path"))
+    decided = fitting_rules(located.select("host", "path").union(aliases).distinct(), rules).checkpoint()
+    groups = connected_components(edges)
     member = groups.union(groups.select("component", "component").distinct()).toDF("address", "component")
     ruled = decided.select(F.concat("host", "path").alias("address"), "verdict")
     shared = member.join(ruled, "address").groupBy("component").agg(F.min("verdict").alias("shared"))  # "allow" sorts first
