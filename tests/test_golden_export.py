@@ -46,7 +46,7 @@ def test_ingest_counts_and_export_bytes(spark, scratch):
             ],
         )
     )
-    jobs.run_usage_report(spark, stored, pairs, weather, "2012-03-01", f"{scratch}/export", count=3)
+    jobs.run_usage_report(spark, stored, pairs, weather, "2012-03-01", f"{scratch}/export", count=3, per_meter=True)
     files = glob.glob(f"{scratch}/export/account=111222333/meter=00000000000000001/*.csv")
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:

@@ -99,14 +99,27 @@ def test_sketches_within_their_bounds(spark, data_dir):
         assert counts[esiid] / total >= 0.009 and abs(share - counts[esiid] / total) <= 0.001
 
 
-def test_clusters_cover_full_days(spark, data_dir):
+def test_clusters_cover_every_day_with_energy(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     clusters = q.load_profile_clusters(spark, root, k=3)
-    full = q.meter_day_profile(spark, root).where("present >= 90")
-    assert clusters.count() == full.where(F.aggregate("profile", F.lit(0.0), lambda a, x: a + F.coalesce(x.cast("double"), F.lit(0.0))) > 0).count()
+    energy = F.aggregate("profile", F.lit(0.0), lambda a, x: a + F.coalesce(x.cast("double"), F.lit(0.0)))
+    days = q.meter_day_profile(spark, root).where(energy > 0)
+    assert clusters.count() == days.count()
+    assert clusters.where("partial").count() == days.where("present < 90").count() > 0
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
 
 
+def test_forecast_features_use_no_invented_values(spark):
+    first = dt.date(2024, 1, 1)
+    days = [("a", first + dt.timedelta(days=i), 10.0 + i, 96) for i in range(3)] + [("a", first + dt.timedelta(days=3), 1.0, 10)]
+    daily = spark.createDataFrame([*days, ("b", first, 5.0, 96)], "esiid string, usage_date date, usage double, intervals long")
+    weather = spark.createDataFrame([("a", first, 50.0), ("b", first, None)], "esiid string, period_date date, avg_temp double")
+    rows = {r.esiid: r for r in profiles.forecast_features(daily, weather).collect()}
+    # The last day of "a" is partial: the previous day and last week's weekday take the mean of 10, 11 and 12.
+    assert (rows["a"].usage_date, rows["a"].prev_day, rows["a"].same_day_last_week, rows["a"].temp) == (dt.date(2024, 1, 5), 11.0, 11.0, 50.0)
+    assert (rows["b"].prev_day, rows["b"].same_day_last_week, rows["b"].temp) == (5.0, 5.0, None)
+
+
 def test_forecast_beats_a_flat_guess_on_held_out_days(spark, data_dir):
     m = MeterInputs(spark, f"{data_dir}/sf0.1")
     cutoff = "2024-04-15"

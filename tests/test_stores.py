@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from rows import lines_df, summary_df
 from wattline.operators import intervals, readings, summary
 from wattline.plans import jobs
-from wattline.sources.stores import table_exists
+from wattline.sources.stores import current_partitions, read_or_empty, table_exists
 
 # Invented meter lines over two days; the second file corrects one interval.
 DAY1 = [
@@ -61,10 +60,10 @@ def test_only_touched_partitions_are_rewritten(spark, scratch):
     first, second = _batches(spark)
     table = f"{scratch}/t"
     jobs.ingest_lines(spark, first, table, f"{scratch}/q")
-    untouched = f"{table}/usage_date=2024-01-05"
-    before = sorted(os.listdir(untouched))
+    before = current_partitions(spark, table)
     jobs.ingest_lines(spark, lines_df(spark, [DAY2[1]], "c.csv", dt.datetime(2024, 1, 8), 500), table, f"{scratch}/q")
-    assert sorted(os.listdir(untouched)) == before
+    after = current_partitions(spark, table)
+    assert after["usage_date=2024-01-05"] == before["usage_date=2024-01-05"] and len(after) == 2
     assert jobs.read_readings_table(spark, table).count() == 4
 
 
@@ -72,7 +71,7 @@ def test_quarantine_holds_each_rejected_line_once(spark, scratch):
     first, _ = _batches(spark)
     for _ in range(2):
         jobs.ingest_lines(spark, first, f"{scratch}/t", f"{scratch}/q")
-    q = spark.read.parquet(f"{scratch}/q").collect()
+    q = read_or_empty(spark, f"{scratch}/q", jobs.QUARANTINE_SCHEMA).collect()
     assert [(r.line_id, r.reject_reason) for r in q] == [(4, "too_few_fields")]
 
 

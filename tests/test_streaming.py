@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from oracle import compare
 from rows import lines_df
-from wattline.operators import intervals, usage
+from wattline.operators import intervals, readings, usage
 from wattline.plans import jobs
 from wattline.sources.stores import read_or_empty
 from wattline.streaming import ingest as stream
+from wattline.streaming import queries as streams
 
 # Invented lines; the late file (weeks after the usage day) corrects an interval.
 EARLY = [
@@ -54,16 +57,40 @@ def test_stream_waves_equal_batch_load(spark, scratch):
     totals = read_or_empty(spark, paths["totals"], stream.DAILY_TOTALS_SCHEMA)
     assert _rows(totals) == _rows(usage.daily_usage(streamed))
 
-    quarantined = spark.read.parquet(paths["quarantine"]).select("line_id").collect()
+    quarantined = read_or_empty(spark, paths["quarantine"], jobs.QUARANTINE_SCHEMA).select("line_id").collect()
     assert [r.line_id for r in quarantined] == [3]
 
     arrivals = {r.received_date: r for r in read_or_empty(spark, paths["arrivals"], stream.ARRIVAL_COUNTS_SCHEMA).collect()}
     assert arrivals[dt.date(2024, 1, 6)].lines == 3 and arrivals[dt.date(2024, 1, 6)].rejected == 1
     assert arrivals[dt.date(2024, 2, 20)].other == 1
 
-    late_rows = read_or_empty(spark, paths["late"], stream.LATE_ARRIVALS_SCHEMA).collect()
+    late_rows = stream.read_late_arrivals(spark, paths["late"]).collect()
     assert sorted((r.esiid, r.late_lines, r.max_lag) for r in late_rows) == [
         ("70400000000000001", 1, 46),
         ("70400000000000002", 1, 45),
     ]
     assert intervals.REJECT_REASONS[0] == "too_few_fields"
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (streams.stream_ingest, readings.UPSERT_READINGS_SQL),
+        (streams.stream_daily_usage, usage.DAILY_USAGE_SQL),
+        (streams.stream_quarantine, intervals.QUARANTINE_LINES_SQL),
+        (streams.stream_arrival_counts, stream.ARRIVAL_COUNTS_SQL),
+        (streams.stream_late_arrivals, stream.LATE_ARRIVALS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_stream_reports_match_reference_sql(spark, data_dir, query, sql):
+    root = f"{data_dir}/sf0.001"
+    ok, message = compare(query(spark, root), root, sql)
+    assert ok, message
+
+
+def test_a_replayed_batch_leaves_late_counts_as_they_are(spark, scratch):
+    lines_df(spark, LATE, "b.csv", dt.datetime(2024, 2, 20, 1), 100).coalesce(1).write.parquet(f"{scratch}/in")
+    for run in ("first", "replay"):  # a new checkpoint makes the second run start again with the same batch number
+        stream.start_late_arrivals(stream.read_line_stream(spark, f"{scratch}/in"), f"{scratch}/late", f"{scratch}/{run}").awaitTermination()
+    assert sorted(r.late_lines for r in stream.read_late_arrivals(spark, f"{scratch}/late").collect()) == [1, 1]

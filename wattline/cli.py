@@ -17,6 +17,8 @@ import json
 
 from wattline.plans import jobs, queries
 from wattline.plans.inputs import MeterInputs
+from wattline.operators.roster import select_meters
+from wattline.operators.search import search_readings
 from wattline.session import build_session
 
 
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--increment", type=int, default=1)
     report.add_argument("--export", required=True)
     report.add_argument("--summary")
+    report.add_argument("--allowlist", help="name of a meter allowlist; default: the whole roster")
 
     backfill = sub.add_parser("backfill", help="usage reports for several anchors")
     backfill.add_argument("--tables", required=True)
@@ -53,6 +56,15 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("--count", type=int, default=30)
     backfill.add_argument("--export", required=True)
 
+    search = sub.add_parser("search", help="search a stored readings table")
+    search.add_argument("--readings", required=True)
+    search.add_argument("--meters", nargs="+")
+    for name in ("first-date", "last-date", "lowest-kwh", "highest-kwh"):
+        search.add_argument(f"--{name}")
+    for name in ("first-daypart", "last-daypart"):
+        search.add_argument(f"--{name}", type=int)
+    search.add_argument("--out", required=True)
+
     query = sub.add_parser("query", help="run one report over the tables and write its rows")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -61,6 +73,11 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = _session(args)
+    if args.command == "search":
+        names = ["meters", "first_date", "last_date", "first_daypart", "last_daypart", "lowest_kwh", "highest_kwh"]
+        found = search_readings(jobs.read_readings_table(spark, args.readings), **{n: getattr(args, n) for n in names})
+        found.write.mode("overwrite").parquet(args.out)
+        return
     m = MeterInputs(spark, args.tables)
 
     if args.command == "ingest":
@@ -70,8 +87,12 @@ def main(argv: list[str] | None = None) -> None:
         readings = jobs.read_readings_table(spark, args.readings) if args.readings else m.readings
         if args.summary:
             jobs.create_summary_table(spark, m.tables.daily_summary, args.summary)
-        jobs.run_usage_report(
-            spark, readings, m.pairs, m.weather_days, args.anchor, args.export, args.count, args.increment, args.summary
+        run, pairs = jobs.run_usage_report, m.pairs
+        if args.allowlist:
+            run, pairs = jobs.run_selected_report, select_meters(m.pairs, m.tables.meter_allowlist, args.allowlist)
+        run(
+            spark, readings, pairs, m.weather_days, args.anchor, args.export, args.count, args.increment,
+            summary_path=args.summary,
         )
     elif args.command == "backfill":
         anchors = [a.strip() for a in args.anchors.split(",") if a.strip()]

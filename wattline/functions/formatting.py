@@ -10,7 +10,6 @@ from wattline.functions.parsing import TEMP_SENTINEL
 # Text forms used by the legacy stores and the usage export.
 SOURCE_DATE_FORMAT = "M/d/yyyy"  # interval files and reading keys, no leading zeros
 WAREHOUSE_DATE_FORMAT = "yyyy/MM/dd"  # daily summary, weather and export, zero padded
-READING_KEY_FORMAT = "M/d/yyyy H:mm"  # range key of a stored reading
 WEEKDAY_FORMAT = "EEEE"  # full English weekday name
 
 # Header and separator of the usage export file.
@@ -29,8 +28,12 @@ def warehouse_date(d: Column) -> Column:
 
 
 def reading_key(start_ts: Column) -> Column:
-    """Legacy range key of a reading: date text, a space, start time ``H:mm``."""
-    return F.date_format(start_ts, READING_KEY_FORMAT)
+    """Legacy range key of a reading: date text, a space, start time ``H:mm``.
+
+    Built from the wall-clock parts, so the session's time zone cannot shift it.
+    """
+    date = F.concat_ws("/", F.month(start_ts), F.day(start_ts), F.year(start_ts))
+    return F.concat(date, F.lit(" "), F.hour(start_ts), F.lit(":"), F.lpad(F.minute(start_ts).cast("string"), 2, "0"))
 
 
 def weekday_name(d: Column) -> Column:

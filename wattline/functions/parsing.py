@@ -21,7 +21,7 @@ DATE_MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_YMD_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 TIME_HM_PATTERN = r"^[0-9]{1,2}:[0-9]{2}\z"
 KWH_PATTERN = r"^-?[0-9]+(\.[0-9]{0,6})?\z"
-INTEGER_PATTERN = r"^-?[0-9]{1,18}\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 KWH_TYPE = "decimal(18,6)"

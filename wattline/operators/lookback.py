@@ -170,7 +170,8 @@ GROUP BY s.esiid, s.account_id""",
 
 USAGE_REPORT_SQL = _over_inputs(
     """SELECT s.esiid, s.account_id, s.date_key, s.period_date,
-       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage, w.avg_temp
+       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage,
+       CAST(coalesce(w.avg_temp, -999) AS DECIMAL(5,1)) AS avg_temp
 FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date
 LEFT JOIN weather_days w ON w.esiid = s.esiid AND w.period_date = s.period_date"""
 )

@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.formatting import weekday_name
@@ -26,41 +26,61 @@ from wattline.session import checkpoint_dir
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def normalised_profiles(profiles: DataFrame, min_present: int = 90) -> DataFrame:
-    """Meter-days with at least ``min_present`` slots, each slot as its share of the day's energy."""
+FULL_DAY_SLOTS = 90
+
+
+def normalised_profiles(profiles: DataFrame) -> DataFrame:
+    """Meter-days with energy, each slot as its share of the day's energy; missing slots stay NULL."""
     total = F.aggregate("profile", F.lit(0.0), lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)))
-    days = profiles.where(F.col("present") >= min_present).select("esiid", "usage_date", "profile", total.alias("total"))
-    shape = F.transform("profile", lambda x: F.coalesce(x.cast("double"), F.lit(0.0)) / F.col("total"))
-    return days.where(F.col("total") > 0).select("esiid", "usage_date", "total", shape.alias("shape"))
+    days = profiles.select("esiid", "usage_date", "present", "profile", total.alias("total")).where("total > 0")
+    shape = F.transform("profile", lambda x: x.cast("double") / F.col("total"))
+    return days.select("esiid", "usage_date", "total", (F.col("present") < FULL_DAY_SLOTS).alias("partial"), shape.alias("shape"))
 
 
 def load_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
-    """Assign each full meter-day to one of ``k`` typical daily load shapes.
+    """Assign each meter-day with energy to one of ``k`` typical daily load shapes.
 
-    Returns ``esiid, usage_date, cluster, distance, peak_slot`` where
-    ``distance`` is the Euclidean distance to the cluster centre and
-    ``peak_slot`` the centre's highest quarter-hour.
+    The shapes are learned from full days (all days if none is full). Every day is then compared
+    with each centre over the slots it has. Returns ``esiid, usage_date, cluster, distance,
+    peak_slot, partial``: ``distance`` is the Euclidean distance to the centre, ``peak_slot`` the centre's
+    highest quarter-hour, and ``partial`` marks days with fewer than ``FULL_DAY_SLOTS`` slots.
     """
     checkpoint_dir(profiles.sparkSession)
     # k-means passes over its input once per iteration; the checkpoint keeps
     # those passes from re-running the readings merge and cuts the lineage.
-    shapes = normalised_profiles(profiles).withColumn("features", array_to_vector("shape")).checkpoint(eager=True)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(shapes)
-    centres = model.clusterCenters()
-    spark = profiles.sparkSession
-    centre_rows = spark.createDataFrame(
-        [(i, [float(v) for v in c], int(max(range(len(c)), key=lambda j: c[j]))) for i, c in enumerate(centres)],
-        "cluster INT, centre ARRAY<DOUBLE>, peak_slot INT",
+    shapes = normalised_profiles(profiles).checkpoint(eager=True)
+    full = shapes.where("not partial")
+    known = shapes if full.isEmpty() else full
+    filled = known.select(array_to_vector(F.transform("shape", lambda x: F.coalesce(x, F.lit(0.0)))).alias("features"))
+    centres = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(filled).clusterCenters()
+
+    def distance(centre: list[float]) -> Column:
+        """Over the slots that the day has, where the centre's values are scaled to a sum of one too."""
+        values = F.array(*[F.lit(float(v)) for v in centre])
+        pairs = F.filter(F.arrays_zip(F.col("shape").alias("x"), values.alias("c")), lambda p: p["x"].isNotNull())
+        weight = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["c"])
+        scale = F.when(weight > 0, 1 / weight).otherwise(0.0)
+        return F.sqrt(F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + (p["x"] - p["c"] * scale) ** 2))
+
+    nearest = F.array_min(
+        F.array(
+            *[
+                F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster"), F.lit(int(c.argmax())).alias("peak_slot"))
+                for i, c in enumerate(centres)
+            ]
+        )
     )
-    assigned = model.transform(shapes).select("esiid", "usage_date", "shape", F.col("cluster").cast("int"))
-    distance = F.sqrt(
-        F.aggregate(F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-    )
-    return assigned.join(F.broadcast(centre_rows), "cluster").select(
-        "esiid", "usage_date", "cluster", distance.alias("distance"), "peak_slot"
+    return shapes.withColumn("best", nearest).select(
+        "esiid", "usage_date", "best.cluster", "best.distance", "best.peak_slot", "partial"
     )
 
 
+def complete_days(daily: DataFrame) -> DataFrame:
+    """Days with at least nine tenths of the meter's usual number of intervals."""
+    usual = F.percentile_approx("intervals", 0.5).over(Window.partitionBy("esiid"))
+    return daily.withColumn("_usual", usual).where(F.col("intervals") >= 0.9 * F.col("_usual")).drop("_usual")
+
+
 def _daily_features(daily: DataFrame, weather_days: DataFrame) -> DataFrame:
     d = daily.select("esiid", "usage_date", F.col("usage").cast("double").alias("usage"))
     w = Window.partitionBy("esiid").orderBy(F.unix_date("usage_date"))
@@ -78,43 +98,67 @@ def _daily_features(daily: DataFrame, weather_days: DataFrame) -> DataFrame:
 FORECAST_FEATURES = ["mean_7d", "prev_day", "same_day_last_week", "temp"] + [f"is_{n[:3].lower()}" for n in WEEKDAYS[:-1]]
 
 
-def fit_usage_model(daily: DataFrame, weather_days: DataFrame, before: str | None = None):
+def fit_usage_model(daily: DataFrame, weather_days: DataFrame, before: str | None = None, features: list[str] | None = None):
     """Fit the next-day model on days with all features (optionally only days before ``before``)."""
-    feats = _daily_features(daily, weather_days).dropna(subset=FORECAST_FEATURES)
+    features = features or FORECAST_FEATURES
+    feats = _daily_features(daily, weather_days).dropna(subset=features)
     if before is not None:
         feats = feats.where(F.col("usage_date") < F.lit(before).cast("date"))
-    assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(feats)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(feats)
     return LinearRegression(featuresCol="features", labelCol="usage", regParam=0.01, elasticNetParam=0.0).fit(assembled)
 
 
+def forecast_features(daily: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """Features of the day after each meter's last day with readings, from its complete days.
+
+    A missing previous day or weekday takes the seven-day mean, a missing seven-day mean the
+    meter's mean over all its days. The temperature is the day's own or the last known one before it; a
+    meter without any keeps NULL.
+    """
+    target = daily.groupBy("esiid").agg(F.date_add(F.max("usage_date"), 1).alias("usage_date"))
+    history = complete_days(daily).select("esiid", "usage_date", "usage")
+    blank = target.select("esiid", "usage_date", F.lit(None).cast(daily.schema["usage"].dataType).alias("usage"))
+    feats = _daily_features(history.unionByName(blank), weather_days).join(target, ["esiid", "usage_date"], "left_semi")
+    means = history.groupBy("esiid").agg(F.avg(F.col("usage").cast("double")).alias("_mean"))
+    last_temp = (
+        weather_days.where(F.col("avg_temp").isNotNull())
+        .join(target.withColumnRenamed("usage_date", "_target"), "esiid")
+        .where(F.col("period_date") < F.col("_target"))
+        .groupBy("esiid")
+        .agg(F.max_by(F.col("avg_temp").cast("double"), "period_date").alias("_last_temp"))
+    )
+    return (
+        feats.join(means, "esiid")
+        .join(last_temp, "esiid", "left")
+        .withColumn("mean_7d", F.coalesce("mean_7d", "_mean"))
+        .withColumn("prev_day", F.coalesce("prev_day", "mean_7d"))
+        .withColumn("same_day_last_week", F.coalesce("same_day_last_week", "mean_7d"))
+        .withColumn("temp", F.coalesce("temp", "_last_temp"))
+        .drop("_mean", "_last_temp")
+    )
+
+
 def usage_forecast(daily: DataFrame, pairs: DataFrame, weather_days: DataFrame) -> DataFrame:
     """Forecast each roster meter's energy for the day after its last day with readings.
 
     Features are the mean of the previous seven calendar days, the previous
-    day, the same weekday a week earlier, the day's temperature (the last
-    known one when the day has none) and the weekday.
+    day, the same weekday a week earlier, the day's temperature and the weekday
+    (``forecast_features``). Meters without any known temperature are forecast by a
+    second model that was fitted without it.
     """
     checkpoint_dir(daily.sparkSession)
     daily = daily.checkpoint(eager=True)
-    model = fit_usage_model(daily, weather_days)
     on_roster = daily.join(pairs.select("esiid").distinct(), "esiid", "left_semi")
-    last = on_roster.groupBy("esiid").agg(F.max("usage_date").alias("last_date"))
-    target = last.select("esiid", F.date_add("last_date", 1).alias("usage_date"))
-    history = on_roster.select("esiid", "usage_date", "usage").unionByName(
-        target.select("esiid", "usage_date", F.lit(None).cast(daily.schema["usage"].dataType).alias("usage"))
-    )
-    feats = _daily_features(history, weather_days).join(target, ["esiid", "usage_date"], "left_semi")
-    last_temp = weather_days.where(F.col("avg_temp").isNotNull()).join(
-        target.select("esiid", F.col("usage_date").alias("_target")), "esiid"
-    ).where(F.col("period_date") < F.col("_target")).groupBy("esiid").agg(
-        F.max_by(F.col("avg_temp").cast("double"), "period_date").alias("_last_temp")
-    )
-    feats = feats.join(last_temp, "esiid", "left").withColumn("temp", F.coalesce("temp", "_last_temp"))
-    filled = feats.fillna(0.0, subset=[c for c in FORECAST_FEATURES if c != "temp"]).fillna(
-        {"temp": 65.0}
-    )
-    assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(filled)
-    pred = model.transform(assembled)
+    feats = forecast_features(on_roster, weather_days).checkpoint(eager=True)
+
+    def predict(rows: DataFrame, features: list[str]) -> DataFrame:
+        model = fit_usage_model(complete_days(daily), weather_days, features=features)
+        return model.transform(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
+
+    pred = predict(feats.where("temp is not null"), FORECAST_FEATURES)
+    unknown = feats.where("temp is null")
+    if not unknown.isEmpty():
+        pred = pred.unionByName(predict(unknown, [f for f in FORECAST_FEATURES if f != "temp"]))
     return pred.join(pairs.select("esiid", "account_id"), "esiid").select(
         "esiid",
         "account_id",

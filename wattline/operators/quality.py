@@ -70,6 +70,9 @@ def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_
             F.max_by("_last_of_day", "start_ts").alias("at_day_end"),
         )
     )
+    # A fragment inside a day is a whole run; only those at a day's edge can continue. So a
+    # meter's window holds a few rows per day, however many values its readings have.
+    fragments = fragments.where(F.col("at_day_start") | F.col("at_day_end") | (F.col("n") >= min_intervals))
     by_meter = Window.partitionBy("esiid").orderBy("frag_start")
     joins_prev = (
         F.lag("at_day_end").over(by_meter)

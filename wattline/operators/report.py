@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.formatting import csv_line, format_3dp, temp_text, warehouse_date
+from wattline.functions.formatting import csv_line, format_3dp, temp_or_sentinel, temp_text, warehouse_date
 from wattline.functions.parsing import TEMP_TYPE
 from wattline.operators.lookback import lookback_bounds, lookback_summary
 from wattline.operators.ordering import number_rows
@@ -23,7 +23,7 @@ def usage_report(
     count: int = 60,
     increment: int = 1,
 ) -> DataFrame:
-    """Per roster pair and step: rounded daily usage and the day's temperature (NULL if unknown).
+    """Per roster pair and step: rounded daily usage and the day's temperature (-999 if unknown).
 
     ``weather_days`` is one row per meter-day (``read_weather``). It is
     filtered to the window before the join, so weather outside the window or
@@ -34,7 +34,8 @@ def usage_report(
     temps = weather_days.where(F.col("period_date").between(F.lit(first), F.lit(last))).select(
         "esiid", "period_date", F.col("avg_temp").cast(TEMP_TYPE).alias("avg_temp")
     )
-    return summary.join(temps, ["esiid", "period_date"], "left").select(*REPORT_COLUMNS)
+    joined = summary.join(temps, ["esiid", "period_date"], "left")
+    return joined.withColumn("avg_temp", temp_or_sentinel(F.col("avg_temp"))).select(*REPORT_COLUMNS)
 
 
 def usage_report_for_anchors(
@@ -89,7 +90,7 @@ def usage_report_for_anchors(
         F.col("date_key").cast("int").alias("date_key"),
         "period_date",
         usage.alias("usage"),
-        "avg_temp",
+        temp_or_sentinel(F.col("avg_temp")).alias("avg_temp"),
     )
 
 
@@ -212,7 +213,7 @@ multi AS (
          CAST(a.anchor_date - CAST(k AS INTEGER) AS DATE) AS period_date
   FROM pairs p, anchors a, range(1, 31) t(k))
 SELECT m.anchor_date, m.esiid, m.account_id, m.date_key, m.period_date,
-       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage, w.avg_temp
+       CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS usage, CAST(coalesce(w.avg_temp, -999) AS DECIMAL(5,1)) AS avg_temp
 FROM multi m LEFT JOIN daily d ON d.esiid = m.esiid AND d.usage_date = m.period_date
 LEFT JOIN weather_days w ON w.esiid = m.esiid AND w.period_date = m.period_date"""
     )

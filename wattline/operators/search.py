@@ -22,6 +22,30 @@ def _day(date: str):
     return F.lit(date).cast("date")
 
 
+def search_readings(
+    readings: DataFrame,
+    meters: list[str] | None = None,
+    first_date: str | None = None,
+    last_date: str | None = None,
+    first_daypart: int | None = None,
+    last_daypart: int | None = None,
+    lowest_kwh: str | None = None,
+    highest_kwh: str | None = None,
+) -> DataFrame:
+    """Readings that meet every given condition; ranges are inclusive and an absent one restricts nothing."""
+    rows = readings if meters is None else readings.where(F.col("esiid").isin(meters))
+    for column, low, high, kind in (
+        ("usage_date", first_date, last_date, "date"),
+        ("daypart", first_daypart, last_daypart, "int"),
+        ("usage_kwh", lowest_kwh, highest_kwh, KWH_TYPE),
+    ):
+        if low is not None:
+            rows = rows.where(F.col(column) >= F.lit(str(low)).cast(kind))
+        if high is not None:
+            rows = rows.where(F.col(column) <= F.lit(str(high)).cast(kind))
+    return rows.select("esiid", "start_ts", "usage_date", "daypart", "end_time", "usage_kwh", "flag", "read_flag")
+
+
 def search_meter_day(readings: DataFrame, esiid: str, date: str) -> DataFrame:
     """One meter's readings on one day, whatever the read flag."""
     return readings.where((F.col("esiid") == F.lit(esiid)) & (F.col("usage_date") == _day(date))).select(

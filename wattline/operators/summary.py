@@ -110,22 +110,6 @@ def summary_batch(parsed: DataFrame) -> DataFrame:
     return accepted.groupBy(*KEY).agg(winner.alias("w")).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in value_cols])
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, new_source: str = "line") -> DataFrame:
-    """Whole-row replacement by key: batch rows win, other stored rows stay.
-
-    Adds ``source``: ``new_source`` for batch rows and ``store`` for kept rows.
-    """
-    kept = stored.select(*SUMMARY_COLUMNS).join(batch.select(*KEY), KEY, "left_anti")
-    return kept.withColumn("source", F.lit("store")).unionByName(
-        batch.select(*SUMMARY_COLUMNS).withColumn("source", F.lit(new_source))
-    )
-
-
-def upsert_daily_summary(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The store after replacing whole rows with a batch (idempotent)."""
-    return replace_rows(stored, batch).select(*SUMMARY_COLUMNS)
-
-
 def summary_range(summary: DataFrame, esiid: str, first: str, last: str) -> DataFrame:
     """One meter's summary rows between two dates, inclusive, in either order."""
     lo, hi = sorted([first, last])
@@ -201,14 +185,14 @@ SUMMARY_STORE_CTE = r"""summary_store AS (
     SELECT trim(esiid, ' ' || chr(9)) AS esiid,
            CASE WHEN regexp_full_match(trim(period_date, ' ' || chr(9)), '[0-9]{4}/[0-9]{2}/[0-9]{2}')
                 THEN CAST(try_strptime(trim(period_date, ' ' || chr(9)), '%Y/%m/%d') AS DATE) END AS period_date,
-           CASE WHEN regexp_full_match(trim(date_key, ' ' || chr(9)), '-?[0-9]{1,18}')
+           CASE WHEN regexp_full_match(trim(date_key, ' ' || chr(9)), '-?[0-9]+')
                 THEN TRY_CAST(trim(date_key, ' ' || chr(9)) AS INTEGER) END AS date_key,
            CASE WHEN regexp_full_match(trim(usage, ' ' || chr(9)), '-?[0-9]+(\.[0-9]+)?')
                 THEN TRY_CAST(trim(usage, ' ' || chr(9)) AS DECIMAL(18,3)) END AS usage,
            CASE WHEN regexp_full_match(trim(avg_temp, ' ' || chr(9)), '-?[0-9]+(\.[0-9]+)?')
                  AND TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) <> -999
                 THEN TRY_CAST(trim(avg_temp, ' ' || chr(9)) AS DECIMAL(5,1)) END AS avg_temp,
-           CASE WHEN regexp_full_match(trim(account_id, ' ' || chr(9)), '-?[0-9]{1,18}')
+           CASE WHEN regexp_full_match(trim(account_id, ' ' || chr(9)), '-?[0-9]+')
                 THEN TRY_CAST(trim(account_id, ' ' || chr(9)) AS BIGINT) END AS account_id
     FROM daily_summary)
   WHERE period_date IS NOT NULL)"""
@@ -226,10 +210,10 @@ PARSED_SUMMARY_LINES_CTE = r"""parsed_summary AS (
     FROM (
       SELECT *,
              CASE WHEN regexp_full_match(f2, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(f2, '%Y/%m/%d') AS DATE) END AS d,
-             CASE WHEN regexp_full_match(f3, '-?[0-9]{1,18}') THEN TRY_CAST(f3 AS INTEGER) END AS k,
+             CASE WHEN regexp_full_match(f3, '-?[0-9]+') THEN TRY_CAST(f3 AS INTEGER) END AS k,
              CASE WHEN regexp_full_match(f4, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f4 AS DECIMAL(18,3)) END AS u,
              CASE WHEN regexp_full_match(f5, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f5 AS DECIMAL(5,1)) END AS t,
-             CASE WHEN regexp_full_match(f6, '-?[0-9]{1,18}') THEN TRY_CAST(f6 AS BIGINT) END AS a
+             CASE WHEN regexp_full_match(f6, '-?[0-9]+') THEN TRY_CAST(f6 AS BIGINT) END AS a
       FROM (SELECT line_id, file_name, line_no, len(p) AS n,
                    trim(p[1], ' ' || chr(9)) AS f1, trim(p[2], ' ' || chr(9)) AS f2, trim(p[3], ' ' || chr(9)) AS f3,
                    trim(p[4], ' ' || chr(9)) AS f4, trim(p[5], ' ' || chr(9)) AS f5, trim(p[6], ' ' || chr(9)) AS f6

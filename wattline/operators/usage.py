@@ -44,6 +44,27 @@ def monthly_usage(readings: DataFrame) -> DataFrame:
     )
 
 
+def consumption_bands(
+    readings: DataFrame, on_peak: tuple[int, int] = (60, 83), shoulder: tuple[tuple[int, int], ...] = ((24, 59), (84, 87))
+) -> DataFrame:
+    """Energy per meter and month by time of use; dayparts in neither band are off-peak.
+
+    By default on-peak is 15:00 to 21:00 and off-peak 22:00 to 6:00, every day of the week.
+    """
+    part = F.col("daypart")
+    peak = part.between(*on_peak)
+    middle = F.lit(False)
+    for first, last in shoulder:
+        middle = middle | part.between(first, last)
+
+    def energy(band: Column, name: str) -> Column:
+        return F.sum(F.when(band, kwh_or_zero()).otherwise(F.lit(0))).cast(SUM_TYPE).alias(name)
+
+    return readings.groupBy("esiid", F.trunc("usage_date", "month").alias("month_start")).agg(
+        energy(peak, "on_peak_kwh"), energy(~peak & middle, "shoulder_kwh"), energy(~peak & ~middle, "off_peak_kwh")
+    )
+
+
 def hourly_usage(readings: DataFrame) -> DataFrame:
     """Energy per meter, day and clock hour (daypart div 4)."""
     return readings.groupBy("esiid", "usage_date", (F.col("daypart") / 4).cast("int").alias("hour")).agg(

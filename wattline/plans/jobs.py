@@ -2,22 +2,21 @@
 
 Each job takes its inputs as DataFrames or paths plus the output locations,
 does its work as Spark plans, writes through the keyed Parquet store, and
-returns a small result (counts) or nothing. Jobs are safe to rerun: every
-write is a keyed upsert or a partition overwrite, so repeating a job, or
-resuming after a failure, converges to the same tables.
+returns a small result (counts) or nothing. Jobs are safe to stop and rerun: every
+table write publishes a whole new version at once or changes nothing, so repeating
+a job, or resuming after a stop at any point, converges to the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from wattline.schemas import schema
 
-from wattline.functions.parsing import TEMP_TYPE
+from wattline.functions.parsing import TEMP_SENTINEL, TEMP_TYPE
 from wattline.operators import intervals, readings, summary
 from wattline.operators.intervals import flag_count_columns
 from wattline.operators.lookback import lookback_summary
@@ -25,7 +24,7 @@ from wattline.operators.report import export_fields, usage_report, usage_report_
 from wattline.session import checkpoint_dir
 from wattline.sources.export import write_usage_csv
 from wattline.sources.landed import read_landed_files
-from wattline.sources.stores import newest_per_key, read_or_empty, table_exists, upsert_partitioned
+from wattline.sources.stores import newest_per_key, read_log, read_or_empty, table_exists, upsert_partitioned
 
 READINGS_TABLE_SCHEMA = schema(
     "esiid STRING, start_ts TIMESTAMP_NTZ, usage_date DATE, daypart INT, end_time STRING, "
@@ -111,12 +110,28 @@ def ingest_lines(
 
     Per ``(esiid, start_ts)`` the latest accepted line wins (by ``received_at``,
     then file name, then line number) and replaces any stored row; stored rows
-    of other keys are kept. Counts are gathered with ``observe`` on the same
-    pass that writes the readings (``report=False`` skips them). When the
+    of other keys are kept. ``report=False`` skips the counts. When the
     table does not exist yet and ``legacy_store`` is given, the legacy rows are
     merged in the same write, so the first load creates the table in one pass.
     """
-    parsed = intervals.parse_lines(lines)
+    return ingest_parsed(spark, parse_once(lines), table_path, quarantine_path, report, legacy_store)
+
+
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parsed lines, stored in the checkpoint folder so that every later step reads the one result."""
+    checkpoint_dir(lines.sparkSession)
+    return intervals.parse_lines(lines).checkpoint()
+
+
+def ingest_parsed(
+    spark: SparkSession,
+    parsed: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    report: bool = True,
+    legacy_store: DataFrame | None = None,
+) -> LoadReport | None:
+    """``ingest_lines`` for lines that are parsed already."""
     write_quarantine(spark, parsed, quarantine_path)
     seed = None
     if legacy_store is not None and not table_exists(spark, table_path):
@@ -125,31 +140,24 @@ def ingest_lines(
     def with_seed(rows: DataFrame) -> DataFrame:
         return rows if seed is None else seed.select(*readings.TABLE_COLUMNS).unionByName(rows)
 
-    if not report:
-        upsert_partitioned(
-            spark, with_seed(readings.line_table_rows(parsed)), table_path, READINGS_TABLE_SCHEMA, "usage_date",
-            ["esiid", "start_ts"], _latest_reading,
-        )
-        return None
-    obs = Observation(f"interval_load_{uuid.uuid4().hex}")
-    observed = parsed.observe(
-        obs,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-        *flag_count_columns(),
-    )
     upsert_partitioned(
         spark,
-        with_seed(readings.line_table_rows(observed)),
+        with_seed(readings.line_table_rows(parsed)),
         table_path,
         READINGS_TABLE_SCHEMA,
         "usage_date",
         ["esiid", "start_ts"],
         _latest_reading,
     )
-    m = obs.get
-    return LoadReport(**{k: int(m.get(k) or 0) for k in LoadReport.__dataclass_fields__})
+    if not report:
+        return None
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        *flag_count_columns(),
+    ).first()
+    return LoadReport(**counts.asDict())
 
 
 def ingest_files(spark: SparkSession, paths: list[str] | str, table_path: str, quarantine_path: str) -> LoadReport:
@@ -181,7 +189,7 @@ def ingest_new_files(
     arrival positions) or a complete one. ``max_files`` bounds one run to the
     earliest pending files by arrival time, then file name.
     """
-    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    ledger = read_log(spark, ledger_path, LEDGER_SCHEMA)
     pending = pending_files(lines, ledger)
     if max_files is not None:
         pending = pending.orderBy("first_received", "file_name").limit(max_files)
@@ -246,7 +254,7 @@ def import_summary_lines(
     parsed = summary.parse_summary_lines(lines)
     bad = parsed.where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit("header")))
     quarantined = bad.join(lines.select("line_id", "line"), "line_id").select(
-        "line_id", "file_name", "line_no", "line", "reject_reason", F.col("file_name").alias("file_group")
+        "line_id", "file_name", "line_no", "line", "reject_reason", F.pmod(F.xxhash64("file_name"), F.lit(16)).cast("string").alias("file_group")
     )
     upsert_partitioned(
         spark,
@@ -357,17 +365,22 @@ def run_usage_report(
     increment: int = 1,
     summary_path: str | None = None,
     legacy_summary: DataFrame | None = None,
+    **export_options,
 ) -> DataFrame:
     """Compute the usage report, write the CSV export and optionally upsert the summary store.
 
+    ``export_options`` go to ``write_usage_csv``: files per meter, header names, date pattern.
+    The store keeps an unknown temperature as NULL.
+
     The report is checkpointed once so the export and the store upsert do
     not recompute it; the returned DataFrame reads the checkpoint.
     """
     checkpoint_dir(spark)
     report = usage_report(readings_df, pairs, weather_days, anchor, count, increment).checkpoint(eager=True)
-    write_usage_csv(export_fields(report), export_path)
+    write_usage_csv(export_fields(report), export_path, **{"per_meter": False} | export_options)
     if summary_path is not None:
-        per_meter = report.groupBy(*summary.KEY).agg(
+        known = report.withColumn("avg_temp", F.nullif("avg_temp", F.lit(TEMP_SENTINEL).cast(TEMP_TYPE)))
+        per_meter = known.groupBy(*summary.KEY).agg(
             F.max_by(F.struct("date_key", "usage", "avg_temp", "account_id"), F.col("account_id")).alias("r")
         )
         rows = per_meter.select(*summary.KEY, "r.*").withColumn("source", F.lit("run"))
@@ -375,6 +388,19 @@ def run_usage_report(
     return report
 
 
+def run_selected_report(
+    spark: SparkSession, readings_df: DataFrame, selected: DataFrame, weather_days: DataFrame, anchor: str | dt.date,
+    export_path: str, count: int = 60, increment: int = 1, **options,
+) -> DataFrame:
+    """``run_usage_report`` for selected roster pairs; fails if a pair is not reported in full."""
+    selected = selected.checkpoint(eager=True)
+    rows = run_usage_report(spark, readings_df, selected, weather_days, anchor, export_path, count, increment, **options)
+    expected, found = selected.count() * count, rows.count()
+    if found != expected:
+        raise ValueError(f"the report has {found} rows where the selected meters need {expected}")
+    return rows
+
+
 def run_usage_report_backfill(
     spark: SparkSession,
     readings_df: DataFrame,
@@ -384,6 +410,7 @@ def run_usage_report_backfill(
     export_path: str,
     count: int = 30,
     increment: int = 1,
+    **export_options,
 ) -> DataFrame:
     """Reports for many anchors in one run; one export folder per anchor date.
 
@@ -392,5 +419,5 @@ def run_usage_report_backfill(
     checkpoint_dir(spark)
     report = usage_report_for_anchors(readings_df, pairs, weather_days, anchors, count, increment).checkpoint(eager=True)
     anchored = report.withColumn("anchor", F.date_format("anchor_date", "yyyy-MM-dd"))
-    write_usage_csv(export_fields(anchored, extra=["anchor"]), export_path, group_cols=["anchor"])
+    write_usage_csv(export_fields(anchored, extra=["anchor"]), export_path, ["anchor"], **{"per_meter": False} | export_options)
     return report

@@ -47,7 +47,10 @@ def parse_interval_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
-    return intervals.quarantine_lines(MeterInputs(spark, root).parsed_lines)
+    """Rejected lines, written to their own table and read back."""
+    table = f"{new_work_location(spark, 'quarantine')}/quarantine"
+    jobs.write_quarantine(spark, jobs.parse_once(MeterInputs(spark, root).tables.interval_lines), table)
+    return read_or_empty(spark, table, jobs.QUARANTINE_SCHEMA).drop("received_date")
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -85,10 +88,6 @@ def respelled_store_keys(spark: SparkSession, root: str) -> DataFrame:
     return readings.respelled_store_keys(MeterInputs(spark, root).tables.meter_readings)
 
 
-def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
-    return MeterInputs(spark, root).readings
-
-
 def legacy_reading_keys(spark: SparkSession, root: str) -> DataFrame:
     return search.legacy_reading_keys(MeterInputs(spark, root).readings)
 
@@ -242,7 +241,7 @@ def usage_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_change_points(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.usage_change_points(MeterInputs(spark, root).daily)
+    return profiles.usage_change_points(profiles.complete_days(MeterInputs(spark, root).daily))
 
 
 def approx_distinct_meters_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -545,3 +544,34 @@ def usage_report_backfill(
     return jobs.run_usage_report_backfill(
         spark, m.readings, m.pairs, m.weather_days, anchors or MONTH_STARTS_2024, f"{work}/export", count, increment
     )
+
+
+def allowlist_usage_report(
+    spark: SparkSession, root: str, list_name: str = "pilot_north", anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
+) -> DataFrame:
+    """The usage report job for the meters of one allowlist."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "allowlist-report")
+    selected = roster.select_meters(m.pairs, m.tables.meter_allowlist, list_name)
+    rows = jobs.run_selected_report(
+        spark, m.readings, selected, m.weather_days, anchor, f"{work}/export", count, increment,
+        summary_path=f"{work}/summary", legacy_summary=m.tables.daily_summary,
+    )
+    return rows.select(*REPORT_COLUMNS)
+
+
+def meter_consumption_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per meter and month on-peak, off-peak and in between."""
+    return usage.consumption_bands(MeterInputs(spark, root).readings)
+
+
+EVENING = {"first_date": "2024-01-15", "last_date": "2024-02-14", "first_daypart": 68, "last_daypart": 79, "lowest_kwh": "0.5"}
+
+
+def search_stored_readings(spark: SparkSession, root: str, table: str | None = None, **conditions) -> DataFrame:
+    """Search stored readings: those of the readings table ``table``, else of the legacy store.
+
+    ``conditions`` are those of ``search_readings``; without any, winter evenings with some consumption.
+    """
+    stored = jobs.read_readings_table(spark, table) if table else MeterInputs(spark, root).store_readings
+    return search.search_readings(stored, **(conditions or EVENING))

@@ -14,48 +14,59 @@ FIELD_COLUMNS = ["date_key_text", "period_date_text", "usage_text", "avg_temp_te
 
 
 def write_usage_csv(
-    fields: DataFrame, path: str, group_cols: list[str] | None = None, by_account: bool = True
+    fields: DataFrame,
+    path: str,
+    group_cols: list[str] | None = None,
+    by_account: bool = True,
+    per_meter: bool = True,
+    header: list[str] | None = None,
+    date_pattern: str | None = None,
 ) -> int:
-    """Write one file group per meter (and account), rows oldest first, replacing earlier output.
+    """Write usage rows as CSV, oldest first within a meter, replacing earlier output.
 
     ``fields`` has ``esiid``, ``account_id``, ``period_date`` and the five text
-    columns. Files land in ``<path>/[<group>=…/][account=…/]meter=…/``. Each
-    meter's rows are hash-partitioned into one task and sorted by date, and the
-    writer keeps that order; a meter has at most one row per day, so no task
-    holds more than a meter's days. ``group_cols`` (such as an anchor date)
-    add an outer directory level that is replaced on its own by a rerun.
+    columns. With ``per_meter`` each meter has its own folder,
+    ``<path>/[<group>=…/][account=…/]meter=…/``; that suits small exports. Without it the rows are
+    range-partitioned by account, meter and date into files whose number follows the data volume, and a
+    first column names the meter. ``header`` renames the five columns and ``date_pattern``
+    sets the period's text form. A rerun replaces whole ``group_cols`` folders (such as an anchor date)
+    and leaves the others; per-meter folders of a group are only replaced one by one.
     Returns the number of rows written, counted during the write.
     """
-    group_cols = group_cols or []
+    groups = group_cols or []
+    names = header or EXPORT_HEADER
+    texts = [F.col(c) for c in FIELD_COLUMNS]
+    if date_pattern:
+        texts[FIELD_COLUMNS.index("period_date_text")] = F.date_format("period_date", date_pattern)
     out = fields.select(
-        *group_cols,
-        F.col("account_id").cast("string").alias("account"),
-        F.col("esiid").alias("meter"),
-        "period_date",
-        *[F.col(c).alias(h) for c, h in zip(FIELD_COLUMNS, EXPORT_HEADER)],
+        *groups,
+        F.col("account_id").cast("string").alias("_account"),
+        F.col("esiid").alias("_meter"),
+        F.col("period_date").alias("_day"),
+        *[c.alias(f"_text{i}") for i, c in enumerate(texts)],
     )
+    order = [*groups, *(["_account"] if by_account else []), "_meter"]
+    out = out.repartition(*order) if per_meter else out.repartitionByRange(*order, "_day")
+    meter_folders = [F.col(c).alias(c[1:]) for c in order[len(groups) :]]
+    folders = [*groups, *([c[1:] for c in order[len(groups) :]] if per_meter else [])]
     rows = Observation(f"usage_export_{uuid.uuid4().hex}")
-    out = out.observe(rows, F.count(F.lit(1)).alias("rows"))
-    parts = [*group_cols, *(["account"] if by_account else []), "meter"]
-    if not by_account:
-        out = out.drop("account")
     writer = (
-        out.repartition(*parts)
-        .sortWithinPartitions(*parts, "period_date")
-        .drop("period_date")
+        out.sortWithinPartitions(*order, "_day")
+        .observe(rows, F.count(F.lit(1)).alias("rows"))  # after the exchange, whose range sampling reads its input twice
+        .select(
+            *groups,
+            *(meter_folders if per_meter else [F.col("_meter").alias("Meter")]),
+            *[F.col(f"_text{i}").alias(name) for i, name in enumerate(names)],
+        )
         .write.mode("overwrite")
         .option("header", True)
         .option("sep", EXPORT_SEPARATOR)
         .option("quote", "")
         .option("emptyValue", "")
         .option("nullValue", "")
-        .partitionBy(*parts)
+        .option("partitionOverwriteMode", "dynamic" if groups else "static")
     )
-    if group_cols:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.csv(path)
+    (writer.partitionBy(*folders) if folders else writer).csv(path)
     return int(rows.get.get("rows") or 0)
 
 

@@ -1,22 +1,20 @@
-"""Keyed tables on plain Parquet, partitioned by a date column.
+"""Keyed tables on plain Parquet, partitioned by a date column, published in one step.
 
-Plain Parquet has no ``MERGE``. A keyed upsert therefore rewrites only the
-date partitions a batch touches: it reads the stored rows of those partitions,
-unions the batch, keeps one row per key, and writes with dynamic partition
-overwrite so every other partition is left as it is.
+Plain Parquet has no ``MERGE``. A keyed upsert therefore merges the batch into the
+stored rows of the partitions it touches and writes those partitions as a new
+version, ``<table>/version=<n>/<column>=<value>/``. Readers take each partition from
+the newest version that is complete. Spark creates a version's ``_SUCCESS`` marker
+after all of its files are in place, so a version appears as a whole or not at all:
+a run that stops before that leaves the table as it was, and a rerun writes the next version.
 
-* The touched dates are one row per calendar date in the batch, a size bound
-  that does not grow with the data, so they are broadcast; the semi-join on the
-  partition column lets dynamic partition pruning skip every other partition
-  of the stored table.
+* The touched partitions of a date-partitioned table are one row per calendar date in
+  the batch, a size bound that does not grow with the data, so they are broadcast.
 * Rows are range-partitioned by ``(date, meter)`` before the write, so each
   task writes one or two date partitions and files are sorted by meter, which
   lets Parquet row-group statistics skip files for single-meter lookups.
-* Overwriting partitions of the table the job reads from is safe: output is
-  staged and the touched partitions are swapped in at commit, after every task
-  has finished reading. A retried task re-reads unchanged input.
+* Replaced partitions of older versions stay on disk until someone removes them.
 
-The write is not atomic across partitions and assumes one writer per table.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -27,43 +25,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+VERSION = "version="
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds committed table data (a data file or a partition folder).
 
-    Staging folders (names starting with ``.`` or ``_``) do not count, so a
-    first write that failed before its commit leaves no table behind.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return False
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith((".", "_")):
-            return True
-    return False
+def _children(spark: SparkSession, path: str) -> dict[str, str]:
+    """Names and paths in a folder, hidden ones and markers included; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(folder)}
+
+
+def current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folder of each partition (``column=value``) in the newest complete version that has it."""
+    found = {}
+    for name, version in sorted(_children(spark, path).items()):
+        if name.startswith(VERSION) and "_SUCCESS" in (inside := _children(spark, version)):
+            found.update({k: v for k, v in inside.items() if "=" in k})
+    return found
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a keyed table with published rows."""
+    return bool(current_partitions(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path`` with ``schema``, or an empty frame when it does not exist yet."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    """The keyed table at ``path`` with ``schema``, or an empty frame when it does not exist yet."""
+    if folders := current_partitions(spark, path):
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*folders.values())
+        return rows.select(*[f.name for f in schema.fields])
+    return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A plain Parquet folder that is only appended to, or an empty frame when it does not exist yet."""
+    if any(name.startswith("part-") for name in _children(spark, path)):
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str]) -> None:
-    """Write ``df`` by ``partition_col``, replacing only the partitions present in ``df``."""
+def write_version(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str]) -> None:
+    """Write the partitions in ``df`` as the table's next version."""
+    used = [int(name.removeprefix(VERSION)) for name in _children(df.sparkSession, path) if name.startswith(VERSION)]
     order = [partition_col, *cluster_cols]
     (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
+        .write.partitionBy(partition_col)
+        .parquet(f"{path}/{VERSION}{max(used, default=0) + 1:010d}")
     )
 
 
@@ -84,14 +95,12 @@ def upsert_partitioned(
     table is created by the first call.
     """
     columns = [f.name for f in schema.fields]
-    incoming = batch.select(*columns, F.lit(True).alias("_incoming"))
-    if not table_exists(spark, path):
-        write_partitioned(resolve(incoming).select(*columns), path, partition_col, cluster_cols)
-        return
-    stored = spark.read.schema(schema).parquet(path)
-    touched = F.broadcast(batch.select(partition_col).distinct())
-    affected = stored.join(touched, partition_col, "left_semi").select(*columns, F.lit(False).alias("_incoming"))
-    write_partitioned(resolve(affected.unionByName(incoming)).select(*columns), path, partition_col, cluster_cols)
+    rows = batch.select(*columns, F.lit(True).alias("_incoming"))
+    if table_exists(spark, path):
+        touched = F.broadcast(batch.select(partition_col).distinct())
+        affected = read_or_empty(spark, path, schema).join(touched, partition_col, "left_semi")
+        rows = affected.select(*columns, F.lit(False).alias("_incoming")).unionByName(rows)
+    write_version(resolve(rows).select(*columns), path, partition_col, cluster_cols)
 
 
 def newest_per_key(key: list[str], order: Column, columns: list[str]) -> Callable[[DataFrame], DataFrame]:

@@ -22,7 +22,7 @@ upsert the updated rows into their tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +30,7 @@ from wattline.operators import intervals
 from wattline.operators.usage import daily_usage
 from wattline.plans import jobs
 from wattline.schemas import schema
-from wattline.sources.stores import newest_per_key, table_exists, upsert_partitioned
+from wattline.sources.stores import newest_per_key, read_or_empty, table_exists, upsert_partitioned
 from wattline.sources.tables import INTERVAL_LINES_SCHEMA
 
 DAILY_TOTALS_SCHEMA = schema(
@@ -39,7 +39,9 @@ DAILY_TOTALS_SCHEMA = schema(
 ARRIVAL_COUNTS_SCHEMA = schema(
     "received_date DATE, lines BIGINT, accepted BIGINT, rejected BIGINT, actual BIGINT, estimated BIGINT, other BIGINT"
 )
-LATE_ARRIVALS_SCHEMA = schema("esiid STRING, usage_date DATE, late_lines BIGINT, max_lag INT, last_received TIMESTAMP_NTZ")
+LATE_ARRIVALS_SCHEMA = schema(
+    "esiid STRING, usage_date DATE, batch_id BIGINT, late_lines BIGINT, max_lag INT, last_received TIMESTAMP_NTZ"
+)
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,14 +91,11 @@ def apply_line_batch(
     spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, totals_path: str | None = None
 ) -> None:
     """Apply one micro-batch of lines: quarantine, readings upsert and touched daily totals."""
-    batch = batch.persist()
-    try:
-        jobs.ingest_lines(spark, batch, table_path, quarantine_path, report=False)
-        if totals_path is not None:
-            touched = intervals.accepted_lines(intervals.parse_lines(batch)).select("esiid", "usage_date").distinct()
-            update_daily_totals(spark, touched, table_path, totals_path)
-    finally:
-        batch.unpersist()
+    parsed = jobs.parse_once(batch)
+    jobs.ingest_parsed(spark, parsed, table_path, quarantine_path, report=False)
+    if totals_path is not None:
+        touched = intervals.accepted_lines(parsed).select("esiid", "usage_date").distinct()
+        update_daily_totals(spark, touched, table_path, totals_path)
 
 
 def start_stream_ingest(
@@ -168,23 +167,35 @@ def start_arrival_counts(
 def start_late_arrivals(
     lines: DataFrame, path: str, checkpoint: str, max_lag_days: int = 7, available_now: bool = True
 ) -> StreamingQuery:
-    """Meter-days with lines landing more than ``max_lag_days`` after the usage day."""
+    """Meter-days with lines landing more than ``max_lag_days`` after the usage day.
+
+    The stream keeps no state. Each micro-batch stores its own counts under its number, so a replayed batch
+    replaces them; ``read_late_arrivals`` adds them up.
+    """
     accepted = intervals.accepted_lines(intervals.parse_lines(lines))
     lag = F.date_diff(F.to_date("received_at"), F.col("usage_date"))
     late = accepted.where(lag > max_lag_days).withColumn("lag_days", lag.cast("int"))
-    agg = late.groupBy("esiid", "usage_date").agg(
-        F.count(F.lit(1)).alias("late_lines"),
-        F.max("lag_days").alias("max_lag"),
-        F.max("received_at").alias("last_received"),
-    )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(path, LATE_ARRIVALS_SCHEMA, ["esiid", "usage_date"], "usage_date"))
-        .option("checkpointLocation", checkpoint)
-    )
+    store = _upsert_sink(path, LATE_ARRIVALS_SCHEMA, ["esiid", "usage_date", "batch_id"], "usage_date")
+
+    def each_batch(batch: DataFrame, number: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(number).cast("bigint"))
+        store(_late_counts(numbered, F.count(F.lit(1)), "lag_days", "received_at", ["batch_id"]), number)
+
+    writer = late.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _late_counts(rows: DataFrame, lines: Column, lag: str, received: str, more_keys: list[str]) -> DataFrame:
+    return rows.groupBy("esiid", "usage_date", *more_keys).agg(
+        lines.alias("late_lines"), F.max(lag).alias("max_lag"), F.max(received).alias("last_received")
+    )
+
+
+def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Late lines per meter-day over all micro-batches."""
+    return _late_counts(read_or_empty(spark, path, LATE_ARRIVALS_SCHEMA), F.sum("late_lines"), "max_lag", "last_received", [])
+
+
 # Reference SQL (DuckDB dialect) for the tests: the final state of the counters.
 ARRIVAL_COUNTS_SQL = (
     "WITH "
