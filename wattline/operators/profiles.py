@@ -57,10 +57,19 @@ def load_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_it
     def distance(centre: list[float]) -> Column:
         """Over the slots that the day has, where the centre's values are scaled to a sum of one too."""
         values = F.array(*[F.lit(float(v)) for v in centre])
-        pairs = F.filter(F.arrays_zip(F.col("shape").alias("x"), values.alias("c")), lambda p: p["x"].isNotNull())
-        weight = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["c"])
-        scale = F.when(weight > 0, 1 / weight).otherwise(0.0)
-        return F.sqrt(F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + (p["x"] - p["c"] * scale) ** 2))
+        pairs = F.arrays_zip(F.col("shape").alias("x"), values.alias("c"))
+        sums = F.struct(*[F.lit(0.0).alias(n) for n in ("xx", "xc", "cc", "c")])
+
+        def add(acc: Column, p: Column) -> Column:
+            x, c = p["x"], p["c"]
+            more = {"xx": x * x, "xc": x * c, "cc": c * c, "c": c}
+            return F.struct(*[F.when(x.isNull(), acc[n]).otherwise(acc[n] + v).alias(n) for n, v in more.items()])
+
+        def finish(acc: Column) -> Column:
+            scale = F.when(acc["c"] > 0, 1 / acc["c"]).otherwise(0.0)
+            return F.sqrt(F.greatest(acc["xx"] - 2 * scale * acc["xc"] + scale * scale * acc["cc"], F.lit(0.0)))
+
+        return F.aggregate(pairs, sums, add, finish)
 
     nearest = F.array_min(
         F.array(
