@@ -78,7 +78,7 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     cut = chunks(docs)
     shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    lost = cut.join(broadcast_if_small(shared.drop("last_id").checkpoint()), "digest").where("doc_id > first_id")
+    lost = cut.join(shared.drop("last_id"), "digest").where("doc_id > first_id")
     run = F.col("nth") - F.row_number().over(Window.partitionBy("doc_id").orderBy("nth"))
     return (
         lost.withColumn("run", run)
