@@ -111,3 +111,18 @@ def test_short_runs_inside_a_day_end_there(spark):
     readings = spark.createDataFrame(rows, "esiid string, usage_date date, start_ts timestamp_ntz, usage_kwh decimal(18,6)")
     assert [(r.intervals, int(r.usage_kwh)) for r in quality.stuck_meter_runs(readings, 12).collect()] == [(12, 7)]
     assert intervals.REJECT_REASONS
+
+
+def test_export_manifest_reads_the_files_and_names_missing_ones(spark, scratch):
+    day = dt.date(2024, 1, 2)
+    rows = [
+        ("01", day, 1, Decimal("1.5"), None, 9),
+        ("01", dt.date(2024, 1, 3), None, None, Decimal("60"), None),  # a sparse row has no account
+        ("02", day, 1, Decimal("2"), None, 5),
+    ]
+    shape = "esiid string, period_date date, date_key int, usage decimal(18,3), avg_temp decimal(5,1), account_id long"
+    pairs = spark.createDataFrame([("01", 9), ("02", 5)], "esiid string, account_id long")
+    stored = report.export_stored_rows(spark.createDataFrame(rows, shape), pairs, "2024-01-01", "2024-01-31")
+    write_usage_csv(stored.where("esiid = '01'"), f"{scratch}/e", by_account=False)
+    found = jobs.write_export_manifest(spark, f"{scratch}/e", stored, f"{scratch}/m").orderBy("esiid").collect()
+    assert [tuple(r) for r in found] == [("01", [9], 2, day, dt.date(2024, 1, 3), 2, True), ("02", [], 0, None, None, 1, False)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.intervals import accepted_lines
+from wattline.session import checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch; well inside a 5% bound.
 DISTINCT_RSD = 0.01
@@ -42,12 +43,10 @@ def approx_heavy_meters(parsed: DataFrame, min_share: float = 0.0095) -> DataFra
     """Meters sending at least ``min_share`` of all accepted lines, with their share.
 
     Line counts per meter combine map-side, so a heavy meter adds one partial
-    count per task. The grand total is one number computed first.
+    count per task. The counts are checkpointed, so the total comes from them and the lines are parsed once.
     """
-    accepted = accepted_lines(parsed)
-    total = accepted.count()
-    if total == 0:
-        return accepted.select("esiid", F.lit(0.0).alias("share_estimate")).limit(0)
-    per_meter = accepted.groupBy("esiid").agg(F.count(F.lit(1)).alias("_lines"))
+    checkpoint_dir(parsed.sparkSession)
+    per_meter = accepted_lines(parsed).groupBy("esiid").agg(F.count(F.lit(1)).alias("_lines")).checkpoint()
+    total = per_meter.agg(F.sum("_lines")).first()[0] or 1  # no lines, no rows to divide
     share = F.col("_lines") / F.lit(float(total))
     return per_meter.select("esiid", share.alias("share_estimate")).where(F.col("share_estimate") >= min_share)

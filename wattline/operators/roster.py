@@ -8,7 +8,7 @@ broadcast or shuffle joins from the measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import parse_temperature, parse_ymd_date, trim_ascii
@@ -22,13 +22,17 @@ def roster_pairs(roster: DataFrame) -> DataFrame:
 
 
 def read_roster(roster: DataFrame) -> DataFrame:
-    """Roster pairs with how many meters each account has and how many accounts each meter has."""
+    """Roster pairs with how many meters each account has and how many accounts each meter has.
+
+    The counts are joined back, so the pairs of a very large account need not meet in one task.
+    """
     pairs = roster_pairs(roster)
-    return pairs.select(
-        "esiid",
-        "account_id",
-        F.count(F.lit(1)).over(Window.partitionBy("account_id")).alias("meters_on_account"),
-        F.count(F.lit(1)).over(Window.partitionBy("esiid")).alias("accounts_on_meter"),
+    accounts = pairs.groupBy("account_id").agg(F.count(F.lit(1)).alias("meters_on_account"))
+    meters = pairs.groupBy("esiid").agg(F.count(F.lit(1)).alias("accounts_on_meter"))
+    return (
+        pairs.join(accounts, "account_id")
+        .join(meters, "esiid")
+        .select("esiid", "account_id", "meters_on_account", "accounts_on_meter")
     )
 
 

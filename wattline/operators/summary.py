@@ -68,6 +68,7 @@ def parse_summary_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "file_name",
         "line_no",
+        "line",
         F.size(parts).alias("_n"),
         f[0].alias("_esiid"),
         parse_ymd_date(f[1]).alias("_date"),
@@ -99,6 +100,7 @@ def parse_summary_lines(lines: DataFrame) -> DataFrame:
         "reject_reason",
         "file_name",
         "line_no",
+        "line",
     )
 
 

@@ -22,7 +22,7 @@ from wattline.operators.intervals import flag_count_columns
 from wattline.operators.lookback import lookback_summary
 from wattline.operators.report import export_fields, usage_report, usage_report_for_anchors
 from wattline.session import checkpoint_dir
-from wattline.sources.export import write_usage_csv
+from wattline.sources.export import read_usage_csv, write_usage_csv
 from wattline.sources.landed import read_landed_files
 from wattline.sources.stores import newest_per_key, read_log, read_or_empty, table_exists, upsert_partitioned
 
@@ -253,7 +253,7 @@ def import_summary_lines(
     """Bulk-import summary CSV lines: quarantine bad lines, skip headers, replace rows by key."""
     parsed = summary.parse_summary_lines(lines)
     bad = parsed.where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit("header")))
-    quarantined = bad.join(lines.select("line_id", "line"), "line_id").select(
+    quarantined = bad.select(
         "line_id", "file_name", "line_no", "line", "reject_reason", F.pmod(F.xxhash64("file_name"), F.lit(16)).cast("string").alias("file_group")
     )
     upsert_partitioned(
@@ -401,6 +401,38 @@ def run_selected_report(
     return rows
 
 
+def write_export_manifest(spark: SparkSession, export_path: str, stored: DataFrame, path: str) -> DataFrame:
+    """Write and return one row per meter of an export with a folder per meter, reconciled with ``stored``.
+
+    Accounts, rows and dates come from the written files. A meter of ``stored`` (esiid) without a file
+    has 0 rows and is not reconciled. ``path`` must be a new folder.
+    """
+    account = F.expr("try_cast(AccountID AS BIGINT)")
+    day = F.to_date("PeriodDate", "yyyy/MM/dd")
+    files = (
+        read_usage_csv(spark, export_path, by_account=False)
+        .groupBy(F.col("meter").alias("esiid"))
+        .agg(
+            F.sort_array(F.collect_set(account)).alias("account_ids"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )
+    expected = stored.groupBy("esiid").agg(F.count(F.lit(1)).alias("stored_rows"))
+    rows, stored_rows = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows", "stored_rows"))
+    files.join(expected, "esiid", "full").select(
+        "esiid",
+        F.coalesce("account_ids", F.array().cast("array<bigint>")).alias("account_ids"),
+        rows.alias("rows"),
+        "first_date",
+        "last_date",
+        stored_rows.alias("stored_rows"),
+        (rows == stored_rows).alias("reconciled"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_usage_report_backfill(
     spark: SparkSession,
     readings_df: DataFrame,

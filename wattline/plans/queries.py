@@ -366,7 +366,7 @@ def read_summary_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_summary_lines(spark: SparkSession, root: str) -> DataFrame:
-    return MeterInputs(spark, root).parsed_summary_lines.drop("file_name", "line_no")
+    return MeterInputs(spark, root).parsed_summary_lines.drop("file_name", "line_no", "line")
 
 
 def summary_range(
@@ -532,6 +532,15 @@ def export_usage_files(spark: SparkSession, root: str, first: str = RANGE_FIRST,
     )
 
 
+def export_file_manifest(spark: SparkSession, root: str, first: str = RANGE_FIRST, last: str = RANGE_LAST) -> DataFrame:
+    """Export stored summary rows of roster meters and reconcile the written files with the store."""
+    m = MeterInputs(spark, root)
+    work = new_work_location(spark, "export-manifest")
+    fields = report.export_stored_rows(m.summary_store, m.pairs, first, last)
+    write_usage_csv(fields, f"{work}/export", by_account=False)
+    return jobs.write_export_manifest(spark, f"{work}/export", fields, f"{work}/manifest")
+
+
 MONTH_STARTS_2024 = ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01"]
 
 

@@ -70,12 +70,13 @@ def write_usage_csv(
     return int(rows.get.get("rows") or 0)
 
 
-def read_usage_csv(spark, path: str) -> DataFrame:
-    """Read an export back as text, with the meter and account taken from the directories."""
+def read_usage_csv(spark, path: str, by_account: bool = True) -> DataFrame:
+    """Read a per-meter export back as text, with the meter and account taken from the directories."""
+    folders = "account STRING, meter STRING" if by_account else "meter STRING"
     return (
         spark.read.option("header", True)
         .option("sep", EXPORT_SEPARATOR)
         .option("recursiveFileLookup", False)
-        .schema("DateKey STRING, PeriodDate STRING, Usage STRING, AvgTemp STRING, AccountID STRING, account STRING, meter STRING")
+        .schema(f"DateKey STRING, PeriodDate STRING, Usage STRING, AvgTemp STRING, AccountID STRING, {folders}")
         .csv(path)
     )
