@@ -108,7 +108,7 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
         if len(path) > len(top):
             rest = np.concatenate([owners[bounds[e] : bounds[e + 1]] for e in path[SHARED_DEPTH:]])
             overlap = overlap + np.bincount(rest, minlength=m)
-        found = np.unique(group[overlap >= needed])
+        found = np.unique(np.append(group[overlap >= needed], group[d]))  # elements of its own do not count in a set's overlap with itself
         if len(found) > 1:
             joined = np.isin(group, found)
             group[joined] = found[0]
