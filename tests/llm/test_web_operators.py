@@ -55,6 +55,24 @@ def test_page_text_drops_template_and_marked_regions(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_left_out_regions_end_where_html_implies_it():
+    for html, kept in {
+        "<head><title>T</title><body><p>Text": ["Text"],
+        "<head><title>T</title><p>Text": ["Text"],
+        "<head><title>T</title>Text": ["Text"],
+        "<p class=ad>Buy<p>One<p>Two": ["One", "Two"],
+        "<p class=ad>Buy <b>now</b><div>One</div>": ["One"],
+        "<ul><li class=share>Share<li>One<li class=share>Share<ul><li>Inner</ul></ul>Two": ["One", "Two"],
+        "<section><span class=ad>Buy</section>One": ["One"],
+        "<section><nav>Menu<div>More</section><p>One": ["One"],
+        "<table><tr><td class=menu>Menu<td>One<tr class=ad><td>Buy<tr><td>Two</table>Three": ["One", "Two", "Three"],
+        "<dl><dt class=ad>Buy<dd>One</dl>": ["One"],
+        "<div class=ad>Buy<div>more</div>still</div>One": ["One"],
+        "<a class=share><div>Share</a>One</div>Two": ["One", "Two"],
+    }.items():
+        assert [line[1:] for line in page_text.page_lines(html) if line[0] != page_text.ASIDE] == kept, html
+
+
 def test_url_rules_and_aliases(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("bad.org", "/es/", "block"), ("spam.net", "/", "block"), ("good.net", "/", "allow")],

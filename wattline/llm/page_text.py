@@ -11,6 +11,7 @@ Pages are handled in blocks of neighbours, so a site of any size is spread over
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
@@ -37,6 +38,27 @@ _ASIDE_NAMES = set(
 )
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog"}
 
+# End tags that HTML lets authors omit. A start tag ends the nearest open element of the first set, unless one of
+# the second set stands further in.
+_CELLS = {"table", "td", "th", "caption"}
+_IN_HEAD = set("base link meta title style script noscript template".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ENDS_P = _HEADINGS | set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup hr li main menu nav ol p "
+    "pre search section summary table ul".split()
+)
+_ENDS = {
+    "li": ({"li"}, _CELLS | {"ul", "ol", "menu", "dir"}),
+    "dd": ({"dd", "dt"}, _CELLS | {"dl"}),
+    "dt": ({"dd", "dt"}, _CELLS | {"dl"}),
+    "a": ({"a"}, _CELLS),
+    "button": ({"button"}, _CELLS),
+    "body": ({"head"}, set()),
+}
+# Parts of a table end everything back to the part that holds them.
+_GROUPS = {"thead", "tbody", "tfoot"}
+_HOLDERS = dict.fromkeys(_GROUPS, {"table"}) | {"tr": _GROUPS | {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
+
 # A line's first character says where it stands.
 ARTICLE, ASIDE, OPEN = "a", "x", "o"
 
@@ -48,12 +70,14 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.parts: list[str] = []
-        self.aside: tuple[str, int] | None = None  # the element that is left out and how deep it nests
-        self.articles: list[str] = []
+        self.open: list[str] = []  # elements without an end so far; inline ones only inside what is left out
+        self.counts: Counter[str] = Counter()
+        self.aside: int | None = None  # place in ``open`` of the element that is left out
+        self.articles: list[int] = []
 
     def finish_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((ASIDE if self.aside else ARTICLE if self.articles else OPEN) + text)
+            self.lines.append((ASIDE if self.aside is not None else ARTICLE if self.articles else OPEN) + text)
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -61,16 +85,49 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag not in _INLINE:
             self.finish_line()
+        self._end_implied(tag)
         if tag in _VOID:
             return
-        if self.aside:
-            if tag == self.aside[0]:
-                self.aside = (tag, self.aside[1] + 1)
-        elif self._is_aside(tag, dict(attrs)):
+        if self.aside is None:
+            if self._is_aside(tag, dict(attrs)):
+                self.finish_line()
+                self.aside = len(self.open)
+            elif tag in ("article", "main"):
+                self.articles.append(len(self.open))
+        if tag not in _INLINE or self.aside is not None:
+            self.open.append(tag)
+            self.counts[tag] += 1
+
+    def _end_implied(self, tag: str) -> None:
+        """End the open elements that cannot go on when ``tag`` starts."""
+        if self.open and self.open[-1] == "head" and tag not in _IN_HEAD:
+            self._end_from(len(self.open) - 1)
+        if tag in _ENDS_P:
+            self._end_nearest({"p"}, _CELLS | {"button", "object", "template"})
+        if tag in _ENDS:
+            self._end_nearest(*_ENDS[tag])
+        if tag in _HEADINGS and self.open and self.open[-1] in _HEADINGS:
+            self._end_from(len(self.open) - 1)
+        if tag in _HOLDERS and self.counts["table"]:
+            self._end_from(next(i for i in range(len(self.open), 0, -1) if self.open[i - 1] in _HOLDERS[tag]))
+
+    def _end_nearest(self, tags: set[str], fence: set[str]) -> None:
+        if any(self.counts[tag] for tag in tags):
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i] in tags:
+                    return self._end_from(i)
+                if self.open[i] in fence:
+                    return None
+
+    def _end_from(self, place: int) -> None:
+        """End the element at ``place`` and all inside it."""
+        if self.aside is not None and self.aside >= place:
             self.finish_line()
-            self.aside = (tag, 1)
-        elif tag in ("article", "main"):
-            self.articles.append(tag)
+            self.aside = None
+        while self.articles and self.articles[-1] >= place:
+            self.articles.pop()
+        self.counts.subtract(self.open[place:])
+        del self.open[place:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -90,14 +147,20 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.finish_line()
-        if self.aside:
-            if tag == self.aside[0]:
+        if tag not in _INLINE:
+            self._end_nearest({tag}, {"table"} if tag in _HOLDERS or tag in _CELLS else _CELLS)
+        elif self.counts[tag]:
+            # Blocks that began inside an inline element go on after its end.
+            place = len(self.open) - 1 - self.open[::-1].index(tag)
+            if place == self.aside:
                 self.finish_line()
-                self.aside = (tag, self.aside[1] - 1) if self.aside[1] > 1 else None
-        elif tag in self.articles:
-            del self.articles[self.articles.index(tag) :]
+                self.aside = None
+            del self.open[place]
+            self.counts[tag] -= 1
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1] == "head" and data.strip():
+            self._end_from(len(self.open) - 1)
         self.parts.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
