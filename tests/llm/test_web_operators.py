@@ -55,6 +55,22 @@ def test_page_text_drops_template_and_marked_regions(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_shared_lines_go_beside_an_article_and_over_short_texts(spark):
+    menu = "<div>" + "</div><div>".join(f"Section {i} of the site" for i in range(30)) + "</div>"
+    story = "<p>" + "A story of some length that two addresses carry. " * 9 + "</p>"
+    rows = [(i, f"http://a.com/{i}", f"{menu}<article><p>Story {i}</p></article><div>Notice</div>") for i in range(2)]
+    rows += [(10 + i, f"http://b.com/{i}", f"{menu}<p>Short {i}</p>") for i in range(4)]
+    rows += [(20 + i, f"http://c.com/{i}", f"<div>Menu</div>{story if i < 2 else f'<p>Other {i}</p>'}<p>Seen {i} times</p>") for i in range(4)]
+    rows += [(30 + i, f"http://d.com/{i}", story) for i in range(4)]
+    pages = spark.createDataFrame([(*r, "h", "b") for r in rows], PAGES)
+    text = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert [text[i] for i in range(2)] == ["Story 0", "Story 1"]
+    assert [text[10 + i] for i in range(4)] == [f"Short {i}" for i in range(4)]
+    carried = story[3:-5]
+    assert [text[20 + i] for i in range(4)] == [f"{carried}\nSeen 0 times", f"{carried}\nSeen 1 times", "Other 2\nSeen 2 times", "Other 3\nSeen 3 times"]
+    assert all(text[30 + i] == carried for i in range(4))
+
+
 def test_left_out_regions_end_where_html_implies_it():
     for html, kept in {
         "<head><title>T</title><body><p>Text": ["Text"],

@@ -11,7 +11,7 @@ Pages are handled in blocks of neighbours, so a site of any size is spread over
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
@@ -206,17 +206,23 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], neighbour: list[str]) -> str:
+def main_text(lines: list[str], neighbour: list[str], site: Counter[str]) -> str:
     """The page's own lines, one per row of text.
 
-    If the neighbour shares over 90 percent of the text outside marked regions, the page is a copy and the
-    shared lines are no template; only marked regions go then.
+    If the neighbour shares over 90 percent of the article, or of all text outside marked regions on a page without
+    one, it may be a copy. Its lines alone do not tell the template then, so ``site`` decides, which says in how many different
+    pages of the site each line stands: the template is what about as many pages have as the page's most common line, and
+    three at least. Where that would leave nothing, the shared lines stay.
     """
     shared = common_lines(lines, neighbour)
-    free = [i for i, line in enumerate(lines) if line[0] == OPEN]
-    if 10 * sum(len(lines[i]) for i in free if i in shared) > 9 * sum(len(lines[i]) for i in free):
-        shared = set()
-    return "\n".join(line[1:] for i, line in enumerate(lines) if line[0] == ARTICLE or (line[0] == OPEN and i not in shared))
+    free = [i for i, line in enumerate(lines) if line[0] != ASIDE]
+    judged = [i for i in free if lines[i][0] == ARTICLE] or free
+    if 10 * sum(len(lines[i]) for i in judged if i in shared) > 9 * sum(len(lines[i]) for i in judged):
+        least = max(3, 0.9 * max(site[lines[i]] for i in free))
+        shared = {i for i in shared if site[lines[i]] >= least}
+        if shared.issuperset(free):
+            shared = set()
+    return "\n".join(lines[i][1:] for i in free if lines[i][0] == ARTICLE or i not in shared)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,6 +235,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(block: pd.DataFrame) -> pd.DataFrame:
     rows = block.sort_values("position").to_dict("records")
+    sites: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    for host, lines in {(r["host"], r["lines"]) for r in rows if r["lines"]}:
+        sites[host].update(set(lines.split("\n")))
     out = []
     for i, row in enumerate(rows):
         if row["block"] != row["home"]:
@@ -236,7 +245,7 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
         near = [r for r in rows[max(0, i - 1) : i] + rows[i + 1 : i + 2] if r["host"] == row["host"]]
         best = max(near, key=lambda r: len(commonprefix([r["path"], row["path"]])), default=None)
         lines = row["lines"].split("\n") if row["lines"] else []
-        out.append((row["page_id"], row["url"], main_text(lines, best["lines"].split("\n") if best and best["lines"] else [])))
+        out.append((row["page_id"], row["url"], main_text(lines, best["lines"].split("\n") if best and best["lines"] else [], sites[row["host"]])))
     return pd.DataFrame(out, columns=["page_id", "url", "text"])
 
 
