@@ -89,6 +89,24 @@ def test_left_out_regions_end_where_html_implies_it():
         assert [line[1:] for line in page_text.page_lines(html) if line[0] != page_text.ASIDE] == kept, html
 
 
+def test_aliases_keep_query_strings_apart_and_follow_relative_targets(spark):
+    rules = spark.createDataFrame([("spam.net", "/", "block")], "host string, path string, verdict string")
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "http://a.com/view?id=1", link.format("http://spam.net/b?x=1#top")),
+        (2, "http://a.com/view?id=2", None),
+        (3, "https://a.com/view?id=1#part", None),
+        (4, "http://a.com/old.html", refresh.format("view?id=1")),
+        (5, "http://a.com/x/y/old.html", refresh.format("../.././view?id=1")),
+        (6, "http://a.com/view?id=3", refresh.format("?id=1")),
+        (7, "http://a.com/mail", link.format("mailto:view?id=1")),
+        (8, "http://a.com", refresh.format("view?id=1")),
+        (9, "http://a.com/", None),
+    ]
+    found = url_filters.judge_urls(spark.createDataFrame([(*r, "h", "b") for r in rows], PAGES), rules)
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 3, 4, 5, 6, 8, 9}
+
+
 def test_url_rules_and_aliases(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("bad.org", "/es/", "block"), ("spam.net", "/", "block"), ("good.net", "/", "allow")],
