@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattline.llm import (
     chunk_dedup,
     decontamination,
+    filter_audit,
     language_id,
     ngram_join,
     page_text,
@@ -16,8 +17,11 @@ from wattline.llm import (
     source_mixing,
     toxicity,
     url_filters,
+    warc,
+    word_runs,
 )
 from wattline.llm.sizing import id_fold
+from wattline.session import new_work_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +99,41 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page by ``URL_RULES`` and the decisions of its aliases."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filters.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page into web archives, index them and read all records back: size, digest and type of each."""
+    pages, work = _table(spark, folder, "pages"), new_work_location(spark, "archives")
+    warc.write_archives(pages, f"{work}/warc")
+    warc.index_archives(spark, f"{work}/warc").write.parquet(f"{work}/index")
+    records = warc.read_records(spark.read.parquet(f"{work}/index"))
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        warc.page_of(F.col("record_id")).cast(kind).alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        warc.page_of(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the text without repeats."""
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    # The longest run; of equals the earliest, then the one of the smaller period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return word_runs.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in all 120 orders, per source."""
+    return filter_audit.audit_orders(filter_audit.count_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
