@@ -94,7 +94,7 @@ def test_anchor_exports_replace_whole_anchors(spark, scratch):
     shape = "anchor string, esiid string, account_id long, period_date date, date_key int, usage decimal(18,3), avg_temp decimal(5,1)"
     fields = export_fields(spark.createDataFrame(rows, shape), extra=["anchor"])
     names = ["Step", "Day", "kWh", "Temp", "Account"]
-    options = {"group_cols": ["anchor"], "per_meter": False, "header": names, "date_pattern": "dd.MM.yyyy"}
+    options = {"group_cols": ["anchor"], "per_meter": False, "header": names, "date_pattern": "dd.MM.yyyy", "name_meter": True}
     assert write_usage_csv(fields, f"{scratch}/e", **options) == 60
     write_usage_csv(fields.where("anchor = 'x' AND esiid <> 'm2'"), f"{scratch}/e", **options)
     read = spark.read.option("header", True).option("sep", ", ").csv(f"{scratch}/e")

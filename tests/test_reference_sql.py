@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from wattline.operators import intervals, lookback, quality, readings, report, roster, search, summary, usage
+from wattline.operators import demand, intervals, lookback, quality, readings, report, restatements, roster, search, series, summary, usage
 from wattline.operators import weather_models
 from wattline.plans import queries as q
 
@@ -74,6 +74,10 @@ CASES = [
     ("unusual_usage_days", quality.UNUSUAL_USAGE_DAYS_SQL),
     ("fill_missing_intervals", quality.FILL_MISSING_INTERVALS_SQL),
     ("temperature_sensitivity", weather_models.TEMPERATURE_SENSITIVITY_SQL),
+    ("report_restatements", restatements.REPORT_RESTATEMENTS_SQL),
+    ("complete_interval_series", series.COMPLETE_INTERVAL_SERIES_SQL),
+    ("curtailment_result", demand.CURTAILMENT_RESULT_SQL),
+    ("coincident_peak_share", demand.COINCIDENT_PEAK_SHARE_SQL),
 ]
 
 # Jobs that write tables, checked on the smallest scale only.
@@ -88,6 +92,8 @@ JOB_CASES = [
     ("usage_report", lookback.USAGE_REPORT_SQL),
     ("export_usage_files", report.EXPORT_USAGE_FILES_SQL),
     ("usage_report_backfill", report.USAGE_REPORT_BACKFILL_SQL),
+    ("refresh_summary_store", restatements.REFRESH_SUMMARY_STORE_SQL),
+    ("usage_data_file", report.USAGE_DATA_FILE_SQL),
 ]
 
 # The irregular copy (nulls, repeated rows and keys) for the queries most exposed to them.
@@ -105,6 +111,10 @@ ODD_CASES = [
     "read_summary_store",
     "parse_summary_lines",
     "merged_weather_summary",
+    "report_restatements",
+    "refresh_summary_store",
+    "curtailment_result",
+    "coincident_peak_share",
 ]
 
 
@@ -124,7 +134,7 @@ def test_job_output_matches_reference_sql(spark, data_dir, name, sql):
 
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_irregular_tables_match_reference_sql(spark, data_dir, name):
-    sql = dict(CASES)[name]
+    sql = dict(CASES + JOB_CASES)[name]
     root = f"{data_dir}/odd"
     ok, msg = compare(getattr(q, name)(spark, root), root, sql)
     assert ok, msg

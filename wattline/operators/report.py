@@ -220,3 +220,24 @@ LEFT JOIN weather_days w ON w.esiid = m.esiid AND w.period_date = m.period_date"
 
 
 USAGE_REPORT_BACKFILL_SQL = _backfill_sql()
+
+
+def _data_file_sql() -> str:
+    from wattline.operators.lookback import _over_inputs
+
+    return _over_inputs(
+        r"""SELECT row_number() OVER (ORDER BY section, account_id, esiid, period_date) AS line_no, line
+FROM (SELECT 0 AS section, NULL AS account_id, NULL AS esiid, NULL AS period_date, 'DateKey, PeriodDate, Usage, AvgTemp, AccountID' AS line
+      UNION ALL
+      SELECT 1, s.account_id, s.esiid, s.period_date,
+             concat_ws(', ', s.date_key, strftime(s.period_date, '%-m/%-d/%Y'),
+                       regexp_replace(regexp_replace(CAST(CAST(round_even(coalesce(d.usage, 0), 3) AS DECIMAL(18,3)) AS VARCHAR), '0+$', ''), '\.$', ''),
+                       regexp_replace(regexp_replace(CAST(CAST(coalesce(w.avg_temp, -999) AS DECIMAL(5,1)) AS VARCHAR), '0+$', ''), '\.$', ''),
+                       s.account_id)
+      FROM spine s LEFT JOIN daily d ON d.esiid = s.esiid AND d.usage_date = s.period_date
+      LEFT JOIN weather_days w ON w.esiid = s.esiid AND w.period_date = s.period_date)""",
+        count=90,
+    ).replace("DATE '2024-03-01'", "DATE '2024-06-01'")
+
+
+USAGE_DATA_FILE_SQL = _data_file_sql()

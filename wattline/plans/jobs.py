@@ -21,6 +21,8 @@ from wattline.operators import intervals, readings, summary
 from wattline.operators.intervals import flag_count_columns
 from wattline.operators.lookback import lookback_summary
 from wattline.operators.report import export_fields, usage_report, usage_report_for_anchors
+from wattline.operators.restatements import stale_summary_rows
+from wattline.operators.usage import daily_usage
 from wattline.session import checkpoint_dir
 from wattline.sources.export import read_usage_csv, write_usage_csv
 from wattline.sources.landed import read_landed_files
@@ -334,6 +336,23 @@ def lookback_into_table(
     replace_summary_rows(spark, batch, path, legacy_summary)
 
 
+def refresh_summary_table(spark: SparkSession, readings_df: DataFrame, path: str) -> DataFrame:
+    """Bring the usage of stored summary rows up to date with the readings; returns the restated rows.
+
+    Only stale rows are written, with their other values as stored, so only dates with changes are rewritten; no row is added.
+    The readings are summed for stored dates only, which prunes the partitions of a readings table. The returned rows have
+    the new ``usage`` and the ``previous_usage``; a rerun returns none.
+    """
+    checkpoint_dir(spark)
+    stored = read_summary_table(spark, path)
+    dates = stored.select(F.col("period_date").alias("usage_date")).distinct()  # one row per calendar date
+    daily = daily_usage(readings_df.join(F.broadcast(dates), "usage_date", "left_semi"))
+    stale = stale_summary_rows(stored, daily).checkpoint()
+    if not stale.isEmpty():
+        replace_summary_rows(spark, stale.withColumn("source", F.lit("refresh")), path)
+    return stale
+
+
 # -- weekday averages ------------------------------------------------------------
 
 

@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 
 from wattline.operators import (
     approx,
+    demand,
     intervals,
     lookback,
     profiles,
     quality,
     readings,
     report,
+    restatements,
     roster,
     search,
+    series,
     summary,
     usage,
     weather_models,
 )
+from wattline.functions.formatting import SOURCE_DATE_FORMAT
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
 from wattline.session import new_work_location
-from wattline.sources.export import write_usage_csv
+from wattline.sources.export import write_usage_csv, write_usage_lines
 from wattline.sources.stores import read_or_empty
 
 # Default report parameters.
@@ -555,6 +559,32 @@ def usage_report_backfill(
     )
 
 
+def report_restatements(
+    spark: SparkSession, root: str, anchors: list[str] | None = None, count: int = 30, increment: int = 1
+) -> DataFrame:
+    """Days of issued usage reports whose usage has changed since the report's anchor date."""
+    m = MeterInputs(spark, root)
+    versions = readings.store_table_rows(m.store_readings).unionByName(readings.line_table_rows(m.parsed_lines))
+    return restatements.report_restatements(versions, m.pairs, anchors or MONTH_STARTS_2024, count, increment)
+
+
+def refresh_summary_store(spark: SparkSession, root: str) -> DataFrame:
+    """The summary store after stale usage was replaced, with the restated days marked."""
+    m = MeterInputs(spark, root)
+    table = _summary_table(spark, m, new_work_location(spark, "summary-refresh"))
+    restated = jobs.refresh_summary_table(spark, m.readings, table).select(*summary.KEY, "previous_usage", F.lit(True).alias("restated"))
+    stored = jobs.read_summary_table(spark, table).select(*summary.SUMMARY_COLUMNS)
+    return stored.join(restated, summary.KEY, "left").na.fill(False, "restated")
+
+
+def usage_data_file(
+    spark: SparkSession, root: str, anchor: str = "2024-06-01", count: int = 90, header: list[str] | None = None, date_pattern: str = SOURCE_DATE_FORMAT
+) -> DataFrame:
+    """The usage data file for delivery: all roster meters, 90 days, one ordered file. Returns its numbered lines."""
+    fields = report.export_fields(usage_report_rows(spark, root, anchor, count))
+    return write_usage_lines(fields, f"{new_work_location(spark, 'data-file')}/usage", header, date_pattern)
+
+
 def allowlist_usage_report(
     spark: SparkSession, root: str, list_name: str = "pilot_north", anchor: str = ANCHOR, count: int = LOOKBACK_DAYS, increment: int = 1
 ) -> DataFrame:
@@ -574,13 +604,35 @@ def meter_consumption_bands(spark: SparkSession, root: str) -> DataFrame:
     return usage.consumption_bands(MeterInputs(spark, root).readings)
 
 
-EVENING = {"first_date": "2024-01-15", "last_date": "2024-02-14", "first_daypart": 68, "last_daypart": 79, "lowest_kwh": "0.5"}
+def coincident_peak_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's part in the system's highest quarter-hour of every month."""
+    return demand.coincident_peak_share(MeterInputs(spark, root).readings)
+
+
+def curtailment_result(
+    spark: SparkSession, root: str, event_date: str = ANCHOR, first_daypart: int = 64, last_daypart: int = 79, count: int = 4
+) -> DataFrame:
+    """What each roster meter saved during an afternoon event, against the same hours of the four weeks before."""
+    m = MeterInputs(spark, root)
+    return demand.curtailment_result(m.readings, m.pairs, event_date, first_daypart, last_daypart, count)
+
+
+def complete_interval_series(spark: SparkSession, root: str, first: str = "2023-12-01", last: str = "2024-05-31") -> DataFrame:
+    """A gapless quarter-hour series per meter, with estimates where readings are missing or implausible."""
+    return series.complete_interval_series(MeterInputs(spark, root).readings, first, last)
 
 
 def search_stored_readings(spark: SparkSession, root: str, table: str | None = None, **conditions) -> DataFrame:
     """Search stored readings: those of the readings table ``table``, else of the legacy store.
 
-    ``conditions`` are those of ``search_readings``; without any, winter evenings with some consumption.
+    ``conditions`` are those of ``search_readings``; without any, all stored readings are returned.
     """
     stored = jobs.read_readings_table(spark, table) if table else MeterInputs(spark, root).store_readings
-    return search.search_readings(stored, **(conditions or EVENING))
+    return search.search_readings(stored, **conditions)
+
+
+def stored_evening_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings of winter evenings with some consumption."""
+    return search_stored_readings(
+        spark, root, first_date="2024-01-15", last_date="2024-02-14", first_daypart=68, last_daypart=79, lowest_kwh="0.5"
+    )
