@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
 import hashlib
 import random
 import re
@@ -125,13 +127,13 @@ def test_audit_matches_filters_run_in_every_order(spark):
     assert filter_audit.audit_orders(failures.where("false")).count() == 0
 
 
-def test_archives_give_back_every_page(spark, scratch, monkeypatch):
+def test_archives_give_back_every_page(spark, scratch):
     long = "<p>é漢\r\n\r\nWARC/1.1\r\n</p>" * 9
     html = {1: "x" * 99, 2: "x" * 99, 3: long, 4: None, 5: "", 6: long, 7: "y" * 100, 8: "y" * 100, 9: "\r\n\r\n", 10: "z" * 300_000, 11: long}
     rows = [(i, f"https://example.org/{i}\r\nX: é", h, "d") for i, h in html.items()] + [(3, None, long, "d")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
-    warc.write_archives(pages.repartition(3), f"{scratch}/warc")
-    index = warc.index_archives(spark, f"{scratch}/warc")
+    warc.write_archives(warc.archive_records(pages), f"{scratch}/warc", f"{scratch}/index", archive_bytes=1000)
+    index = spark.read.parquet(f"{scratch}/index")
     records = warc.read_records(index).withColumn("id", warc.page_of(F.col("record_id")).cast("int")).collect()
     assert sorted(r.id for r in records) == sorted([*html, 3])
     for r in records:
@@ -143,6 +145,9 @@ def test_archives_give_back_every_page(spark, scratch, monkeypatch):
     assert {r.url for r in records if r.id == 9} == {"https://example.org/9%0D%0AX: é"}
     chosen = warc.read_records(index.where("record_id in ('<urn:page:7>', '<urn:page:10>')")).collect()
     assert {len(r.payload) for r in chosen} == {100, 300_000}
+    for file in glob.glob(f"{scratch}/warc/*"):
+        text = gzip.open(file).read()  # an archive is also one valid gzip file
+        assert text.startswith(b"WARC/1.1\r\nWARC-Type: ") and text.endswith(b"\r\n\r\n")
 
 
 def test_neighbouring_ranges_are_read_at_once():
@@ -160,5 +165,6 @@ def test_copies_are_found_in_groups_of_any_size(spark, hot):
 
 def test_empty_tables(spark, scratch):
     assert word_runs.collapse_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
-    assert warc.read_records(warc.index_archives(spark, f"{scratch}/warc")).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(warc.archive_records(pages), f"{scratch}/warc", f"{scratch}/index")
+    assert warc.read_records(spark.read.parquet(f"{scratch}/index")).count() == 0

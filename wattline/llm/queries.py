@@ -104,8 +104,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into web archives, index them and read all records back: size, digest and type of each."""
     pages, work = _table(spark, folder, "pages"), new_work_location(spark, "archives")
-    warc.write_archives(pages, f"{work}/warc")
-    warc.index_archives(spark, f"{work}/warc").write.parquet(f"{work}/index")
+    warc.write_archives(warc.archive_records(pages), f"{work}/warc", f"{work}/index")
     records = warc.read_records(spark.read.parquet(f"{work}/index"))
     kind = pages.schema["page_id"].dataType
     return records.select(

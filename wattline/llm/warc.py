@@ -1,24 +1,25 @@
-"""Web archives: write pages as WARC records, index the archives, read chosen records by byte range.
+"""Web archives: write pages as WARC records with an index, read chosen records by byte range.
 
-Archives are written by Spark's text writer, whose line separator is the mark that ends a WARC record, so a
-lost or repeated task leaves no half-written archive. A payload that several pages share is stored once;
-the other pages get a revisit record that names the one that holds it.
+A task writes its records into archives of its own and returns an index row for each: file, offset, length, URL
+and digest. Spark writes the index, so it lists the files of finished tasks only, and what a lost
+task left behind is never read. Every record is a gzip member of its own, as usual for WARC, and can be read alone. A payload
+that several pages share is stored once; the other pages get a revisit record that names the one that holds it.
 
-Readers never go through whole archives for a few pages. ``index_archives`` reads the record headers
-once and gives the offset, length, URL and digest of every record; ``read_records`` takes any
-selection of index rows, sorts it by file and offset and joins neighbouring byte ranges into one read.
-Executors read through Arrow's file systems: local and mounted folders, HDFS, S3, GCS and Azure.
+``read_records`` takes any selection of index rows, sorts it by file and offset and joins neighbouring byte
+ranges into one read. Executors open archives through Arrow's file systems: local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import io
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
@@ -26,15 +27,10 @@ LEAST_SHARED_BYTES = 100  # a shorter payload costs less than a revisit record
 HOT_COPIES = 1_000_000
 READ_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
-INDEX_BATCH = 10_000
-
-INDEX_FIELDS = {
-    "record_type": "warc-type",
-    "record_id": "warc-record-id",
-    "url": "warc-target-uri",
-    "digest": "warc-payload-digest",
-    "refers_to": "warc-refers-to",
-}
+ARCHIVE_BYTES = 1 << 30
+GZIP = 31  # zlib's code for the gzip format
+
+INDEX_FIELDS = ["record_type", "record_id", "url", "digest", "refers_to"]
 INDEX_SCHEMA = "file string, offset long, length long, " + ", ".join(f"{c} string" for c in INDEX_FIELDS)
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -63,8 +59,8 @@ def page_of(uri: Column) -> Column:
     return F.nullif(F.regexp_extract(uri, r"^<urn:page:(.*)>$", 1), F.lit(""))
 
 
-def write_archives(pages: DataFrame, path: str, fetched_at: dt.datetime | None = None) -> None:
-    """Write a WARC record for every row of ``pages`` (page_id, url, html) into a new folder of archives.
+def archive_records(pages: DataFrame, fetched_at: dt.datetime | None = None) -> DataFrame:
+    """The WARC record of every row of ``pages`` (page_id, url, html) as text, with its index fields.
 
     Payloads are the html in UTF-8, empty for null. Of pages with equal payloads of 100 bytes or more the smallest id gets the
     response record and the others revisit it. Line breaks in a URL are escaped and a null URL is
@@ -72,39 +68,76 @@ def write_archives(pages: DataFrame, path: str, fetched_at: dt.datetime | None =
     """
     when = (fetched_at or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", F.sha2("html", 256)).join(find_copies(rows), ["page_id", "digest"], "left")
+    rows = rows.withColumn("sha256", F.sha2("html", 256)).join(find_copies(rows).withColumnRenamed("digest", "sha256"), ["page_id", "sha256"], "left")
     revisit = F.col("refers_to").isNotNull()
+    rows = rows.select(
+        F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")).alias("record_type"),
+        record_uri(F.col("page_id")).alias("record_id"),
+        F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
+        F.concat(F.lit("sha256:"), F.col("sha256")).alias("digest"),
+        F.when(revisit, record_uri(F.col("refers_to"))).alias("refers_to"),
+        F.when(revisit, F.lit("")).otherwise(F.col("html")).alias("body"),
+        F.concat(
+            F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n")
+        ).alias("http"),
+    )
 
     def header(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
-    http = F.concat(
-        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n")
-    )
-    block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
-        header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        header("WARC-Record-ID", record_uri(F.col("page_id"))),
+        header("WARC-Type", F.col("record_type")),
+        header("WARC-Record-ID", F.col("record_id")),
         header("WARC-Date", F.lit(when)),
-        header("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        header("WARC-Refers-To", F.when(revisit, record_uri(F.col("refers_to")))),
-        header("WARC-Profile", F.when(revisit, F.lit(_REVISIT_PROFILE))),
+        header("WARC-Target-URI", F.col("url")),
+        header("WARC-Payload-Digest", F.col("digest")),
+        header("WARC-Refers-To", F.col("refers_to")),
+        header("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit(_REVISIT_PROFILE))),
         header("Content-Type", F.lit("application/http;msgtype=response")),
-        header("Content-Length", F.octet_length("block").cast("string")),
+        header("Content-Length", (F.octet_length("http") + F.octet_length("body")).cast("string")),
         F.lit("\r\n"),
-        F.col("block"),
+        F.col("http"),
+        F.col("body"),
+        F.lit(RECORD_END),
     )
-    rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    return rows.select(*INDEX_FIELDS, record.alias("record"))
 
 
-def _open(file: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(file)
-    return system.open_input_file(path)
+def write_archives(records: DataFrame, path: str, index_path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write ``archive_records`` into archives in the folder ``path`` and their index, with ``INDEX_SCHEMA``, to ``index_path``.
 
+    ``offset`` and ``length`` are a record's compressed bytes in ``file``. An archive is closed once it has ``archive_bytes``.
+    """
 
-def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(path)
+        system.create_dir(folder, recursive=True)
+        stream, name, offset = None, "", 0
+        for batch in batches:
+            files, offsets, lengths = [], [], []
+            for record in batch.column("record"):
+                if stream is None or offset >= archive_bytes:
+                    if stream is not None:
+                        stream.close()
+                    name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+                    stream = system.open_output_stream(f"{folder}/{name}", compression=None)
+                packer = zlib.compressobj(wbits=GZIP)
+                member = packer.compress(record.as_buffer()) + packer.flush()
+                stream.write(member)
+                files.append(f"{path}/{name}")
+                offsets.append(offset)
+                lengths.append(len(member))
+                offset += len(member)
+            places = [pa.array(files, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*places, *[batch.column(c) for c in INDEX_FIELDS]], ["file", "offset", "length", *INDEX_FIELDS])
+        if stream is not None:
+            stream.close()
+
+    records.mapInArrow(write, INDEX_SCHEMA).write.parquet(index_path)
+
+
+def _headers(stream: io.BytesIO) -> dict[str, str]:
     """Header fields up to the next empty line, names in lower case."""
     fields = {}
     while line := stream.readline().rstrip(b"\r\n"):
@@ -113,34 +146,6 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return fields
 
 
-def index_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the uncompressed archives in a folder, with ``INDEX_SCHEMA``.
-
-    ``offset`` and ``length`` are the record's bytes in ``file``, without the mark that ends it. Headers that a record lacks are null.
-    Each archive is read by one task, which keeps one record's headers in memory and skips the payloads.
-    """
-
-    shape = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())] + [(c, pa.string()) for c in INDEX_FIELDS])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.column("path").to_pylist():
-                rows, offset = [], 0
-                with io.BufferedReader(_open(file), 1 << 20) as stream:
-                    while fields := _headers(stream):
-                        length = stream.tell() + int(fields["content-length"]) - offset
-                        rows.append({"file": file, "offset": offset, "length": length} | {c: fields.get(name) for c, name in INDEX_FIELDS.items()})
-                        offset += length + len(RECORD_END)
-                        stream.seek(offset)
-                        if len(rows) == INDEX_BATCH:
-                            yield pa.RecordBatch.from_pylist(rows, shape)
-                            rows = []
-                yield pa.RecordBatch.from_pylist(rows, shape)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
-    return files.mapInArrow(scan, INDEX_SCHEMA)
-
-
 def _joined_ranges(files: list[str], offsets: list[int], lengths: list[int]) -> Iterator[tuple[int, int]]:
     """Cut sorted byte ranges into runs of rows (first, end) that are read at once."""
     first = 0
@@ -166,14 +171,16 @@ def read_records(index: DataFrame) -> DataFrame:
         for batch in batches:
             files, offsets, lengths = (batch.column(c).to_pylist() for c in ("file", "offset", "length"))
             for first, end in _joined_ranges(files, offsets, lengths):
-                with _open(files[first]) as stream:
-                    data = stream.read_at(offsets[end - 1] + lengths[end - 1] - offsets[first], offsets[first])
+                system, path = fs.FileSystem.from_uri(files[first])
+                with system.open_input_file(path) as archive:
+                    data = archive.read_at(offsets[end - 1] + lengths[end - 1] - offsets[first], offsets[first])
                 payloads, sizes = [], []
                 for i in range(first, end):
-                    stream = io.BytesIO(data[offsets[i] - offsets[first] : offsets[i] - offsets[first] + lengths[i]])
+                    at = offsets[i] - offsets[first]
+                    stream = io.BytesIO(zlib.decompress(data[at : at + lengths[i]], GZIP))
                     record = _headers(stream)
                     http = _headers(stream) if record.get("content-type", "").startswith("application/http") else {}
-                    payload = stream.read()
+                    payload = stream.read()[: -len(RECORD_END)]
                     sizes.append(int(http.get("content-length", len(payload))))
                     payloads.append(None if record["warc-type"] == "revisit" else payload)
                 part = batch.slice(first, end - first)
