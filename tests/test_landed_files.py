@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from wattline.plans import jobs
 from wattline.sources.landed import read_landed_files
+from wattline.sources.stores import read_or_empty
 
 
 def test_line_numbers_survive_split_files(spark, scratch):
@@ -28,3 +30,17 @@ def test_line_numbers_survive_split_files(spark, scratch):
         assert expected[r.file_name][r.line_no - 1] == r.line
     assert len({r.line_id for r in got}) == 9000
     assert len({(r.file_name, r.received_at) for r in got}) == 3
+
+
+def test_a_load_numbers_lines_after_parsing_them(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    # Invented lines: the later of two values for one interval counts, and only rejected lines keep their text.
+    with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as file:
+        file.write("no reading\n" + "".join(f"70400000000000001,1/5/2024, 0:00, 0:15,{kwh}.000,A\n" for kwh in (3, 1, 2)))
+    report = jobs.ingest_files(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/q")
+    assert (report.lines_read, report.accepted, report.rejected) == (4, 3, 1)
+    assert [int(r.usage_kwh) for r in jobs.read_readings_table(spark, f"{scratch}/t").collect()] == [2]
+    quarantined = read_or_empty(spark, f"{scratch}/q", jobs.QUARANTINE_SCHEMA).collect()
+    assert [(r.file_name, r.line_no, r.line) for r in quarantined] == [("a.csv", 1, "no reading")]
+    stored = read_landed_files(spark, f"{scratch}/in", jobs.parse_for_load).orderBy("line_no").collect()
+    assert [r.line for r in stored] == ["no reading", None, None, None]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from oracle import compare
 from rows import lines_df
 from wattline.operators import intervals, readings, usage
 from wattline.plans import jobs
-from wattline.sources.stores import read_or_empty
+from wattline.sources.stores import read_or_empty, versions
 from wattline.streaming import ingest as stream
 from wattline.streaming import queries as streams
 
@@ -23,6 +24,7 @@ LATE = [
     "70400000000000001,1/5/2024, 0:15, 0:30,0.250,A",
     "70400000000000002,1/6/2024, 0:00, 0:15,1.000,a",
 ]
+DAY_BEFORE = "70400000000000001,1/4/2024, 0:00, 0:15,7.000,A"
 
 
 def _rows(df):
@@ -94,3 +96,18 @@ def test_a_replayed_batch_leaves_late_counts_as_they_are(spark, scratch):
     for run in ("first", "replay"):  # a new checkpoint makes the second run start again with the same batch number
         stream.start_late_arrivals(stream.read_line_stream(spark, f"{scratch}/in"), f"{scratch}/late", f"{scratch}/{run}").awaitTermination()
     assert sorted(r.late_lines for r in stream.read_late_arrivals(spark, f"{scratch}/late").collect()) == [1, 1]
+
+
+def test_a_stream_removes_what_it_replaced_but_nothing_older(spark, scratch):
+    day = "70400000000000001,1/5/2024, 0:{:02}, 0:30,{}.000,A"
+    table = f"{scratch}/t"
+    jobs.ingest_lines(spark, lines_df(spark, [day.format(0, 9), DAY_BEFORE], "old.csv", dt.datetime(2024, 1, 6), 900), table, f"{scratch}/q")
+    older = sorted(os.listdir(f"{table}/{versions(spark, table)[0]}"))
+    for i in range(6):
+        lines_df(spark, [day.format(i % 4 * 15, i)], f"{i}.csv", dt.datetime(2024, 2, 1 + i), i).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    query = stream.start_stream_ingest(stream.read_line_stream(spark, f"{scratch}/in", 1), table, f"{scratch}/q", f"{scratch}/cp", keep_versions=2)
+    query.awaitTermination()
+    names = versions(spark, table)
+    assert len(names) == 3 and sorted(os.listdir(f"{table}/{names[0]}")) == older
+    stored = {(r.usage_date.day, r.daypart): int(r.usage_kwh) for r in jobs.read_readings_table(spark, table).collect()}
+    assert stored == {(4, 0): 7, (5, 0): 4, (5, 1): 5, (5, 2): 2, (5, 3): 3}

@@ -119,10 +119,15 @@ def ingest_lines(
     return ingest_parsed(spark, parse_once(lines), table_path, quarantine_path, report, legacy_store)
 
 
+def parse_for_load(lines: DataFrame) -> DataFrame:
+    """Parsed lines that keep their raw text only where they are rejected."""
+    return intervals.parse_lines(lines).withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+
+
 def parse_once(lines: DataFrame) -> DataFrame:
-    """Parsed lines, stored in the checkpoint folder so that every later step reads the one result."""
+    """``parse_for_load``, stored in the checkpoint folder so that every later step reads the one result."""
     checkpoint_dir(lines.sparkSession)
-    return intervals.parse_lines(lines).checkpoint()
+    return parse_for_load(lines).checkpoint()
 
 
 def ingest_parsed(
@@ -164,7 +169,7 @@ def ingest_parsed(
 
 def ingest_files(spark: SparkSession, paths: list[str] | str, table_path: str, quarantine_path: str) -> LoadReport:
     """Load landed interval files (text, six positional fields) into the readings table."""
-    return ingest_lines(spark, read_landed_files(spark, paths), table_path, quarantine_path)
+    return ingest_parsed(spark, read_landed_files(spark, paths, parse_for_load), table_path, quarantine_path)
 
 
 def pending_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -253,7 +258,8 @@ def import_summary_lines(
     legacy_summary: DataFrame | None = None,
 ) -> None:
     """Bulk-import summary CSV lines: quarantine bad lines, skip headers, replace rows by key."""
-    parsed = summary.parse_summary_lines(lines)
+    checkpoint_dir(spark)
+    parsed = summary.parse_summary_lines(lines).checkpoint()
     bad = parsed.where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit("header")))
     quarantined = bad.select(
         "line_id", "file_name", "line_no", "line", "reject_reason", F.pmod(F.xxhash64("file_name"), F.lit(16)).cast("string").alias("file_group")

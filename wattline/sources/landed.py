@@ -10,19 +10,29 @@ lines — and are broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.session import checkpoint_dir
+
 _PARTITION_SHIFT = 33
 
 
-def read_landed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_landed_files(
+    spark: SparkSession, paths: list[str] | str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Interval lines of text files: ``line_id, file_name, line_no, received_at, line``.
 
+    ``prepare`` gets the lines (``line`` and columns that it must keep) before they are stored and numbered. It may add
+    columns and change ``line``, but not drop, add or reorder rows.
+
     ``file_name`` is the file's base name, ``received_at`` its modification
     time as local wall-clock time, ``line_no`` the 1-based position in the file
     and ``line_id`` a stable hash of file path and position.
     """
+    checkpoint_dir(spark)
     raw = (
         spark.read.option("lineSep", "\n")
         .text(paths)
@@ -34,6 +44,7 @@ def read_landed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("_mtime"),
             F.monotonically_increasing_id().alias("_mid"),
         )
+        .transform(prepare)
         .checkpoint(eager=True)
     )
     splits = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -53,5 +64,5 @@ def read_landed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         "file_name",
         line_no.alias("line_no"),
         F.col("_mtime").cast("timestamp_ntz").alias("received_at"),
-        "line",
+        *[c for c in raw.columns if not c.startswith("_") and c != "file_name"],
     )

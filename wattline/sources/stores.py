@@ -12,7 +12,8 @@ a run that stops before that leaves the table as it was, and a rerun writes the
 * Rows are range-partitioned by ``(date, meter)`` before the write, so each
   task writes one or two date partitions and files are sorted by meter, which
   lets Parquet row-group statistics skip files for single-meter lookups.
-* Replaced partitions of older versions stay on disk until someone removes them.
+* Replaced partitions stay on disk, so readers that are under way can finish. A job that keeps running removes
+  those that it wrote itself (``remove_replaced``); those of finished jobs are left to whoever runs the warehouse.
 
 One writer per table is assumed.
 """
@@ -46,6 +47,28 @@ def current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all versions of the table at ``path``, oldest first, finished or not."""
+    return sorted(name for name in _children(spark, path) if name.startswith(VERSION))
+
+
+def remove_replaced(spark: SparkSession, path: str, before_run: list[str], keep: int) -> None:
+    """Delete partitions that newer ones have replaced, of versions that the calling job wrote itself.
+
+    ``before_run`` are the table's ``versions`` when the job began; they and the newest ``keep`` versions stay as they are.
+    """
+    own = [name for name in versions(spark, path) if name not in before_run]
+    current = set(current_partitions(spark, path).values())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for name in own[: max(len(own) - keep, 0)]:
+        partitions = {folder for k, folder in _children(spark, f"{path}/{name}").items() if "=" in k}
+        for folder in partitions - current:
+            fs.delete(hadoop(folder), True)
+        if not partitions & current:
+            fs.delete(hadoop(f"{path}/{name}"), True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a keyed table with published rows."""
     return bool(current_partitions(spark, path))
@@ -68,7 +91,7 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_version(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str]) -> None:
     """Write the partitions in ``df`` as the table's next version."""
-    used = [int(name.removeprefix(VERSION)) for name in _children(df.sparkSession, path) if name.startswith(VERSION)]
+    used = [int(name.removeprefix(VERSION)) for name in versions(df.sparkSession, path)]
     order = [partition_col, *cluster_cols]
     (
         df.repartitionByRange(*order)

@@ -13,6 +13,9 @@ applied with ``foreachBatch`` as the same keyed upserts the batch ingest uses:
 * daily totals (optional): created once from the whole readings table, then
   only the meter-days each batch touched are recomputed and replaced.
 
+A running stream removes the partitions that it wrote and later replaced, except those of its latest batches, so neither
+the disk nor the time of a read grows with the number of batches.
+
 Every write is an idempotent upsert, so a micro-batch that is replayed after
 a failure, or a restart from the checkpoint, neither loses nor duplicates
 rows. Counters that only grow (arrivals per landing day, late meter-days) use
@@ -30,7 +33,7 @@ from wattline.operators import intervals
 from wattline.operators.usage import daily_usage
 from wattline.plans import jobs
 from wattline.schemas import schema
-from wattline.sources.stores import newest_per_key, read_or_empty, table_exists, upsert_partitioned
+from wattline.sources.stores import newest_per_key, read_or_empty, remove_replaced, table_exists, upsert_partitioned, versions
 from wattline.sources.tables import INTERVAL_LINES_SCHEMA
 
 DAILY_TOTALS_SCHEMA = schema(
@@ -43,6 +46,8 @@ LATE_ARRIVALS_SCHEMA = schema(
     "esiid STRING, usage_date DATE, batch_id BIGINT, late_lines BIGINT, max_lag INT, last_received TIMESTAMP_NTZ"
 )
 
+KEEP_VERSIONS = 20
+
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of interval lines from Parquet files landing in ``landing``."""
@@ -106,26 +111,33 @@ def start_stream_ingest(
     totals_path: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Start loading a stream of lines into the readings table (and daily totals).
 
     ``available_now`` processes what has landed and stops; otherwise a
-    ``processing_time`` trigger keeps the query running.
+    ``processing_time`` trigger keeps the query running. Readers have ``keep_versions`` batches of time before
+    partitions that were replaced meanwhile disappear.
     """
     spark = lines.sparkSession
     if totals_path is not None:
         create_daily_totals(spark, table_path, totals_path)
+    tables = [path for path in (table_path, quarantine_path, totals_path) if path is not None]
+    before_run = {path: versions(spark, path) for path in tables}
 
     def each_batch(batch: DataFrame, _epoch: int) -> None:
         apply_line_batch(spark, batch, table_path, quarantine_path, totals_path)
+        for path in tables:
+            remove_replaced(spark, path, before_run[path], keep_versions)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def _upsert_sink(path: str, table_schema, key: list[str], partition_col: str):
+def _upsert_sink(spark: SparkSession, path: str, table_schema, key: list[str], partition_col: str):
     columns = [f.name for f in table_schema.fields]
+    before_run = versions(spark, path)
 
     def each_batch(batch: DataFrame, _epoch: int) -> None:
         upsert_partitioned(
@@ -137,6 +149,7 @@ def _upsert_sink(path: str, table_schema, key: list[str], partition_col: str):
             [c for c in key if c != partition_col],
             newest_per_key(key, F.col("_incoming"), columns),
         )
+        remove_replaced(spark, path, before_run, KEEP_VERSIONS)
 
     return each_batch
 
@@ -158,7 +171,7 @@ def start_arrival_counts(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(path, ARRIVAL_COUNTS_SCHEMA, ["received_date"], "received_date"))
+        .foreachBatch(_upsert_sink(lines.sparkSession, path, ARRIVAL_COUNTS_SCHEMA, ["received_date"], "received_date"))
         .option("checkpointLocation", checkpoint)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -175,7 +188,7 @@ def start_late_arrivals(
     accepted = intervals.accepted_lines(intervals.parse_lines(lines))
     lag = F.date_diff(F.to_date("received_at"), F.col("usage_date"))
     late = accepted.where(lag > max_lag_days).withColumn("lag_days", lag.cast("int"))
-    store = _upsert_sink(path, LATE_ARRIVALS_SCHEMA, ["esiid", "usage_date", "batch_id"], "usage_date")
+    store = _upsert_sink(lines.sparkSession, path, LATE_ARRIVALS_SCHEMA, ["esiid", "usage_date", "batch_id"], "usage_date")
 
     def each_batch(batch: DataFrame, number: int) -> None:
         numbered = batch.withColumn("batch_id", F.lit(number).cast("bigint"))
