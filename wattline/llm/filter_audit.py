@@ -17,6 +17,8 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import checkpoint_dir
+
 FILTERS = "ABCDE"
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
@@ -110,6 +112,8 @@ def audit_orders(failures: DataFrame, filters: str = FILTERS) -> DataFrame:
     filter only), good_lost and toxic_lost (removed by it), shapley (removed by its filter over all orders).
     """
     n, spark = len(filters), failures.sparkSession
+    checkpoint_dir(spark)
+    failures = failures.checkpoint()  # a few rows per part, used twice
     changes = [(m, s, r, c) for m in range(1, 2**n) for (s, r), c in removal_changes(m, n).items() if c and r < factorial(n)]
     orders = [(r, "".join(p), s + 1, filters.index(f)) for r, p in enumerate(permutations(filters)) for s, f in enumerate(p)]
     moves = (
