@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from wattline.operators import demand, intervals, lookback, quality, readings, report, restatements, roster, search, series, summary, usage
+from wattline.operators import demand, history, intervals, legacy_sync, lookback, quality, readings, report, restatements, roster, search, series, summary, usage
 from wattline.operators import weather_models
 from wattline.plans import queries as q
 
@@ -94,6 +94,8 @@ JOB_CASES = [
     ("usage_report_backfill", report.USAGE_REPORT_BACKFILL_SQL),
     ("refresh_summary_store", restatements.REFRESH_SUMMARY_STORE_SQL),
     ("usage_data_file", report.USAGE_DATA_FILE_SQL),
+    ("reading_history", history.READING_HISTORY_SQL),
+    ("legacy_store_sync", legacy_sync.LEGACY_STORE_SYNC_SQL),
 ]
 
 # The irregular copy (nulls, repeated rows and keys) for the queries most exposed to them.
@@ -115,6 +117,8 @@ ODD_CASES = [
     "refresh_summary_store",
     "curtailment_result",
     "coincident_peak_share",
+    "reading_history",
+    "legacy_store_sync",
 ]
 
 

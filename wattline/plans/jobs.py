@@ -18,7 +18,9 @@ from wattline.schemas import schema
 
 from wattline.functions.parsing import TEMP_SENTINEL, TEMP_TYPE
 from wattline.operators import intervals, readings, summary
+from wattline.operators.history import VERSION_COLUMNS, reading_versions, readings_as_known
 from wattline.operators.intervals import flag_count_columns
+from wattline.operators.legacy_sync import apply_changes, store_changes
 from wattline.operators.lookback import lookback_summary
 from wattline.operators.report import export_fields, usage_report, usage_report_for_anchors
 from wattline.operators.restatements import stale_summary_rows
@@ -47,6 +49,10 @@ SUMMARY_QUARANTINE_SCHEMA = schema(
 WEEKDAY_AVERAGE_SCHEMA = schema(
     "esiid STRING, account_id BIGINT, anchor_date DATE, weekday STRING, avg_usage DOUBLE"
 )
+HISTORY_SCHEMA = schema(
+    "esiid STRING, usage_date DATE, start_ts TIMESTAMP_NTZ, number INT, usage_kwh DECIMAL(18,6), flag STRING, "
+    "known_from TIMESTAMP_NTZ, known_to TIMESTAMP_NTZ, file_name STRING, line_no INT"
+)
 LEDGER_SCHEMA = schema("file_name STRING, first_received TIMESTAMP_NTZ, lines BIGINT, loaded_at TIMESTAMP")
 
 
@@ -86,6 +92,41 @@ def _latest_reading(rows: DataFrame) -> DataFrame:
     return newest_per_key(readings.KEY, readings.arrival_order(), readings.TABLE_COLUMNS)(rows)
 
 
+def load_reading_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add rows in table form to the history of readings at ``path``, which the first load creates.
+
+    New values add versions and close those they replace; lines that were loaded before add nothing. Loads must come in
+    order of arrival, each with all lines received up to some moment. Only the usage dates of ``rows`` are rewritten.
+    """
+
+    def numbered(entries: DataFrame) -> DataFrame:
+        return reading_versions(entries).withColumnRenamed("version", "number")  # the table's folders use the name
+
+    def resolve(versions: DataFrame) -> DataFrame:
+        return numbered(versions.withColumnRenamed("known_from", "received_at"))
+
+    upsert_partitioned(spark, numbered(rows), path, HISTORY_SCHEMA, "usage_date", ["esiid", "start_ts"], resolve)
+
+
+def read_reading_history(spark: SparkSession, path: str, moment: str | dt.datetime | None = None) -> DataFrame:
+    """All versions of the readings, or with ``moment`` the readings as they were known then."""
+    versions = read_or_empty(spark, path, HISTORY_SCHEMA).withColumnRenamed("number", "version").select("usage_date", *VERSION_COLUMNS)
+    return versions if moment is None else readings_as_known(versions, moment)
+
+
+def sync_legacy_store(spark: SparkSession, store: DataFrame, readings_df: DataFrame, path: str) -> DataFrame:
+    """Write the changes that the old text store needs to a new folder, prove that they suffice, and return them.
+
+    Puts are whole items with the store's seven texts. The changes are applied to a copy of the store's rows; if anything
+    still differed after that, the job would fail.
+    """
+    store_changes(store, readings_df).write.parquet(path)
+    changes = spark.read.parquet(path)
+    if not store_changes(apply_changes(store, changes), readings_df).isEmpty():
+        raise ValueError("the store would still differ from the readings after these changes")
+    return changes
+
+
 def write_quarantine(spark: SparkSession, parsed: DataFrame, path: str) -> None:
     """Upsert rejected lines, keyed by ``line_id``, partitioned by the day they landed."""
     rejected = intervals.quarantine_lines(parsed).withColumn("received_date", F.to_date("received_at"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattline.operators import (
     approx,
     demand,
+    history,
     intervals,
     lookback,
     profiles,
@@ -28,6 +29,7 @@ from wattline.operators import (
     weather_models,
 )
 from wattline.functions.formatting import SOURCE_DATE_FORMAT
+from wattline.functions.parsing import parse_kwh
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
 from wattline.session import new_work_location
@@ -443,6 +445,23 @@ def incremental_file_ingest(spark: SparkSession, root: str, runs_before_catch_up
     return jobs.read_readings_table(spark, table)
 
 
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value each interval ever had, from a history table loaded from the legacy store and all lines."""
+    m = MeterInputs(spark, root)
+    table = f"{new_work_location(spark, 'history')}/history"
+    rows = readings.store_table_rows(m.store_readings).unionByName(readings.line_table_rows(m.parsed_lines))
+    jobs.load_reading_history(spark, rows, table)
+    return jobs.read_reading_history(spark, table).select(*history.VERSION_COLUMNS)
+
+
+def legacy_store_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Writes and deletions that bring the old keyed readings store up to date."""
+    m = MeterInputs(spark, root)
+    path = f"{new_work_location(spark, 'store-sync')}/changes"
+    changes = jobs.sync_legacy_store(spark, m.tables.meter_readings, m.readings, path)
+    return changes.select("esiid", "usage_date_time", "op", parse_kwh(F.col("usage_kwh")).alias("usage_kwh"), "estimated_actual")
+
+
 def _summary_table(spark: SparkSession, m: MeterInputs, work: str) -> str:
     table = f"{work}/summary"
     jobs.create_summary_table(spark, m.tables.daily_summary, table)
