@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ from wattline.session import checkpoint_dir
 
 PERCENT = 75
 BANDS, ROWS = 48, 5
-SHARD_SHINGLES = 4_000_000
+SHARD_SHINGLES = 1_000_000
 SHARED_DEPTH = 32
+SLICE_BYTES = 1 << 18  # text looked at together; shingles need many times its memory
 
 _FLIPS, _FACTORS = np.random.default_rng(5).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 _FACTORS |= np.uint32(1)
@@ -50,7 +50,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in slices(batch.column("text")):
+            for low, high, data, offsets in slices(batch.column("text"), SLICE_BYTES):
                 sets = shingle_sets(data, offsets)
                 ids = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -117,10 +117,13 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
     return group
 
 
-def _join_shards(rows: pd.DataFrame) -> pd.DataFrame:
-    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-    first = rows["set_id"].groupby(similar_groups(sets)).transform("min")
-    return pd.DataFrame({"a": rows["set_id"], "b": first})
+def _join_shards(rows: pa.Table) -> pa.Table:
+    """Each set with the smallest set of its component among ``rows``."""
+    ids = rows["set_id"].to_numpy()
+    groups = similar_groups([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]])
+    first = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(first, groups, ids)
+    return pa.table({"a": ids, "b": first[groups]})
 
 
 def _shingle_rows(rows: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def _shingle_rows(rows: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in slices(batch.column("text")):
+            for low, high, data, offsets in slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(low, high - low)
                 sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in ("family", "shards", "set_id")] + [sets], ["family", "shards", "set_id", "shingles"])
@@ -162,7 +165,7 @@ def link_similar(docs: DataFrame, shard_shingles: int = SHARD_SHINGLES) -> DataF
     cells = shingled.withColumn("shard", shard).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     links = (
         cells.groupBy("family", F.least("shard", "other").alias("left"), F.greatest("shard", "other").alias("right"))
-        .applyInPandas(_join_shards, "a long, b long")
+        .applyInArrow(_join_shards, "a long, b long")
         .where("a <> b")
         .distinct()
         .checkpoint()
