@@ -63,7 +63,8 @@ def test_shared_lines_go_beside_an_article_and_over_short_texts(spark):
     rows += [(20 + i, f"http://c.com/{i}", f"<div>Menu</div>{story if i < 2 else f'<p>Other {i}</p>'}<p>Seen {i} times</p>") for i in range(4)]
     rows += [(30 + i, f"http://d.com/{i}", story) for i in range(4)]
     pages = spark.createDataFrame([(*r, "h", "b") for r in rows], PAGES)
-    text = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    text, *others = ({r.page_id: r.text for r in page_text.extract_main_text(pages, block_pages=size).collect()} for size in (128, 1, 3))
+    assert others == [text, text]
     assert [text[i] for i in range(2)] == ["Story 0", "Story 1"]
     assert [text[10 + i] for i in range(4)] == [f"Short {i}" for i in range(4)]
     carried = story[3:-5]
@@ -89,6 +90,20 @@ def test_left_out_regions_end_where_html_implies_it():
         assert [line[1:] for line in page_text.page_lines(html) if line[0] != page_text.ASIDE] == kept, html
 
 
+def test_frames_with_a_menus_name_keep_what_they_hold():
+    story = "A story told at some length. " * 5
+    for html, kept in {
+        '<form id="aspnetForm"><nav>Menu</nav><article>Story</article><input></form>': ["Story"],
+        f'<div class="sidebar-right site"><p>{story}</p><nav>Menu</nav></div>': [story],
+        f'<div class="menu-closed"><div class="menu">Menu</div><article>{story}</article><div class="comments">Nice</div></div>': [story],
+        '<article><h1 class="header-title">Head</h1><section class="related-work">Work</section><div class="related-posts">More</div></article>': ["Head", "Work"],
+        f'<article>{story}</article><div class="related"><article>Another story</article></div>': [story],
+        f'<p>{story}</p><form><p>Name</p></form><div class="comments">{story * 9}</div>': [story],
+        '<div class="ad"><span>Buy<p>more</span>now</div>One<b class="share">Share</b>Two': ["One", "Two"],
+    }.items():
+        assert [line[1:] for line in page_text.page_lines(html) if line[0] != page_text.ASIDE] == [k.strip() for k in kept], html
+
+
 def test_aliases_keep_query_strings_apart_and_follow_relative_targets(spark):
     rules = spark.createDataFrame([("spam.net", "/", "block")], "host string, path string, verdict string")
     link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'

@@ -6,19 +6,22 @@ share is the site's template and goes, with one exception: lines inside ``<artic
 there a shared line means that the neighbour carries the same article. What the page itself marks as menu,
 advert, comments or the like goes as well, shared or not.
 
-Pages are handled in blocks of neighbours, so a site of any size is spread over many tasks.
+Pages are handled in blocks, each with a few more pages on both sides, so a site of any size is spread over many tasks
+and every page sees the same neighbours wherever the blocks are cut.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.sizing import broadcast_if_small
@@ -26,6 +29,7 @@ from wattline.llm.urls import url_host, url_path
 from wattline.operators.ordering import number_rows
 
 BLOCK_PAGES = 128
+REACH = 8  # pages on each side that tell what the template is when the next page is a copy
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
@@ -36,6 +40,14 @@ _ASIDE_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header "
     "masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+# A name such as "related-posts" tells more than "related-work"; these last parts make sure.
+_PART_NAMES = set(
+    "area articles banner bar box button buttons container content form icons items links list news posts section signup slot stories topics unit widget wrap wrapper".split()
+)
+_COMMENT_NAMES = {"comment", "comments", "disqus"}
+# Elements around whole pages often have a name such as "menu-closed" or "sidebar-right".
+_FRAME_TAGS = {"div", "section", "form"}
+_FRAME_NAMES = {"menu", "nav", "navbar", "navigation", "sidebar", "header", "footer", "masthead"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog"}
 
 # End tags that HTML lets authors omit. A start tag ends the nearest open element of the first set, unless one of
@@ -63,23 +75,53 @@ _HOLDERS = dict.fromkeys(_GROUPS, {"table"}) | {"tr": _GROUPS | {"table"}, "td":
 ARTICLE, ASIDE, OPEN = "a", "x", "o"
 
 
+@dataclass
+class _Region:
+    """An open element that is left out or an article: its place among the open elements and the text in it so far."""
+
+    place: int
+    may_hold_article: bool = False
+    may_hold_page: bool = False
+    length: int = 0
+
+
 class _Lines(HTMLParser):
-    """Collects the text of each block as one line, marked with where it stands."""
+    """Collects the text of each block as one line, with the regions in which it stands."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[str] = []
+        self.found: list[tuple[str, bool, list[_Region]]] = []  # text, in an article, regions that are left out
         self.parts: list[str] = []
         self.open: list[str] = []  # elements without an end so far; inline ones only inside what is left out
         self.counts: Counter[str] = Counter()
-        self.aside: int | None = None  # place in ``open`` of the element that is left out
-        self.articles: list[int] = []
+        self.asides: list[_Region] = []
+        self.articles: list[_Region] = []
+        self.frames: dict[int, list[_Region]] = {}  # regions around each article
+        self.all_articles: list[_Region] = []
 
     def finish_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((ASIDE if self.aside is not None else ARTICLE if self.articles else OPEN) + text)
+            self.found.append((text, bool(self.articles), self.asides.copy()))
+            for region in self.asides + self.articles:
+                region.length += len(text)
         self.parts = []
 
+    def lines(self) -> list[str]:
+        """All lines, each after the mark that says where it stands.
+
+        What only has the name of a menu or the like is not left out if it holds the page's longest article or, on a page
+        without articles, most of the text.
+        """
+        kept = set()
+        if self.all_articles:
+            kept = {id(r) for r in self.frames[id(max(self.all_articles, key=lambda r: r.length))] if r.may_hold_article}
+        else:
+            total = sum(len(text) for text, _, asides in self.found if all(r.may_hold_page for r in asides))
+            kept = {id(r) for _, _, asides in self.found for r in asides if r.may_hold_page and 2 * r.length > total}
+        return [
+            (ASIDE if any(id(r) not in kept for r in asides) else ARTICLE if article else OPEN) + text for text, article, asides in self.found
+        ]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
@@ -88,13 +130,15 @@ class _Lines(HTMLParser):
         self._end_implied(tag)
         if tag in _VOID:
             return
-        if self.aside is None:
-            if self._is_aside(tag, dict(attrs)):
-                self.finish_line()
-                self.aside = len(self.open)
-            elif tag in ("article", "main"):
-                self.articles.append(len(self.open))
-        if tag not in _INLINE or self.aside is not None:
+        if tag in ("article", "main"):
+            article = _Region(len(self.open))
+            self.articles.append(article)
+            self.all_articles.append(article)
+            self.frames[id(article)] = self.asides.copy()
+        elif (aside := self._as_aside(tag, dict(attrs))) is not None:
+            self.finish_line()
+            self.asides.append(aside)
+        if tag not in _INLINE or self.asides:
             self.open.append(tag)
             self.counts[tag] += 1
 
@@ -121,11 +165,11 @@ class _Lines(HTMLParser):
 
     def _end_from(self, place: int) -> None:
         """End the element at ``place`` and all inside it."""
-        if self.aside is not None and self.aside >= place:
+        if self.asides and self.asides[-1].place >= place:
             self.finish_line()
-            self.aside = None
-        while self.articles and self.articles[-1] >= place:
-            self.articles.pop()
+        for regions in (self.asides, self.articles):
+            while regions and regions[-1].place >= place:
+                regions.pop()
         self.counts.subtract(self.open[place:])
         del self.open[place:]
 
@@ -133,16 +177,22 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             self.handle_starttag(tag, attrs)
 
-    def _is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in ("html", "body", "article", "main"):
-            return False
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-").split()
-        return (
-            tag in _ASIDE
-            or (tag == "header" and not self.articles)
-            or (attrs.get("role") or "").lower() in _ASIDE_ROLES
-            or any(name in _ASIDE_NAMES or name.split("-")[0] in _ASIDE_NAMES for name in names)
-        )
+    def _as_aside(self, tag: str, attrs: dict[str, str | None]) -> _Region | None:
+        """The region that an element opens if it is left out."""
+        if tag in ("html", "body"):
+            return None
+        if (tag in _ASIDE and tag != "form") or (tag == "header" and not self.articles) or (attrs.get("role") or "").lower() in _ASIDE_ROLES - {"form"}:
+            return _Region(len(self.open))
+        names = {"form"} if tag == "form" or (attrs.get("role") or "").lower() == "form" else set()
+        if tag not in _HEADINGS:
+            for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().replace("_", "-").split():
+                first, *more = name.split("-")
+                if name in _ASIDE_NAMES or (first in _ASIDE_NAMES and ((first != "related" and not self.articles) or not _PART_NAMES.isdisjoint(more))):
+                    names.add(first)
+        if not names:
+            return None
+        frame = tag in _FRAME_TAGS and _COMMENT_NAMES.isdisjoint(names)
+        return _Region(len(self.open), frame, frame and names <= _FRAME_NAMES | {"form"})
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -152,9 +202,11 @@ class _Lines(HTMLParser):
         elif self.counts[tag]:
             # Blocks that began inside an inline element go on after its end.
             place = len(self.open) - 1 - self.open[::-1].index(tag)
-            if place == self.aside:
+            if any(r.place == place for r in self.asides):
                 self.finish_line()
-                self.aside = None
+                self.asides = [r for r in self.asides if r.place != place]
+            for region in self.asides + self.articles:
+                region.place -= region.place > place
             del self.open[place]
             self.counts[tag] -= 1
 
@@ -175,7 +227,7 @@ def page_lines(html: str | None) -> list[str]:
     parser.feed(html or "")
     parser.close()
     parser.finish_line()
-    return parser.lines
+    return parser.lines()
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -206,18 +258,19 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], neighbour: list[str], site: Counter[str]) -> str:
+def main_text(lines: list[str], neighbour: list[str], count_lines: Callable[[], Counter[str]]) -> str:
     """The page's own lines, one per row of text.
 
     If the neighbour shares over 90 percent of the article, or of all text outside marked regions on a page without
-    one, it may be a copy. Its lines alone do not tell the template then, so ``site`` decides, which says in how many different
-    pages of the site each line stands: the template is what about as many pages have as the page's most common line, and
+    one, it may be a copy. Its lines alone do not tell the template then, so ``count_lines`` decides, which says in how many different
+    pages around this one each line stands: the template is what about as many pages have as the page's most common line, and
     three at least. Where that would leave nothing, the shared lines stay.
     """
     shared = common_lines(lines, neighbour)
     free = [i for i, line in enumerate(lines) if line[0] != ASIDE]
     judged = [i for i in free if lines[i][0] == ARTICLE] or free
     if 10 * sum(len(lines[i]) for i in judged if i in shared) > 9 * sum(len(lines[i]) for i in judged):
+        site = count_lines()
         least = max(3, 0.9 * max(site[lines[i]] for i in free))
         shared = {i for i in shared if site[lines[i]] >= least}
         if shared.issuperset(free):
@@ -235,17 +288,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(block: pd.DataFrame) -> pd.DataFrame:
     rows = block.sort_values("position").to_dict("records")
-    sites: defaultdict[str, Counter[str]] = defaultdict(Counter)
-    for host, lines in {(r["host"], r["lines"]) for r in rows if r["lines"]}:
-        sites[host].update(set(lines.split("\n")))
-    out = []
+    places, out = [r["position"] for r in rows], []
     for i, row in enumerate(rows):
         if row["block"] != row["home"]:
             continue
         near = [r for r in rows[max(0, i - 1) : i] + rows[i + 1 : i + 2] if r["host"] == row["host"]]
         best = max(near, key=lambda r: len(commonprefix([r["path"], row["path"]])), default=None)
+
+        def count_lines(place: int = row["position"], host: str = row["host"]) -> Counter[str]:
+            around = rows[bisect_left(places, place - REACH) : bisect_right(places, place + REACH)]
+            return Counter(line for lines in {r["lines"] for r in around if r["host"] == host and r["lines"]} for line in set(lines.split("\n")))
+
         lines = row["lines"].split("\n") if row["lines"] else []
-        out.append((row["page_id"], row["url"], main_text(lines, best["lines"].split("\n") if best and best["lines"] else [], sites[row["host"]])))
+        out.append((row["page_id"], row["url"], main_text(lines, best["lines"].split("\n") if best and best["lines"] else [], count_lines)))
     return pd.DataFrame(out, columns=["page_id", "url", "text"])
 
 
@@ -254,13 +309,19 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
 
     A null page is empty; pages with null or odd URLs are neighbours of each other, and so are rows with the same id.
     """
-    located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    placed = number_rows(located.dropDuplicates(["page_id"]), ["host", "path", "page_id"]).withColumnRenamed("page_id", "id")
-    home = F.floor((F.col("position") - 1) / block_pages)
-    last = F.floor(F.col("position") / block_pages)  # differs from home for the last page of a block
-    first = F.floor((F.col("position") - 2) / block_pages)
-    numbered = pages.select("page_id", "url", "html").join(broadcast_if_small(placed), F.col("page_id").eqNullSafe(F.col("id"))).drop("id").withColumn("home", home)
+    host, path = url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
+    located = pages.select("page_id", host, path).dropDuplicates(["page_id"])
+    placed = number_rows(located, ["host", "path", "page_id"]).select(F.col("page_id").alias("id"), "position")
+    numbered = pages.select("page_id", "url", "html").join(broadcast_if_small(placed), F.col("page_id").eqNullSafe(F.col("id"))).drop("id")
     kinds = {f.name: f.dataType.simpleString() for f in numbered.schema}
     schema = ", ".join(f"{'lines' if c == 'html' else c} {kinds[c]}" for c in numbered.columns)
-    spread = numbered.mapInArrow(_parse, schema).withColumn("block", F.explode(F.array_distinct(F.array("home", last, first))))
+
+    def block_of(shift: int) -> Column:
+        return F.floor(F.greatest(F.col("position") - 1 + shift, F.lit(0)) / block_pages)
+
+    spread = (
+        numbered.mapInArrow(_parse, schema)
+        .select("*", host, path, block_of(0).alias("home"))
+        .withColumn("block", F.explode(F.sequence(block_of(-REACH), block_of(REACH))))
+    )
     return spread.groupBy("block").applyInPandas(_compare, f"page_id {kinds['page_id']}, url string, text string")

@@ -9,7 +9,8 @@ text, and over its most toxic expression of ``EXPRESSION`` characters. A logisti
 curve turns these two figures into a score.
 
 Characters are mapped to 32 symbols, so the count table has at most 2**20 entries per
-class however large the corpus is, while its counts cover every labelled document.
+class however large the corpus is, while its counts cover every labelled document. Letters of other alphabets share the
+symbols of a-z, spread by their code; texts seldom mix alphabets, so runs of them stay apart as those of Latin letters do.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ EXPRESSION = 12
 THRESHOLD = 0.7
 CALIBRATION_ROWS = 20_000
 
-# Letters in either case, digits as one symbol, bytes of other alphabets by their last two bits; the rest separates words.
+SLICE_BYTES = 1 << 18  # text looked at together; the figures of its runs need many times its memory
+
+# Letters in either case and digits as one symbol; other ASCII characters separate words.
 _SYMBOL = np.zeros(256, np.uint32)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[48:58] = 27
-_SYMBOL[128:] = 28 + (np.arange(128, 256) & 3)
 
 
 @dataclass
@@ -46,14 +48,33 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def _symbols(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbol of the character that starts at each byte, and whether one starts there."""
+    starts = (data & 0xC0) != 0x80
+    symbols = _SYMBOL[data]
+    at = np.flatnonzero(data >= 0xC0)
+    code = data[at].astype(np.uint32)
+    following = np.append(data, np.zeros(3, np.uint8))
+    for k in (1, 2, 3):
+        more = following[at + k]
+        inside = (more & 0xC0) == 0x80
+        for j in range(1, k):
+            inside &= (following[at + j] & 0xC0) == 0x80
+        code = np.where(inside, code << 6 | more & 0x3F, code)
+    symbols[at] = 1 + code * np.uint32(2654435761) // np.uint32(2**32 // 30 + 1)
+    return symbols, starts
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all character runs, with each document's first and end position among them."""
     docs = len(offsets) - 1
-    symbols = np.zeros(len(data) + docs + 1, np.uint32)
+    found, starts = _symbols(data)
+    offsets = np.append(0, np.cumsum(starts))[offsets]
+    symbols = np.zeros(int(offsets[-1]) + docs + 1, np.uint32)
     borders = offsets + np.arange(docs + 1)
     inside = np.ones(len(symbols), bool)
     inside[borders] = False
-    symbols[inside] = _SYMBOL[data]
+    symbols[inside] = found[starts]
     kept = np.ones(len(symbols), bool)
     kept[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0)
     borders = np.cumsum(kept)[borders] - 1
@@ -75,7 +96,7 @@ def count_runs(labelled: DataFrame) -> DataFrame:
         totals = np.zeros((2, SYMBOLS**ORDER), np.int64)
         for batch in batches:
             toxic = np.asarray(batch.column("toxic")).astype(bool)
-            for low, high, data, offsets in slices(batch.column("text")):
+            for low, high, data, offsets in slices(batch.column("text"), SLICE_BYTES):
                 codes, first, end = _runs(data, offsets)
                 steps = np.zeros(len(codes) + 1, np.int64)
                 for label in (False, True):
@@ -127,7 +148,7 @@ def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
 def features(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
     """Per text: the mean log ratio of all its runs and of its most toxic expression; 0 for empty texts."""
     out = np.zeros((len(column), 2))
-    for low, high, data, offsets in slices(column):
+    for low, high, data, offsets in slices(column, SLICE_BYTES):
         codes, first, end = _runs(data, offsets)
         sums = np.concatenate([[0.0], np.cumsum(ratios[codes], dtype=float)])
         length = end - first
