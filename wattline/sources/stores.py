@@ -38,18 +38,27 @@ def _children(spark: SparkSession, path: str) -> dict[str, str]:
     return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(folder)}
 
 
+def _matching(spark: SparkSession, path: str, pattern: str) -> list[list[str]]:
+    """Names, below the folder ``path``, of everything that matches ``pattern``; one call however much there is."""
+    jvm = spark.sparkContext._jvm
+    whole = jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")
+    matches = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(whole)
+    paths = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)) if matches else "{}"
+    depth = pattern.count("/") + 1
+    names = [text.split("/")[-depth:] for text in paths[1:-1].split(",")]
+    return [found for found in names if found[0].startswith(VERSION)]
+
+
 def current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
     """Folder of each partition (``column=value``) in the newest complete version that has it."""
-    found = {}
-    for name, version in sorted(_children(spark, path).items()):
-        if name.startswith(VERSION) and "_SUCCESS" in (inside := _children(spark, version)):
-            found.update({k: v for k, v in inside.items() if "=" in k})
-    return found
+    complete = {version for version, _ in _matching(spark, path, f"{VERSION}*/_SUCCESS")}
+    listed = sorted(_matching(spark, path, f"{VERSION}*/*=*"))
+    return {partition: f"{path}/{version}/{partition}" for version, partition in listed if version in complete}
 
 
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Names of all versions of the table at ``path``, oldest first, finished or not."""
-    return sorted(name for name in _children(spark, path) if name.startswith(VERSION))
+    return sorted(name for (name,) in _matching(spark, path, f"{VERSION}*"))
 
 
 def remove_replaced(spark: SparkSession, path: str, before_run: list[str], keep: int) -> None:
@@ -58,15 +67,14 @@ def remove_replaced(spark: SparkSession, path: str, before_run: list[str], keep:
     ``before_run`` are the table's ``versions`` when the job began; they and the newest ``keep`` versions stay as they are.
     """
     own = [name for name in versions(spark, path) if name not in before_run]
+    old = own[: max(len(own) - keep, 0)]
     current = set(current_partitions(spark, path).values())
+    replaced = [f"{path}/{version}/{name}" for version, name in _matching(spark, path, f"{VERSION}*/*=*") if version in old]
+    emptied = [f"{path}/{version}" for version in old if not any(folder.startswith(f"{path}/{version}/") for folder in current)]
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for name in own[: max(len(own) - keep, 0)]:
-        partitions = {folder for k, folder in _children(spark, f"{path}/{name}").items() if "=" in k}
-        for folder in partitions - current:
-            fs.delete(hadoop(folder), True)
-        if not partitions & current:
-            fs.delete(hadoop(f"{path}/{name}"), True)
+    for folder in [*(f for f in replaced if f not in current), *emptied]:
+        fs.delete(hadoop(folder), True)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
