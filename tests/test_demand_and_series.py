@@ -1,4 +1,4 @@
-"""Curtailment, peak shares and the gapless series, worked out by hand on invented readings."""
+"""Curtailment, peak shares, pilot savings and the gapless series, worked out by hand on invented readings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from wattline.operators import demand, series
+from wattline.operators import demand, pilots, series
 
 SHAPE = "esiid string, start_ts timestamp_ntz, usage_date date, daypart int, usage_kwh decimal(18,6)"
 
@@ -63,3 +63,20 @@ def test_skipped_hour_appears_only_where_it_was_read(spark):
     found = series.complete_interval_series(readings_df(spark, rows), "2024-03-01", "2024-03-31").where("usage_date = '2024-03-10'")
     assert {r.daypart for r in found.collect()} == set(range(96)) - {8, 10, 11}
     assert series.skipped_dayparts(dt.date(2025, 1, 1), dt.date(2025, 12, 31), "Europe/Berlin") == [(dt.date(2025, 3, 30), p) for p in range(8, 12)]
+
+
+def test_pilot_savings_follow_the_most_similar_meters_outside_all_pilots(spark, monkeypatch):
+    """Every meter has the same kWh all day: one value before the start and one from it on."""
+    meters = {"p1": (1, 0.5), "p2": (9, 9), "p3": (1, 1), "c1": (1.25, 1.25), "c2": (1.5, 0.75), "c3": (0.75, 2.5), "c4": (50, 50), "other": (1, 7), "zero": (0, 5)}
+    rows = [(m, f"2024-03-0{day}", 4 * hour + day, kwh[day > 1]) for m, kwh in meters.items() for day in (1, 2) for hour in range(24)]
+    rows = [r for r in rows if r[:3] != ("p3", "2024-03-02", 42)]  # lacks an hour
+    named = lambda *ids: spark.createDataFrame([(i,) for i in ids], "esiid string")
+    listed = named("p1", "p2", "p3", "p4")
+    monkeypatch.setattr(pilots, "BLOCK_METERS", 1)
+    saved = pilots.pilot_savings(readings_df(spark, rows), listed, named("p1", "p2", "p3", "p4", "other"), "2024-03-02", 1, 3).collect()
+    found = {r.esiid: (r.controls, *(pytest.approx(v) for v in r[2:])) for r in saved}
+    assert set(found) == {"p1", "p2"} and found["p1"][0] == ["c1", "c3", "c2"] and found["p2"][0] == ["c2", "c1", "c3"]
+    expected = 96 * (1.25 + 0.75 + 2.5) / (1.25 + 1.5 + 0.75)
+    assert (96, 48, expected, expected - 48) == found["p1"][1:]
+    out = pilots.meters_left_out(listed, spark.createDataFrame(saved)).collect()
+    assert {r.esiid for r in out} == {"p3", "p4"}

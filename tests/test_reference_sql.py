@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from wattline.operators import demand, history, intervals, legacy_sync, lookback, quality, readings, report, restatements, roster, search, series, summary, usage
+from wattline.operators import demand, history, intervals, legacy_sync, lookback, pilots, quality, readings, report, restatements, roster, search, series, summary, usage
 from wattline.operators import weather_models
 from wattline.plans import queries as q
 
@@ -78,6 +78,7 @@ CASES = [
     ("complete_interval_series", series.COMPLETE_INTERVAL_SERIES_SQL),
     ("curtailment_result", demand.CURTAILMENT_RESULT_SQL),
     ("coincident_peak_share", demand.COINCIDENT_PEAK_SHARE_SQL),
+    ("pilot_savings", pilots.PILOT_SAVINGS_SQL),
 ]
 
 # Jobs that write tables, checked on the smallest scale only.
@@ -117,6 +118,7 @@ ODD_CASES = [
     "refresh_summary_store",
     "curtailment_result",
     "coincident_peak_share",
+    "pilot_savings",
     "reading_history",
     "legacy_store_sync",
 ]

@@ -16,6 +16,7 @@ from wattline.operators import (
     history,
     intervals,
     lookback,
+    pilots,
     profiles,
     quality,
     readings,
@@ -29,7 +30,7 @@ from wattline.operators import (
     weather_models,
 )
 from wattline.functions.formatting import SOURCE_DATE_FORMAT
-from wattline.functions.parsing import parse_kwh
+from wattline.functions.parsing import parse_kwh, trim_ascii
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
 from wattline.session import new_work_location
@@ -636,6 +637,16 @@ def curtailment_result(
     return demand.curtailment_result(m.readings, m.pairs, event_date, first_daypart, last_daypart, count)
 
 
+def pilot_savings(
+    spark: SparkSession, root: str, list_name: str = "pilot_north", start: str = ANCHOR, days: int = 60, controls: int = 5
+) -> DataFrame:
+    """What each meter of a pilot saved since its start, compared with similar meters outside all pilots."""
+    m = MeterInputs(spark, root)
+    listed = m.tables.meter_allowlist
+    everyone = listed.select(trim_ascii(F.col("esiid")).alias("esiid"))
+    return pilots.pilot_savings(m.readings, roster.allowlist_ids(listed, list_name), everyone, start, days, controls)
+
+
 def complete_interval_series(spark: SparkSession, root: str, first: str = "2023-12-01", last: str = "2024-05-31") -> DataFrame:
     """A gapless quarter-hour series per meter, with estimates where readings are missing or implausible."""
     return series.complete_interval_series(MeterInputs(spark, root).readings, first, last)
