@@ -1,7 +1,7 @@
 """Find passages that repeat across documents by content-defined chunks.
 
-A gear rolling hash over the last ``GEAR_BYTES`` bytes decides where a text is cut, so the cuts
-depend on the text alone and an insertion moves only the chunks next to it. Chunks are compared by
+A gear rolling hash over the last ``GEAR_BYTES`` bytes decides where a text may be cut, and of places closer than
+``LEAST_BYTES`` only the first counts, so the cuts depend on the nearby text alone and an insertion moves only the chunks next to it. Chunks are compared by
 digest: all but the document with the smallest id lose a chunk that several documents have. Neighbouring
 lost chunks form one passage, and passages below ``MIN_CHARS`` are left where they are.
 """
@@ -20,13 +20,14 @@ from wattline.llm.sizing import broadcast_if_small
 from wattline.llm.utf8 import slices, span_hashes
 
 GEAR_BYTES = 16
-CHUNK_BYTES = 32
+PLACE_BYTES = 24  # one byte in so many may end a chunk; with the least length, chunks have about 32 bytes
+LEAST_BYTES = 8
 MIN_CHARS = 64
 
 _GEAR = np.random.default_rng(11).integers(0, 2**16, 256, dtype=np.uint16)
 
 
-def cut_points(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
+def cut_points(data: np.ndarray, offsets: np.ndarray, place_bytes: int = PLACE_BYTES) -> np.ndarray:
     """Ends of all chunks in a slice of texts; every text ends a chunk, characters stay whole."""
     docs = len(offsets) - 1
     at = np.arange(len(data)) + np.repeat(np.arange(1, docs + 1) * GEAR_BYTES, np.diff(offsets))
@@ -36,7 +37,9 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_B
     while reach < GEAR_BYTES:  # doubles the bytes that each hash covers
         rolled[reach:] += rolled[:-reach] << np.uint16(reach)
         reach *= 2
-    ends = rolled[at] < 2**16 // chunk_bytes
+    ends = rolled[at] < 2**16 // place_bytes
+    places = np.flatnonzero(ends)
+    ends[places[1:][np.diff(places) < LEAST_BYTES]] = False
     ends[:-1] &= (data[1:] & 0xC0) != 0x80
     ends[offsets[1:][offsets[1:] > 0] - 1] = True
     return np.flatnonzero(ends) + 1
@@ -74,12 +77,12 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, start, end, first_doc_id): passages that an earlier document has too.
 
     Positions are in characters, ``end`` exclusive. ``first_doc_id`` is the document that keeps the
-    longest chunk of the passage. Repeats inside one document are not touched; ids must be unique.
+    longest chunk of the passage. Repeats inside one document are not touched, nor are rows repeated under one id, which count once.
     """
     cut = chunks(docs)
     shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     lost = cut.join(shared.drop("last_id"), "digest").where("doc_id > first_id")
-    run = F.col("nth") - F.row_number().over(Window.partitionBy("doc_id").orderBy("nth"))
+    run = F.col("nth") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("nth"))
     return (
         lost.withColumn("run", run)
         .groupBy("doc_id", "run")
