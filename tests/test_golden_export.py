@@ -74,3 +74,21 @@ def test_export_reports_rows_and_cli_writes_a_report(spark, data_dir, scratch):
 
     cli.main(["--master", "local[2]", "query", "daily_usage", "--tables", root, "--out", f"{scratch}/daily"])
     assert spark.read.parquet(f"{scratch}/daily").count() == m.daily.count()
+
+
+def test_cli_delivers_a_data_file_and_refreshes_summaries(spark, data_dir, scratch, capsys):
+    from wattline import cli
+    from wattline.plans import jobs
+    from wattline.plans.inputs import MeterInputs
+
+    root = f"{data_dir}/sf0.001"
+    names = ["Step", "Day", "kWh", "Temp", "Account"]
+    common = ["--master", "local[2]"]
+    cli.main([*common, "data-file", "--tables", root, "--anchor", "2024-06-01", "--count", "2", "--out", f"{scratch}/file", "--header", *names])
+    lines = spark.read.text(f"{scratch}/file").collect()
+    assert ", ".join(names) in {r.value for r in lines} and len(lines) == 1 + 2 * MeterInputs(spark, root).pairs.count()
+    jobs.create_summary_table(spark, MeterInputs(spark, root).tables.daily_summary, f"{scratch}/summary")
+    capsys.readouterr()
+    for restated in (True, False):
+        cli.main([*common, "refresh", "--tables", root, "--summary", f"{scratch}/summary"])
+        assert ('{"restated": 0}' in capsys.readouterr().out) != restated

@@ -3,6 +3,8 @@
     python -m wattline.cli ingest --tables DIR --files 'landing/*.csv' --readings OUT --quarantine OUT
     python -m wattline.cli report --tables DIR --anchor 2024-03-01 --count 60 --export OUT [--summary OUT]
     python -m wattline.cli backfill --tables DIR --anchors 2024-01-01,2024-02-01 --count 30 --export OUT
+    python -m wattline.cli data-file --tables DIR --anchor 2024-06-01 --out OUT [--date-pattern dd.MM.yyyy]
+    python -m wattline.cli refresh --tables DIR --readings TABLE --summary TABLE
     python -m wattline.cli query NAME --tables DIR --out OUT [--format parquet|csv]
 
 ``--tables`` is a folder holding the input tables as ``<table>.parquet``.
@@ -17,9 +19,12 @@ import json
 
 from wattline.plans import jobs, queries
 from wattline.plans.inputs import MeterInputs
+from wattline.functions.formatting import EXPORT_HEADER, SOURCE_DATE_FORMAT
+from wattline.operators.report import export_fields, usage_report
 from wattline.operators.roster import select_meters
 from wattline.operators.search import search_readings
 from wattline.session import build_session
+from wattline.sources.export import write_usage_lines
 
 
 def _session(args):
@@ -56,6 +61,20 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("--count", type=int, default=30)
     backfill.add_argument("--export", required=True)
 
+    data_file = sub.add_parser("data-file", help="usage data file for delivery: all roster meters in one ordered file")
+    data_file.add_argument("--tables", required=True)
+    data_file.add_argument("--readings", help="readings table; default: merge the tables' lines and store")
+    data_file.add_argument("--anchor", required=True)
+    data_file.add_argument("--count", type=int, default=90)
+    data_file.add_argument("--header", nargs=5, default=EXPORT_HEADER)
+    data_file.add_argument("--date-pattern", default=SOURCE_DATE_FORMAT)
+    data_file.add_argument("--out", required=True)
+
+    refresh = sub.add_parser("refresh", help="bring stored daily summaries up to date with the readings")
+    refresh.add_argument("--tables", required=True)
+    refresh.add_argument("--readings", help="readings table; default: merge the tables' lines and store")
+    refresh.add_argument("--summary", required=True)
+
     search = sub.add_parser("search", help="search a stored readings table")
     search.add_argument("--readings", required=True)
     search.add_argument("--meters", nargs="+")
@@ -78,7 +97,7 @@ def main(argv: list[str] | None = None) -> None:
         found = search_readings(jobs.read_readings_table(spark, args.readings), **{n: getattr(args, n) for n in names})
         found.write.mode("overwrite").parquet(args.out)
         return
-    m = MeterInputs(spark, args.tables)
+    m = MeterInputs(spark, args.tables, getattr(args, "readings", None) if args.command in ("data-file", "refresh") else None)
 
     if args.command == "ingest":
         jobs.create_readings_table(spark, m.tables.meter_readings, args.readings)
@@ -94,6 +113,11 @@ def main(argv: list[str] | None = None) -> None:
             spark, readings, pairs, m.weather_days, args.anchor, args.export, args.count, args.increment,
             summary_path=args.summary,
         )
+    elif args.command == "data-file":
+        report = usage_report(m.readings, m.pairs, m.weather_days, args.anchor, args.count)
+        write_usage_lines(export_fields(report), args.out, args.header, args.date_pattern)
+    elif args.command == "refresh":
+        print(json.dumps({"restated": jobs.refresh_summary_table(spark, m.readings, args.summary).count()}))
     elif args.command == "backfill":
         anchors = [a.strip() for a in args.anchors.split(",") if a.strip()]
         jobs.run_usage_report_backfill(spark, m.readings, m.pairs, m.weather_days, anchors, args.export, args.count)
