@@ -29,7 +29,7 @@ from wattline.llm.urls import url_host, url_path
 from wattline.operators.ordering import number_rows
 
 BLOCK_PAGES = 128
-REACH = 8  # pages on each side that tell what the template is when the next page is a copy
+REACH = 4  # pages on each side that tell what the template is when the next page is a copy
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
