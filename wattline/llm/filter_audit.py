@@ -17,6 +17,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.sizing import broadcast_if_small
 from wattline.session import checkpoint_dir
 
 FILTERS = "ABCDE"
@@ -36,7 +37,7 @@ def text_failures(text: Column) -> Column:
     """
     trimmed = F.trim(text, F.lit(_BLANKS))
     words = F.split(trimmed, r"[\x20\x09-\x0D]+")
-    n_words = F.when(trimmed == "", 0).otherwise(F.size(words))
+    n_words = F.size(words) - (trimmed == "").cast("int")
     fails = [
         n_words < MIN_WORDS,
         100 * F.size(F.array_distinct(words)) < MIN_DISTINCT_PERCENT * n_words,
@@ -63,7 +64,7 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kind = ["text_id", "part", "mask", "good", "toxic"]
     # Copies of a text fail A to D alike, so a group of copies shrinks to one row per source and label before it meets in one task.
     copies = (
-        judged.join(marks, "doc_id", "left")
+        judged.join(broadcast_if_small(marks), "doc_id", "left")
         .groupBy("doc_id", *kind)
         .agg(F.count("*").alias("n"))
         .groupBy(*kind)
