@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rows import empty_store, lines_df
-from wattline.operators import intervals, readings, usage
+from wattline.operators import intervals, readings, search, usage
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def plan(df, capsys) -> str:
 
 
 @pytest.mark.parametrize(
-    "report", [usage.daily_usage]
+    "report", [usage.daily_usage, search.min_daypart]
 )
 def test_reports_per_meter_day_shuffle_only_for_the_merge(merged, report, capsys):
     def exchanges(df):
