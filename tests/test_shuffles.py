@@ -21,7 +21,7 @@ def plan(df, capsys) -> str:
 
 
 @pytest.mark.parametrize(
-    "report", [usage.daily_usage, search.min_daypart, search.max_daypart, search.daily_peak_and_base]
+    "report", [usage.daily_usage, search.min_daypart, search.max_daypart, search.daily_peak_and_base, usage.interval_completeness]
 )
 def test_reports_per_meter_day_shuffle_only_for_the_merge(merged, report, capsys):
     def exchanges(df):
