@@ -73,6 +73,7 @@ def update_daily_totals(spark: SparkSession, touched: DataFrame, table_path: str
         "usage_date",
         ["esiid"],
         newest_per_key(["esiid", "usage_date"], F.col("_incoming"), [f.name for f in DAILY_TOTALS_SCHEMA.fields]),
+        keyed_by_day=True,
     )
 
 
@@ -88,6 +89,7 @@ def create_daily_totals(spark: SparkSession, table_path: str, totals_path: str)
         "usage_date",
         ["esiid"],
         newest_per_key(["esiid", "usage_date"], F.col("_incoming"), [f.name for f in DAILY_TOTALS_SCHEMA.fields]),
+        keyed_by_day=True,
     )
     return True
 
