@@ -20,11 +20,12 @@ def reading_versions(rows: DataFrame) -> DataFrame:
     """Versions of every reading, from rows in table form (stored rows without an arrival time come first).
 
     Of a reading's lines that arrived at one moment the last counts, and a line that repeats the energy and flag before it
-    adds no version. The first aggregation shrinks re-sent files before the shuffle; the window holds the versions of
-    one quarter-hour. ``file_name`` and ``line_no`` say which line began a version.
+    adds no version. All windows hold the rows of one quarter-hour and share one shuffle and sort.
+    ``file_name`` and ``line_no`` say which line began a version.
     """
-    last = F.max_by(F.struct("usage_kwh", "flag", "file_name", "line_no"), F.struct("file_name", "line_no"))
-    entries = rows.groupBy(*GROUP_KEY, F.col("received_at").alias("known_from")).agg(last.alias("e")).select(*GROUP_KEY, "known_from", "e.*")
+    at_once = Window.partitionBy(*GROUP_KEY, "received_at").orderBy(F.col("file_name").desc(), F.col("line_no").desc())
+    last = rows.withColumn("_place", F.row_number().over(at_once)).where(F.col("_place") == 1)
+    entries = last.select(*GROUP_KEY, F.col("received_at").alias("known_from"), "usage_kwh", "flag", "file_name", "line_no")
     in_time = Window.partitionBy(*GROUP_KEY).orderBy(F.col("known_from").asc_nulls_first())
     value = F.struct("usage_kwh", "flag")
     changes = entries.withColumn("before", F.lag(value).over(in_time)).where(~F.col("before").eqNullSafe(value)).drop("before")
