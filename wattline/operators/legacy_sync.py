@@ -12,8 +12,8 @@ STORE_KEY = ["esiid", "usage_date_time"]
 STORE_COLUMNS = [*STORE_KEY, "usage_date", "usage_start_time", "usage_end_time", "usage_kwh", "estimated_actual"]
 
 
-def store_items(readings: DataFrame) -> DataFrame:
-    """Every reading as an item of the store: seven texts in its own spelling, times with their leading space."""
+def store_items(readings: DataFrame, *more: str) -> DataFrame:
+    """Every reading as an item of the store: seven texts in its own spelling, times with their leading space; then columns ``more``."""
     key = reading_key(F.col("start_ts"))
     time = lambda text: F.concat(F.lit(" "), text)
     kwh = F.regexp_replace(F.col("usage_kwh").cast("string"), r"(\.[0-9]{3}[0-9]*?)0*$", "$1")  # three decimals or more
@@ -25,6 +25,7 @@ def store_items(readings: DataFrame) -> DataFrame:
         time(F.col("end_time")).alias("usage_end_time"),
         kwh.alias("usage_kwh"),
         F.col("flag").alias("estimated_actual"),
+        *more,
     )
 
 
@@ -32,16 +33,24 @@ def store_changes(store: DataFrame, readings: DataFrame) -> DataFrame:
     """Whole items to put into the store and keys to delete from it, told apart by ``op``.
 
     An item is put when its key is missing or holds another energy (compared as a number) or flag (as text). A key that no
-    reading has, such as a zero-padded spelling, is deleted; its other columns are NULL. Both sides are shuffled once on the store's key.
+    reading has, such as a zero-padded spelling, is deleted; its other columns are NULL. Both sides are shuffled once on the store's key,
+    with typed values; only the changes become texts.
     """
     stored = store.select(
-        *STORE_KEY, parse_kwh(trim_ascii(F.col("usage_kwh"))).alias("old_kwh"), F.col("estimated_actual").alias("old_flag"), F.lit(True).alias("stored")
+        "esiid",
+        F.col("usage_date_time").alias("key"),
+        parse_kwh(trim_ascii(F.col("usage_kwh"))).alias("old_kwh"),
+        F.col("estimated_actual").alias("old_flag"),
+        F.lit(True).alias("stored"),
+    )
+    wanted = readings.select(
+        "esiid", reading_key(F.col("start_ts")).alias("key"), "start_ts", "usage_date", "end_time", "usage_kwh", "flag", F.lit(True).alias("wanted")
     )
-    wanted = store_items(readings).withColumn("wanted", F.lit(True))
-    both = wanted.join(stored, STORE_KEY, "full")
-    same = parse_kwh(F.col("usage_kwh")).eqNullSafe(F.col("old_kwh")) & F.col("estimated_actual").eqNullSafe(F.col("old_flag"))
+    both = wanted.join(stored, ["esiid", "key"], "full")
+    same = F.col("usage_kwh").eqNullSafe(F.col("old_kwh")) & F.col("flag").eqNullSafe(F.col("old_flag"))
     op = F.when(F.col("wanted").isNull(), F.lit("delete")).when(F.col("stored").isNull() | ~same, F.lit("put"))
-    return both.withColumn("op", op).where("op is not null").select(*STORE_COLUMNS, "op")
+    changed = store_items(both.withColumn("op", op).where("op is not null"), "key", "op")
+    return changed.withColumn("usage_date_time", F.col("key")).select(*STORE_COLUMNS, "op")
 
 
 def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
