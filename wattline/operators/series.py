@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.lookback import _as_date
@@ -37,7 +37,7 @@ def plausible_readings(readings: DataFrame, spike_factor: int = 20) -> DataFrame
 
 
 def complete_interval_series(
-    readings: DataFrame, first: str | dt.date, last: str | dt.date, zone: str = "America/Chicago"
+    readings: DataFrame, first: str | dt.date, last: str | dt.date, zone: str = "America/Chicago", partitions: int | None = None
 ) -> DataFrame:
     """Every quarter-hour from a meter's first to its last good day between two dates, with how its energy was found.
 
@@ -47,6 +47,8 @@ def complete_interval_series(
     skip give a row only if they were read.
 
     After the sums per day all steps are windows of one meter, whose rows the calendar bounds, so one shuffle by meter serves them all.
+    They see a row per day; the quarter-hours are only spread out at the end, where nothing sorts them. ``partitions``
+    is for inputs that need more parts than the session sets.
     """
     first, last = _as_date(first), _as_date(last)
     good = plausible_readings(readings.select("esiid", "usage_date", "daypart", "usage_kwh"))
@@ -58,11 +60,20 @@ def complete_interval_series(
     by_part = F.map_from_entries(F.collect_list(F.struct("daypart", "kwh")))
     days = read.groupBy("esiid", "usage_date").agg(by_part.alias("by_part"))
     days = days.select("esiid", "usage_date", F.transform(F.sequence(F.lit(0), F.lit(DAYPARTS - 1)), lambda p: F.try_element_at("by_part", p)).alias("kwh"))
-    by_day = Window.partitionBy("esiid").orderBy("usage_date")
+    days = days.repartition("esiid") if partitions is None else days.repartition(partitions, "esiid")
+    of_meter = Window.partitionBy("esiid")
+    by_day = of_meter.orderBy("usage_date")
+
+    def usual(part: int) -> Column:
+        """The meter's mean energy at a daypart, NULL if it was never read then."""
+        known = F.count(F.get("kwh", F.lit(part))).over(of_meter)
+        return F.when(known > 0, F.sum(F.get("kwh", F.lit(part))).over(of_meter).cast("double") / known)
+
+    days = days.withColumn("usual", F.array(*[usual(p) for p in range(DAYPARTS)]))
     following = F.date_sub(F.lead("usage_date").over(by_day), 1)
     spans = days.withColumn("until", F.coalesce(following, F.col("usage_date")))
-    gapless = spans.select("esiid", F.explode(F.sequence("usage_date", "until")).alias("day"), "usage_date", "kwh").select(
-        "esiid", F.col("day").alias("usage_date"), F.when(F.col("day") == F.col("usage_date"), F.col("kwh")).alias("kwh")
+    gapless = spans.select("esiid", F.explode(F.sequence("usage_date", "until")).alias("day"), "usage_date", "kwh", "usual").select(
+        "esiid", F.col("day").alias("usage_date"), F.when(F.col("day") == F.col("usage_date"), F.col("kwh")).alias("kwh"), "usual"
     )
     weeks = [F.lag("kwh", 7 * k).over(by_day).alias(f"week{k}") for k in range(1, WEEKS_BACK + 1)]
     slots = gapless.select("*", *weeks).withColumn("daypart", F.explode(F.sequence(F.lit(0), F.lit(DAYPARTS - 1))))
@@ -70,10 +81,14 @@ def complete_interval_series(
     earlier = F.array_compact(F.array(*[F.get(f"week{k}", F.col("daypart")) for k in range(1, WEEKS_BACK + 1)]))
     total = F.aggregate(earlier, F.lit(0).cast(SUM_TYPE), lambda a, x: (a + x).cast(SUM_TYPE))
     look_back = F.when(F.size(earlier) > 0, total.cast("double") / F.size(earlier))
-    cells = slots.select("esiid", "usage_date", "daypart", F.get("kwh", F.col("daypart")).alias("read"), look_back.alias("look_back"))
-    at_daypart = Window.partitionBy("esiid", "daypart")
-    usual = F.sum("read").over(at_daypart).cast("double") / F.count("read").over(at_daypart)
-    cells = cells.withColumn("usual", F.when(F.count("read").over(at_daypart) > 0, usual))
+    cells = slots.select(
+        "esiid",
+        "usage_date",
+        "daypart",
+        F.get("kwh", F.col("daypart")).alias("read"),
+        look_back.alias("look_back"),
+        F.get("usual", F.col("daypart")).alias("usual"),
+    )
     method = (
         F.when(F.col("read").isNotNull(), F.lit("read"))
         .when(F.col("look_back").isNotNull(), F.lit("look_back"))
