@@ -247,6 +247,18 @@ def test_secret_network_learns_from_rare_secrets(spark):
     assert secret_scan.fit_secrets(docs_of(spark, texts)) is not None
 
 
+def test_secret_network_learns_from_every_finding(spark, monkeypatch):
+    """The keys are made up for the test."""
+    monkeypatch.setattr(secret_scan, "SHARE", 8_000)
+    rng = random.Random(14)
+    docs = docs_of(spark, [f"plain words a1{rng.randrange(16**20, 16**21):x} {'verylongplainwords' * 2}" for _ in range(7_000)])
+    shares = [row.examples for row in secret_scan.training_shares(docs).collect()]
+    assert sum(map(len, shares)) == 2 * 7_000 + 2 * 7_000 and len(shares) == 4  # two findings and two composed runs per document
+    model = secret_scan.fit_secrets(docs)
+    kinds = lambda text: [kind for kind, _, _ in secret_scan.findings(text, model)]
+    assert kinds("my key Zk3vQ9xTr7LmW2yBn8HdPq4s is new") == ["learned"] and kinds("see verylongplainwords here") == []
+
+
 def test_secret_network_tells_keys_from_paths_names_and_codes(spark, data_dir):
     """All runs are made up, from words that the documents do not have."""
     model = secret_scan.fit_secrets(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"))
