@@ -28,3 +28,9 @@ def test_reports_per_meter_day_shuffle_only_for_the_merge(merged, report, capsys
         return plan(df, capsys).count("Exchange hashpartitioning")
 
     assert exchanges(report(merged)) == exchanges(merged) > 0
+
+
+def test_day_profile_does_not_search_the_day_for_every_slot(merged, capsys):
+    assert "element_at" not in plan(usage.meter_day_profile(merged), capsys)
+    profile = usage.meter_day_profile(merged).where("esiid = 'm3'").first().profile
+    assert len(profile) == 96 and [(i, float(v)) for i, v in enumerate(profile) if v is not None] == [(1, 1.53)]
