@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from rows import empty_store, lines_df
-from wattline.operators import intervals, readings, search, usage
+from wattline.operators import intervals, profiles, readings, search, usage
 
 
 @pytest.fixture
@@ -34,3 +35,12 @@ def test_day_profile_does_not_search_the_day_for_every_slot(merged, capsys):
     assert "element_at" not in plan(usage.meter_day_profile(merged), capsys)
     profile = usage.meter_day_profile(merged).where("esiid = 'm3'").first().profile
     assert len(profile) == 96 and [(i, float(v)) for i, v in enumerate(profile) if v is not None] == [(1, 1.53)]
+
+
+def test_nearest_centre_compares_only_known_slots(spark):
+    centres = np.array([[0.5, 0.5, 0.0, 0.0], [0.1, 0.2, 0.3, 0.4]])
+    days = [("full", [0.5, 0.5, 0.0, 0.0]), ("partial", [None, 0.4, 0.6, None])]
+    shapes = spark.createDataFrame([(m, s, None in s) for m, s in days], "esiid string, shape array<double>, partial boolean")
+    shapes = shapes.selectExpr("*", "date'2024-01-01' AS usage_date")
+    found = {r.esiid: (r.cluster, round(r.distance, 9), r.peak_slot, r.partial) for r in profiles.nearest_centres(shapes, centres).collect()}
+    assert found == {"full": (0, 0.0, 0, False), "partial": (1, 0.0, 3, True)}

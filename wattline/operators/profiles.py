@@ -13,6 +13,10 @@ with Spark's own distributed machinery:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -54,33 +58,33 @@ def load_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_it
     filled = known.select(array_to_vector(F.transform("shape", lambda x: F.coalesce(x, F.lit(0.0)))).alias("features"))
     centres = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(filled).clusterCenters()
 
-    def distance(centre: list[float]) -> Column:
-        """Over the slots that the day has, where the centre's values are scaled to a sum of one too."""
-        values = F.array(*[F.lit(float(v)) for v in centre])
-        pairs = F.arrays_zip(F.col("shape").alias("x"), values.alias("c"))
-        sums = F.struct(*[F.lit(0.0).alias(n) for n in ("xx", "xc", "cc", "c")])
-
-        def add(acc: Column, p: Column) -> Column:
-            x, c = p["x"], p["c"]
-            more = {"xx": x * x, "xc": x * c, "cc": c * c, "c": c}
-            return F.struct(*[F.when(x.isNull(), acc[n]).otherwise(acc[n] + v).alias(n) for n, v in more.items()])
-
-        def finish(acc: Column) -> Column:
-            scale = F.when(acc["c"] > 0, 1 / acc["c"]).otherwise(0.0)
-            return F.sqrt(F.greatest(acc["xx"] - 2 * scale * acc["xc"] + scale * scale * acc["cc"], F.lit(0.0)))
-
-        return F.aggregate(pairs, sums, add, finish)
-
-    nearest = F.array_min(
-        F.array(
-            *[
-                F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster"), F.lit(int(c.argmax())).alias("peak_slot"))
-                for i, c in enumerate(centres)
-            ]
-        )
-    )
-    return shapes.withColumn("best", nearest).select(
-        "esiid", "usage_date", "best.cluster", "best.distance", "best.peak_slot", "partial"
+    return nearest_centres(shapes, np.array(centres))
+
+
+def nearest_centres(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The nearest centre of each day, over the slots that the day has, where the centre's values are scaled to a sum of one too."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shape = batch.column("shape").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            known = (~np.isnan(shape)).astype(float)
+            x = np.nan_to_num(shape)
+            total = known @ centres.T
+            scale = np.divide(1, total, out=np.zeros_like(total), where=total > 0)
+            distance = np.stack([np.sqrt((known * (x - scale[:, [i]] * c) ** 2).sum(1)) for i, c in enumerate(centres)], 1)
+            cluster = distance.argmin(1)
+            columns = {
+                "esiid": batch.column("esiid"),
+                "usage_date": batch.column("usage_date"),
+                "cluster": pa.array(cluster, pa.int32()),
+                "distance": pa.array(distance[np.arange(len(cluster)), cluster]),
+                "peak_slot": pa.array(centres.argmax(1)[cluster], pa.int32()),
+                "partial": batch.column("partial"),
+            }
+            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    return shapes.select("esiid", "usage_date", "partial", "shape").mapInArrow(
+        assign, "esiid string, usage_date date, cluster int, distance double, peak_slot int, partial boolean"
     )
 
 
