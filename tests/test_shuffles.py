@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from rows import empty_store, lines_df
-from wattline.operators import intervals, profiles, readings, search, usage
+from wattline.operators import intervals, profiles, quality, readings, search, usage
 
 
 @pytest.fixture
@@ -37,6 +39,11 @@ def test_day_profile_does_not_search_the_day_for_every_slot(merged, capsys):
     assert len(profile) == 96 and [(i, float(v)) for i, v in enumerate(profile) if v is not None] == [(1, 1.53)]
 
 
+def test_runs_sort_the_readings_in_one_direction(merged, capsys):
+    text = plan(quality.stuck_meter_runs(merged), capsys)
+    assert "Window" in text and not re.search(r"start_ts#\d+ DESC", text)
+
+
 def test_nearest_centre_compares_only_known_slots(spark):
     centres = np.array([[0.5, 0.5, 0.0, 0.0], [0.1, 0.2, 0.3, 0.4]])
     days = [("full", [0.5, 0.5, 0.0, 0.0]), ("partial", [None, 0.4, 0.6, None])]

@@ -51,7 +51,7 @@ def consecutive_runs(readings: DataFrame, member: Column, same_value: bool, min_
         F.lag("usage_kwh").over(day).alias("_prev_kwh"),
         step.alias("_step"),
         (F.row_number().over(day) == 1).alias("_first_of_day"),
-        (F.row_number().over(day.orderBy(F.col("start_ts").desc())) == 1).alias("_last_of_day"),
+        F.lead("start_ts").over(day).isNull().alias("_last_of_day"),
     )
     continues = F.coalesce(F.col("_prev_m"), F.lit(False)) & (F.col("_step") == QUARTER_HOUR_MINUTES)
     if same_value:
