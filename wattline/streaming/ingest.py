@@ -98,11 +98,11 @@ def apply_line_batch(
     spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, totals_path: str | None = None
 ) -> None:
     """Apply one micro-batch of lines: quarantine, readings upsert and touched daily totals."""
-    parsed = jobs.parse_once(batch)
-    jobs.ingest_parsed(spark, parsed, table_path, quarantine_path, report=False)
-    if totals_path is not None:
-        touched = intervals.accepted_lines(parsed).select("esiid", "usage_date").distinct()
-        update_daily_totals(spark, touched, table_path, totals_path)
+    with jobs.parsed_once(batch) as parsed:
+        jobs.ingest_parsed(spark, parsed, table_path, quarantine_path, report=False)
+        if totals_path is not None:
+            touched = intervals.accepted_lines(parsed).select("esiid", "usage_date").distinct()
+            update_daily_totals(spark, touched, table_path, totals_path)
 
 
 def start_stream_ingest(
