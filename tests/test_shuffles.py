@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from rows import empty_store, lines_df
+from wattline import session
 from wattline.operators import intervals, profiles, quality, readings, search, usage
+from wattline.plans import jobs
+from wattline.plans.inputs import MeterInputs
 
 
 @pytest.fixture
@@ -51,3 +54,32 @@ def test_nearest_centre_compares_only_known_slots(spark):
     shapes = shapes.selectExpr("*", "date'2024-01-01' AS usage_date")
     found = {r.esiid: (r.cluster, round(r.distance, 9), r.peak_slot, r.partial) for r in profiles.nearest_centres(shapes, centres).collect()}
     assert found == {"full": (0, 0.0, 0, False), "partial": (1, 0.0, 3, True)}
+
+
+def test_stored_and_new_readings_share_one_shuffle(spark, capsys):
+    store = spark.createDataFrame(
+        [
+            ("m1", "01/02/2024 0:15", "1/2/2024", "0:15", "0:30", "7", "A"),
+            ("m1", "1/2/2024 0:15", "1/2/2024", "0:15", "0:30", "8", "A"),
+            ("m1", "1/2/2024 00:30", "1/2/2024", "0:30", "0:45", "9", "A"),
+            ("m1", "1/02/2024 0:30", "1/2/2024", "0:30", "0:45", "10", "A"),
+            ("m1", "1/2/2024 0:45", "1/2/2024", "0:45", "1:00", "11", "A"),
+        ],
+        empty_store(spark).schema,
+    )
+    current = readings.current_readings(store, intervals.parse_lines(lines_df(spark, ["m1,1/2/2024, 0:45, 1:00,1.5,A"])))
+    assert plan(current, capsys).count("Exchange") == 1
+    assert {(r.daypart, float(r.usage_kwh), r.source) for r in current.collect()} == {(1, 8.0, "store"), (2, 10.0, "store"), (3, 1.5, "line")}
+
+
+def test_many_readings_are_merged_in_parts_that_are_not_joined_again(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    assert "REPARTITION_BY_NUM" in plan(search.min_daypart(MeterInputs(spark, f"{data_dir}/sf0.001").readings), capsys)
+
+
+def test_parsed_lines_are_removed_after_use(spark):
+    with jobs.parsed_once(lines_df(spark, ["m1,1/2/2024, 0:15, 0:30,1.5,A", "junk"])) as parsed:
+        (folder,) = {path.rsplit("/", 1)[0] for path in parsed.inputFiles()}
+        assert sorted((r.esiid or "", r.line or "") for r in parsed.collect()) == [("", "junk"), ("m1", "")]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
