@@ -12,6 +12,7 @@ from wattline import session
 from wattline.operators import intervals, profiles, quality, readings, search, usage
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
+from wattline.sources import stores
 
 
 @pytest.fixture
@@ -83,3 +84,30 @@ def test_parsed_lines_are_removed_after_use(spark):
         assert sorted((r.esiid or "", r.line or "") for r in parsed.collect()) == [("", "junk"), ("m1", "")]
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def test_new_files_are_chosen_without_shuffling_their_lines(spark, tmp_path, monkeypatch, capsys):
+    chosen = []
+    monkeypatch.setattr(jobs, "ingest_lines", lambda spark, batch, *paths: chosen.append(batch))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.ingest_new_files(spark, lines_df(spark, ["m1,1/2/2024, 0:15, 0:30,1.5,A"]), *[f"{tmp_path}/{name}" for name in "tql"])
+        text = plan(chosen[0], capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_table_of_stored_readings_takes_one_shuffle_and_keeps_the_preferred_spelling(spark, tmp_path, monkeypatch, capsys):
+    written = []
+    write = stores.write_version
+    monkeypatch.setattr(stores, "write_version", lambda df, *rest, **more: (written.append(df), write(df, *rest, **more)))
+    texts = [("01/02/2024 0:15", "7"), ("1/2/2024 0:15", "8"), ("1/2/2024 00:30", "9"), ("1/02/2024 0:30", "10")]
+    store = spark.createDataFrame(
+        [("m1", key, "1/2/2024", key.split()[1], "0:45", kwh, "E") for key, kwh in texts], empty_store(spark).schema
+    )
+    jobs.create_readings_table(spark, store, f"{tmp_path}/readings")
+    assert plan(written[0], capsys).count("Exchange") == 1
+    found = {(r.daypart, float(r.usage_kwh), r.read_flag) for r in jobs.read_readings_table(spark, f"{tmp_path}/readings").collect()}
+    assert found == {(1, 8.0, "estimated"), (2, 10.0, "estimated")}
