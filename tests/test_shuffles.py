@@ -111,3 +111,11 @@ def test_table_of_stored_readings_takes_one_shuffle_and_keeps_the_preferred_spel
     assert plan(written[0], capsys).count("Exchange") == 1
     found = {(r.daypart, float(r.usage_kwh), r.read_flag) for r in jobs.read_readings_table(spark, f"{tmp_path}/readings").collect()}
     assert found == {(1, 8.0, "estimated"), (2, 10.0, "estimated")}
+
+
+def test_merged_readings_are_sorted_once_for_merge_and_files(spark, tmp_path, monkeypatch, capsys):
+    written = []
+    write = stores.write_version
+    monkeypatch.setattr(stores, "write_version", lambda df, *rest, **more: (written.append(df), write(df, *rest, **more)))
+    jobs.ingest_lines(spark, lines_df(spark, ["m1,1/2/2024, 0:15, 0:30,1.5,A"]), f"{tmp_path}/readings", f"{tmp_path}/quarantine")
+    assert plan(written[-1].sortWithinPartitions("usage_date", "esiid", "start_ts"), capsys).count("Sort [") == 1
