@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rows import lines_df
+from wattline.functions.parsing import parse_mdy_date, trim_ascii
 from wattline.operators import intervals
 
 CASES = [
@@ -60,3 +62,12 @@ def test_flags_are_exact(spark):
 def test_skip_empty_restores_shifting(spark):
     df = intervals.parse_interval_lines(lines_df(spark, ["1,,2/29/2012, 0:00, 0:15,0.5,A"]), skip_empty=True)
     assert df.collect()[0].reject_reason is None
+
+
+def test_dates_and_blanks_are_read_without_date_patterns(spark, capsys):
+    texts = ["1/2/2024", "\t02/29/2024 ", "2/30/2024", "13/1/2024", "0/1/2024", "1/1/0000", "1/2/24", "\u00a01/2/2024", "1/2/2024\n"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    dates = rows.select("i", parse_mdy_date(trim_ascii(F.col("t"))).alias("d"))
+    assert {r.i: str(r.d) for r in dates.collect() if r.d} == {0: "2024-01-02", 1: "2024-02-29"}
+    dates.explain()
+    assert "M/d/yyyy" not in capsys.readouterr().out
