@@ -119,3 +119,9 @@ def test_merged_readings_are_sorted_once_for_merge_and_files(spark, tmp_path, mo
     monkeypatch.setattr(stores, "write_version", lambda df, *rest, **more: (written.append(df), write(df, *rest, **more)))
     jobs.ingest_lines(spark, lines_df(spark, ["m1,1/2/2024, 0:15, 0:30,1.5,A"]), f"{tmp_path}/readings", f"{tmp_path}/quarantine")
     assert plan(written[-1].sortWithinPartitions("usage_date", "esiid", "start_ts"), capsys).count("Sort [") == 1
+
+
+@pytest.mark.parametrize("report", [search.daily_peak_and_base, search.max_daypart, usage.interval_completeness])
+def test_the_daypart_is_not_shuffled(spark, data_dir, report, capsys):
+    after, before = plan(report(MeterInputs(spark, f"{data_dir}/sf0.001").readings), capsys).split("Exchange", 1)
+    assert "AS daypart" in after and "AS daypart" not in before
