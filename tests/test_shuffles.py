@@ -9,7 +9,7 @@ import pytest
 
 from rows import empty_store, lines_df
 from wattline import session
-from wattline.operators import intervals, profiles, quality, readings, search, usage
+from wattline.operators import intervals, profiles, quality, readings, search, usage, weather_models
 from wattline.plans import jobs
 from wattline.plans.inputs import MeterInputs
 from wattline.sources import stores
@@ -125,3 +125,8 @@ def test_merged_readings_are_sorted_once_for_merge_and_files(spark, tmp_path, mo
 def test_the_daypart_is_not_shuffled(spark, data_dir, report, capsys):
     after, before = plan(report(MeterInputs(spark, f"{data_dir}/sf0.001").readings), capsys).split("Exchange", 1)
     assert "AS daypart" in after and "AS daypart" not in before
+
+
+def test_balance_point_search_does_not_shuffle_its_candidates(spark, capsys):
+    days = spark.sql("SELECT 'm1' AS esiid, 96 AS intervals, id * 1.5 AS usage, 40 + id AS avg_temp FROM range(30)")
+    assert "Exchange" not in plan(weather_models.balance_point_model(days), capsys).split("Generate explode", 1)[0]
